@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipstats.operators import analytics, history, marts, metrics, quality, staging
+from clipstats import session
+from clipstats.operators import (
+    analytics, approx, extract, history, marts, metrics, modeling, monitoring, quality, staging,
+)
 from clipstats.plans.layers import DEFAULT_UPDATED_AT, layers
 from clipstats.sources import tables
 
@@ -219,3 +222,125 @@ def check_not_future(spark: SparkSession, folder: str, today=DEFAULT_TODAY) -> D
 
 def source_freshness(spark: SparkSession, folder: str, now=DEFAULT_FRESHNESS_NOW) -> DataFrame:
     return quality.source_freshness(tables.read_raw(spark, folder), now)
+
+
+# --- load and data monitoring ----------------------------------------------
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.late_arrival_report(staging.parse_snapshots(tables.read_raw(spark, folder)))
+
+
+def duplicate_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    raw = tables.read_raw(spark, folder)
+    return monitoring.duplicate_load_report(raw, staging.parse_snapshots(raw))
+
+
+def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return monitoring.payload_field_profile(tables.read_raw(spark, folder))
+
+
+def registry_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    registry = extract.read_channel_registry(spark, tables.table_path(folder, tables.CHANNEL_REGISTRY))
+    responses = tables.read_table(spark, folder, tables.CHANNEL_RESPONSES)
+    parsed = staging.parse_snapshots(tables.read_raw(spark, folder))
+    return monitoring.registry_coverage(registry, responses, parsed)
+
+
+def snapshot_date_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.snapshot_date_mismatch(staging.parse_snapshots(tables.read_raw(spark, folder)))
+
+
+def with_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.lineage_report(tables.read_raw(spark, folder))
+
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.load_summary(tables.read_raw(spark, folder))
+
+
+def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.landing_manifest(tables.read_raw(spark, folder))
+
+
+# --- approximate aggregates and models --------------------------------------
+
+def approx_distinct_videos(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_videos(staging.parse_snapshots(tables.read_raw(spark, folder)))
+
+
+def approx_view_gain_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_view_gain_quantiles(layers(spark, folder).metrics)
+
+
+def view_spike_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.view_spike_anomalies(layers(spark, folder).metrics)
+
+
+def monotone_counter_repair(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.monotone_counter_repair(layers(spark, folder).staged)
+
+
+def forecast_next_day_views(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.forecast_next_day_views(layers(spark, folder).metrics)
+
+
+def video_growth_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.video_growth_segments(layers(spark, folder).metrics)
+
+
+# --- extraction over captured responses --------------------------------------
+
+def _registry(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.read_channel_registry(spark, tables.table_path(folder, tables.CHANNEL_REGISTRY))
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.playlist_video_ids(tables.read_table(spark, folder, tables.PLAYLIST_PAGES))
+
+
+def _records(spark: SparkSession, folder: str, extracted_at=extract.DEFAULT_EXTRACTED_AT,
+             keep_batch_channel: bool = False) -> DataFrame:
+    return extract.flatten_video_items(
+        tables.read_table(spark, folder, tables.VIDEO_RESPONSES), extracted_at, keep_batch_channel
+    )
+
+
+def read_channel_registry(spark: SparkSession, folder: str) -> DataFrame:
+    return _registry(spark, folder)
+
+
+def resolve_uploads_playlists(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    return extract.resolve_uploads_playlists(
+        _registry(spark, folder), tables.read_table(spark, folder, tables.CHANNEL_RESPONSES), strict
+    )
+
+
+def playlist_video_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return _listing(spark, folder)
+
+
+def take_until_published_before(spark: SparkSession, folder: str,
+                                cutoff: str = "2026-08-01T00:00:00Z") -> DataFrame:
+    return extract.take_until_published_before(_listing(spark, folder), cutoff)
+
+
+def batch_video_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.batch_video_ids(_listing(spark, folder))
+
+
+def flatten_video_items(spark: SparkSession, folder: str) -> DataFrame:
+    return _records(spark, folder)
+
+
+def hydrate_videos(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.hydrate_videos(_listing(spark, folder), _records(spark, folder))
+
+
+def extraction_summary(spark: SparkSession, folder: str) -> DataFrame:
+    hydrated = extract.hydrate_videos(_listing(spark, folder), _records(spark, folder, keep_batch_channel=True))
+    return extract.extraction_summary(_listing(spark, folder), hydrated)
+
+
+def listing_vs_details_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.listing_vs_details_gap(_listing(spark, folder), _records(spark, folder))
