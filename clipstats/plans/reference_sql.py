@@ -1,0 +1,301 @@
+"""Reference SQL (DuckDB dialect) stating what the main reports compute.
+
+Each constant is a standalone query over views named after the stored tables
+(``raw_video_snapshots`` and friends).  They restate the rules independently
+of the Spark code: integer formulas for the half-up rounding, plain window
+functions for staging and deltas.  The test suite runs them with DuckDB and
+compares results with the Spark jobs.  DuckDB takes the first of repeated JSON
+keys where the jobs take the last, so inputs with repeated keys are outside
+what these statements cover.
+"""
+
+from __future__ import annotations
+
+_PARSED = r"""
+parsed AS (
+  SELECT
+    json_extract_string(raw_payload, '$.video_id') AS video_id,
+    json_extract_string(raw_payload, '$.channel_id') AS channel_id,
+    json_extract_string(raw_payload, '$.title') AS video_title,
+    json_extract_string(raw_payload, '$.channel_title') AS channel_title,
+    json_extract_string(raw_payload, '$.description') AS video_description,
+    CAST(regexp_replace(json_extract_string(raw_payload, '$.published_at'),
+         '(Z|[+-][0-9][0-9]:?[0-9][0-9])$', '') AS TIMESTAMP) AS published_at,
+    COALESCE(CAST(json_extract_string(raw_payload, '$.view_count') AS BIGINT), 0) AS view_count,
+    COALESCE(CAST(json_extract_string(raw_payload, '$.like_count') AS BIGINT), 0) AS like_count,
+    COALESCE(CAST(json_extract_string(raw_payload, '$.comment_count') AS BIGINT), 0) AS comment_count,
+    CAST(json_extract_string(raw_payload, '$.snapshot_date') AS DATE) AS snapshot_date,
+    CAST(json_extract_string(raw_payload, '$.extracted_at') AS TIMESTAMPTZ) AS extracted_at,
+    execution_date, ingested_at, source_file, raw_payload
+  FROM raw_video_snapshots
+)"""
+
+_STAGED = r"""
+staged AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY video_id, snapshot_date
+      ORDER BY ingested_at DESC NULLS LAST, extracted_at DESC NULLS LAST,
+               source_file DESC NULLS LAST, raw_payload DESC NULLS LAST) AS rn
+    FROM parsed) WHERE rn = 1
+)"""
+
+# Rate in units of 0.0001: (2 * n * 10^6 + v) // (2 * v), n = likes + comments.
+_METRICS = r"""
+prev AS (
+  SELECT *,
+    lag(snapshot_date) OVER w AS prev_snapshot_date,
+    lag(view_count) OVER w AS prev_view_count,
+    lag(like_count) OVER w AS prev_like_count,
+    lag(comment_count) OVER w AS prev_comment_count
+  FROM staged
+  WINDOW w AS (PARTITION BY video_id, snapshot_date IS NULL ORDER BY snapshot_date)
+),
+metrics AS (
+  SELECT video_id, channel_id, video_title, channel_title, published_at, snapshot_date,
+    view_count, like_count, comment_count,
+    CASE WHEN prev_view_count IS NULL THEN 0 ELSE greatest(view_count - prev_view_count, 0) END AS daily_views,
+    CASE WHEN prev_like_count IS NULL THEN 0 ELSE greatest(like_count - prev_like_count, 0) END AS daily_likes,
+    CASE WHEN prev_comment_count IS NULL THEN 0 ELSE greatest(comment_count - prev_comment_count, 0) END AS daily_comments,
+    CAST(((2 * CAST(like_count + comment_count AS HUGEINT) * 1000000 + view_count)
+          // (2 * nullif(view_count, 0))) AS DOUBLE) / 10000 AS engagement_rate_pct,
+    prev_snapshot_date, prev_view_count, prev_like_count, prev_comment_count,
+    CAST(date_diff('day', prev_snapshot_date, snapshot_date) AS INTEGER) AS gap_days
+  FROM prev
+),
+fact AS (
+  SELECT md5(COALESCE(video_id, '') || '|' || COALESCE(strftime(snapshot_date, '%Y-%m-%d'), '')) AS performance_pk,
+    video_id, channel_id, snapshot_date, daily_views, daily_likes, daily_comments,
+    view_count AS cumulative_views, like_count AS cumulative_likes, comment_count AS cumulative_comments,
+    engagement_rate_pct
+  FROM metrics
+),
+dim_channels AS (
+  SELECT channel_id, channel_title, min(published_at) AS first_video_published_at,
+    max(published_at) AS latest_video_published_at, count(DISTINCT video_id) AS total_tracked_videos,
+    max(snapshot_date) AS last_telemetry_date
+  FROM metrics GROUP BY channel_id, channel_title
+),
+dim_videos AS (
+  SELECT video_id, channel_id, video_title, published_at, snapshot_date AS metadata_last_updated_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY snapshot_date DESC NULLS LAST) AS rn FROM metrics
+  ) WHERE rn = 1
+)"""
+
+_BASE = "WITH " + ",".join([_PARSED, _STAGED, _METRICS])
+
+
+def _q(body: str) -> str:
+    return _BASE + "\n" + body
+
+
+DAILY_METRICS_SQL = _q("""
+SELECT video_id, channel_id, video_title, channel_title, published_at, snapshot_date, view_count,
+  like_count, comment_count, daily_views, daily_likes, daily_comments, engagement_rate_pct FROM metrics""")
+
+PREVIOUS_OBSERVATION_SQL = _q("""
+SELECT video_id, snapshot_date, prev_snapshot_date, gap_days, prev_view_count, prev_like_count,
+  prev_comment_count FROM metrics""")
+
+ENGAGEMENT_RATE_SQL = _q("SELECT video_id, snapshot_date, engagement_rate_pct FROM metrics")
+
+PERFORMANCE_KEY_SQL = _q("SELECT video_id, snapshot_date, performance_pk FROM fact")
+
+DIM_CHANNELS_SQL = _q("SELECT * FROM dim_channels")
+
+DIM_VIDEOS_SQL = _q("SELECT * FROM dim_videos")
+
+FACT_DAILY_PERFORMANCE_SQL = _q("SELECT * FROM fact")
+
+LATEST_SNAPSHOT_SQL = _q("""
+SELECT video_id, snapshot_date, daily_views FROM fact
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM fact)""")
+
+STAR_JOIN_SQL = _q("""
+SELECT f.video_id, f.snapshot_date, v.video_title, c.channel_title, f.daily_views
+FROM fact f JOIN dim_videos v ON f.video_id = v.video_id JOIN dim_channels c ON f.channel_id = c.channel_id""")
+
+TOP_VIDEOS_BY_VELOCITY_SQL = _q("""
+SELECT CAST(row_number() OVER (ORDER BY f.daily_views DESC, f.video_id ASC NULLS LAST,
+         c.channel_title ASC NULLS LAST) AS INTEGER) AS rank,
+  f.video_id, v.video_title, c.channel_title, f.daily_views, f.cumulative_views, f.engagement_rate_pct
+FROM fact f JOIN dim_videos v ON f.video_id = v.video_id JOIN dim_channels c ON f.channel_id = c.channel_id
+WHERE f.snapshot_date = (SELECT max(snapshot_date) FROM fact)
+ORDER BY rank LIMIT 5""")
+
+# Mean rate in units of 0.001: (2 * s + 10 * c) // (20 * c), s the summed rate units of 0.0001.
+CHANNEL_ENGAGEMENT_SQL = _q("""
+SELECT c.channel_title, count(DISTINCT f.video_id) AS active_videos,
+  CAST(sum(f.daily_views) AS BIGINT) AS total_daily_views,
+  CAST((2 * sum(CAST(round(f.engagement_rate_pct * 10000) AS HUGEINT)) + 10 * count(f.engagement_rate_pct))
+       // nullif(20 * count(f.engagement_rate_pct), 0) AS DOUBLE) / 1000 AS avg_engagement_rate_pct,
+  CAST(sum(f.cumulative_views) AS BIGINT) AS total_channel_views
+FROM fact f JOIN dim_channels c ON f.channel_id = c.channel_id
+WHERE f.snapshot_date = (SELECT max(snapshot_date) FROM fact)
+GROUP BY c.channel_title""")
+
+LAYER_COUNTS_SQL = _q("""
+SELECT 'raw' AS layer, count(*) AS row_count FROM raw_video_snapshots
+UNION ALL SELECT 'dim_channels', count(*) FROM dim_channels
+UNION ALL SELECT 'dim_videos', count(*) FROM dim_videos
+UNION ALL SELECT 'fact', count(*) FROM fact""")
+
+CHANNEL_DAILY_ROLLUP_SQL = _q("""
+SELECT channel_id, snapshot_date, count(DISTINCT video_id) AS videos,
+  CAST(sum(daily_views) AS BIGINT) AS daily_views, CAST(sum(daily_likes) AS BIGINT) AS daily_likes,
+  CAST(sum(daily_comments) AS BIGINT) AS daily_comments, CAST(sum(view_count) AS BIGINT) AS cumulative_views
+FROM metrics GROUP BY channel_id, snapshot_date""")
+
+CHANNEL_WEEKLY_ROLLUP_SQL = _q("""
+SELECT channel_id, CAST(date_trunc('week', snapshot_date) AS DATE) AS week_start,
+  count(DISTINCT video_id) AS videos, count(*) AS observations,
+  CAST(sum(daily_views) AS BIGINT) AS daily_views, CAST(sum(daily_likes) AS BIGINT) AS daily_likes,
+  CAST(sum(daily_comments) AS BIGINT) AS daily_comments
+FROM metrics GROUP BY 1, 2""")
+
+TOP_VIDEOS_PER_CHANNEL_SQL = _q("""
+SELECT channel_id, snapshot_date, rank, video_id, daily_views FROM (
+  SELECT channel_id, snapshot_date, video_id, daily_views,
+    CAST(row_number() OVER (PARTITION BY channel_id, snapshot_date
+                            ORDER BY daily_views DESC, video_id ASC NULLS LAST) AS INTEGER) AS rank
+  FROM metrics) WHERE rank <= 3""")
+
+ROLLING_7DAY_VIEWS_SQL = _q("""
+SELECT video_id, snapshot_date,
+  CAST(sum(daily_views) OVER w AS BIGINT) AS views_7d, CAST(count(*) OVER w AS INTEGER) AS obs_7d
+FROM metrics
+WINDOW w AS (PARTITION BY video_id ORDER BY snapshot_date
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)""")
+
+OBSERVATION_GAPS_SQL = _q("""
+SELECT video_id, snapshot_date, prev_snapshot_date, gap_days, daily_views FROM metrics WHERE gap_days > 1""")
+
+COUNTER_RESTATEMENTS_SQL = _q("""
+SELECT * FROM (
+  SELECT video_id, snapshot_date, 'views' AS counter, prev_view_count AS previous, view_count AS current,
+    prev_view_count - view_count AS drop FROM metrics
+  UNION ALL SELECT video_id, snapshot_date, 'likes', prev_like_count, like_count, prev_like_count - like_count FROM metrics
+  UNION ALL SELECT video_id, snapshot_date, 'comments', prev_comment_count, comment_count,
+    prev_comment_count - comment_count FROM metrics
+) WHERE previous IS NOT NULL AND current < previous""")
+
+VIDEO_LIFETIME_SUMMARY_SQL = _q("""
+SELECT video_id, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen, count(*) AS observations,
+  CAST(sum(daily_views) AS BIGINT) AS total_daily_views, max(daily_views) AS peak_daily_views,
+  arg_min(snapshot_date, (-daily_views, snapshot_date)) AS peak_date,
+  arg_max(view_count, snapshot_date) AS latest_views
+FROM metrics GROUP BY video_id""")
+
+PUBLISH_AGE_CURVE_SQL = _q("""
+SELECT CAST(date_diff('day', CAST(published_at AS DATE), snapshot_date) AS INTEGER) AS age_days,
+  count(*) AS observations, CAST(sum(daily_views) AS BIGINT) AS total_daily_views,
+  sum(daily_views) / count(*) AS mean_daily_views
+FROM metrics WHERE published_at IS NOT NULL
+  AND date_diff('day', CAST(published_at AS DATE), snapshot_date) >= 0
+GROUP BY 1""")
+
+VIEW_MILESTONES_SQL = _q("""
+SELECT video_id, m.milestone, min(snapshot_date) AS first_reached_date
+FROM metrics, (VALUES (1000), (10000), (100000), (1000000), (10000000)) AS m(milestone)
+WHERE view_count >= m.milestone GROUP BY video_id, m.milestone""")
+
+STALE_VIDEOS_SQL = _q("""
+SELECT video_id, channel_id, metadata_last_updated_date AS last_seen,
+  CAST(date_diff('day', metadata_last_updated_date, DATE '2026-08-29') AS INTEGER) AS days_since
+FROM dim_videos WHERE metadata_last_updated_date < DATE '2026-08-29' - INTERVAL 7 DAYS""")
+
+CHECK_NOT_FUTURE_SQL = _q("""
+SELECT performance_pk, video_id, snapshot_date FROM fact WHERE snapshot_date > DATE '2026-08-30'""")
+
+CHECK_NON_NEGATIVE_VIEWS_SQL = _q("""
+SELECT performance_pk, video_id, snapshot_date, cumulative_views, daily_views FROM fact
+WHERE cumulative_views < 0 OR daily_views < 0""")
+
+CHECK_UNIQUE_KEY_SQL = _q("""
+SELECT performance_pk, count(*) AS occurrences FROM fact WHERE performance_pk IS NOT NULL
+GROUP BY performance_pk HAVING count(*) > 1""")
+
+LATE_ARRIVAL_REPORT_SQL = "WITH " + _PARSED + """
+SELECT snapshot_date, count(*) AS rows,
+  count(*) FILTER (WHERE date_diff('day', snapshot_date, CAST(ingested_at AS DATE)) > 0) AS rows_late,
+  count(*) FILTER (WHERE date_diff('day', snapshot_date, CAST(ingested_at AS DATE)) > 2) AS rows_beyond_lookback,
+  CAST(max(date_diff('day', snapshot_date, CAST(ingested_at AS DATE))) AS INTEGER) AS max_lag_days
+FROM parsed GROUP BY snapshot_date"""
+
+SNAPSHOT_DATE_MISMATCH_SQL = "WITH " + _PARSED + """
+SELECT source_file, snapshot_date, execution_date, count(*) AS records,
+  CAST(date_diff('day', execution_date, snapshot_date) AS INTEGER) AS days_off
+FROM parsed WHERE snapshot_date <> execution_date GROUP BY source_file, snapshot_date, execution_date"""
+
+LOAD_SUMMARY_SQL = """
+SELECT execution_date, ingested_at, count(DISTINCT source_file) AS files_loaded, count(*) AS rows_loaded,
+  'SUCCESS' AS status
+FROM raw_video_snapshots GROUP BY execution_date, ingested_at"""
+
+LANDING_MANIFEST_SQL = """
+WITH firsts AS (SELECT source_file, min(ingested_at) AS first_at FROM raw_video_snapshots GROUP BY source_file)
+SELECT r.source_file,
+  CAST(regexp_extract(r.source_file, '(^|/)date=([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)', 2) AS DATE) AS landing_date,
+  count(DISTINCT r.raw_payload) FILTER (WHERE r.ingested_at = f.first_at) AS records_count,
+  count(DISTINCT r.ingested_at) AS loads, min(r.ingested_at) AS first_loaded_at, max(r.ingested_at) AS last_loaded_at
+FROM raw_video_snapshots r JOIN firsts f USING (source_file) GROUP BY r.source_file"""
+
+DUPLICATE_LOAD_REPORT_SQL = "WITH " + _PARSED + """,
+rows AS (SELECT execution_date, count(*) AS raw_rows,
+  count(*) - count(DISTINCT (raw_payload, execution_date, ingested_at, source_file)) AS exact_repeat_rows
+  FROM raw_video_snapshots GROUP BY execution_date),
+reloaded AS (SELECT execution_date, count(*) FILTER (WHERE loads > 1) AS reloaded_files FROM (
+  SELECT execution_date, source_file, count(DISTINCT ingested_at) AS loads FROM raw_video_snapshots
+  GROUP BY 1, 2) GROUP BY 1),
+extra AS (SELECT execution_date, CAST(sum(n - 1) AS BIGINT) AS extra_snapshots FROM (
+  SELECT execution_date, video_id, snapshot_date, count(*) AS n FROM parsed GROUP BY 1, 2, 3) GROUP BY 1)
+SELECT execution_date, raw_rows, COALESCE(reloaded_files, 0) AS reloaded_files, exact_repeat_rows,
+  COALESCE(extra_snapshots, 0) AS extra_snapshots
+FROM rows LEFT JOIN reloaded USING (execution_date) LEFT JOIN extra USING (execution_date)"""
+
+SOURCE_FRESHNESS_SQL = """
+SELECT max(ingested_at) AS max_ingested_at,
+  CAST(floor(epoch(TIMESTAMP '2026-09-02 06:00:00') - epoch(max(ingested_at))) AS BIGINT) AS age_seconds,
+  CASE WHEN max(ingested_at) IS NULL THEN 'error'
+       WHEN TIMESTAMP '2026-09-02 06:00:00' - max(ingested_at) > INTERVAL 48 HOURS THEN 'error'
+       WHEN TIMESTAMP '2026-09-02 06:00:00' - max(ingested_at) > INTERVAL 24 HOURS THEN 'warn'
+       ELSE 'pass' END AS status
+FROM raw_video_snapshots"""
+
+READ_CHANNEL_REGISTRY_SQL = """
+SELECT channel_id, COALESCE(name, 'Unknown') AS name, topic FROM channel_registry"""
+
+# Query name -> reference statement.
+BY_QUERY = {
+    "daily_metrics": DAILY_METRICS_SQL,
+    "previous_observation": PREVIOUS_OBSERVATION_SQL,
+    "engagement_rate": ENGAGEMENT_RATE_SQL,
+    "performance_key": PERFORMANCE_KEY_SQL,
+    "dim_channels": DIM_CHANNELS_SQL,
+    "dim_videos": DIM_VIDEOS_SQL,
+    "latest_snapshot": LATEST_SNAPSHOT_SQL,
+    "star_join": STAR_JOIN_SQL,
+    "top_videos_by_velocity": TOP_VIDEOS_BY_VELOCITY_SQL,
+    "channel_engagement": CHANNEL_ENGAGEMENT_SQL,
+    "layer_counts": LAYER_COUNTS_SQL,
+    "channel_daily_rollup": CHANNEL_DAILY_ROLLUP_SQL,
+    "channel_weekly_rollup": CHANNEL_WEEKLY_ROLLUP_SQL,
+    "top_videos_per_channel": TOP_VIDEOS_PER_CHANNEL_SQL,
+    "rolling_7day_views": ROLLING_7DAY_VIEWS_SQL,
+    "observation_gaps": OBSERVATION_GAPS_SQL,
+    "counter_restatements": COUNTER_RESTATEMENTS_SQL,
+    "video_lifetime_summary": VIDEO_LIFETIME_SUMMARY_SQL,
+    "publish_age_curve": PUBLISH_AGE_CURVE_SQL,
+    "view_milestones": VIEW_MILESTONES_SQL,
+    "stale_videos": STALE_VIDEOS_SQL,
+    "check_not_future": CHECK_NOT_FUTURE_SQL,
+    "check_non_negative_views": CHECK_NON_NEGATIVE_VIEWS_SQL,
+    "check_unique_key": CHECK_UNIQUE_KEY_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "snapshot_date_mismatch": SNAPSHOT_DATE_MISMATCH_SQL,
+    "load_summary": LOAD_SUMMARY_SQL,
+    "landing_manifest": LANDING_MANIFEST_SQL,
+    "duplicate_load_report": DUPLICATE_LOAD_REPORT_SQL,
+    "source_freshness": SOURCE_FRESHNESS_SQL,
+    "read_channel_registry": READ_CHANNEL_REGISTRY_SQL,
+}
