@@ -41,6 +41,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """The fully qualified URI of a path, as file listings and ``_metadata`` report it."""
+    p, fs = _hadoop_path(spark, path)
+    return str(fs.makeQualified(p).toString())
+
+
 def list_dirs(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a glob pattern (directory metadata only, on the driver)."""
     p, fs = _hadoop_path(spark, pattern)
@@ -80,7 +86,7 @@ def write_landing(records: DataFrame, root: str, execution_date: str, epoch: int
     With ``as_json`` the input already holds JSON text in ``record``.  Empty
     input writes nothing.  An existing key raises ``LandingKeyExists``.
     """
-    target = f"{root.rstrip('/')}/{landing_key_text(execution_date, epoch, entity)}"
+    target = qualify(records.sparkSession, f"{root.rstrip('/')}/{landing_key_text(execution_date, epoch, entity)}")
     if path_exists(records.sparkSession, target):
         raise LandingKeyExists(target)
     if records.isEmpty():
@@ -104,7 +110,7 @@ def write_landing_groups(records: DataFrame, root: str, entity: str = "videos",
         (r["execution_date"].isoformat(), int(r["epoch"]))
         for r in records.select("execution_date", "epoch").distinct().collect()
     ]
-    targets = {g: f"{root.rstrip('/')}/{landing_key_text(g[0], g[1], entity)}" for g in groups}
+    targets = {g: qualify(spark, f"{root.rstrip('/')}/{landing_key_text(g[0], g[1], entity)}") for g in groups}
     for target in targets.values():
         if path_exists(spark, target):
             raise LandingKeyExists(target)
