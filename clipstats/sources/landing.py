@@ -2,9 +2,10 @@
 
 A landing key is ``raw/entity=E/date=yyyy-MM-dd/payload_T.json.gz``, with T the
 extraction time in epoch seconds.  Spark writes a key as a folder of gzip text
-parts, each line one JSON array of at most ``ARRAY_RECORDS`` records, so a run
-of any size is written in parallel and every part stays bounded.  The reader
-also accepts a key that is a single gzip file holding one array per line.
+parts, each line a JSON array holding one record, so a run of any size is
+written in parallel by plain expressions and a record's text is kept exactly as
+written.  The reader also accepts a key that is a single gzip file and lines
+holding arrays of many records.
 """
 
 from __future__ import annotations
@@ -12,13 +13,11 @@ from __future__ import annotations
 import re
 from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstats.functions.columns import path_date
 
-ARRAY_RECORDS = 1000
 _PART_IN_KEY = r"(/payload_\d+\.json\.gz)/[^/]+$"
 
 
@@ -54,18 +53,6 @@ def list_dirs(spark: SparkSession, pattern: str) -> list[str]:
     return [] if found is None else sorted(str(s.getPath().toString()) for s in found)
 
 
-def _to_arrays(batches):
-    # Within one task, pack consecutive JSON records into arrays of bounded size.
-    pending: list[str] = []
-    for pdf in batches:
-        pending.extend(pdf["record"].tolist())
-        while len(pending) >= ARRAY_RECORDS:
-            chunk, pending = pending[:ARRAY_RECORDS], pending[ARRAY_RECORDS:]
-            yield pd.DataFrame({"value": ["[" + ",".join(chunk) + "]"]})
-    if pending:
-        yield pd.DataFrame({"value": ["[" + ",".join(pending) + "]"]})
-
-
 def json_records(records: DataFrame) -> DataFrame:
     """Each row as one JSON object, null fields written as ``null``."""
     return records.select(
@@ -75,7 +62,7 @@ def json_records(records: DataFrame) -> DataFrame:
 
 def write_json_arrays(lines: DataFrame, target: str) -> None:
     """Write JSON text records (column ``record``) as gzip array lines; fails if ``target`` exists."""
-    arrays = lines.select("record").mapInPandas(_to_arrays, "value string")
+    arrays = lines.select(F.concat(F.lit("["), F.col("record"), F.lit("]")).alias("value"))
     arrays.write.mode("errorifexists").option("compression", "gzip").text(target)
 
 
@@ -142,8 +129,14 @@ def date_paths(spark: SparkSession, root: str, dates=None, entity: str = "videos
 def parse_arrays(lines: DataFrame) -> DataFrame:
     """Text lines (``value``, ``_file``, optional ``_file_time``) to one row per record."""
     extra = [F.col("_file_time")] if "_file_time" in lines.columns else []
+    elements = F.from_json("value", "array<string>", {"mode": "FAILFAST"})
+    # A one-record line keeps the record's text byte for byte; longer arrays
+    # give each element as the parser writes it back.
+    line = F.trim(F.col("value"))
+    verbatim = F.trim(F.expr("substring(trim(value), 2, length(trim(value)) - 2)"))
+    payloads = F.when(F.size(elements) == 1, F.array(verbatim)).otherwise(elements)
     return lines.select(
-        F.explode(F.from_json("value", "array<string>", {"mode": "FAILFAST"})).alias("raw_payload"),
+        F.explode(F.when(line.isNotNull(), payloads)).alias("raw_payload"),
         landing_uri(F.col("_file")).alias("source_file"),
         *extra,
     )
