@@ -13,22 +13,30 @@ DELTAS = {"view_count": "daily_views", "like_count": "daily_likes", "comment_cou
 
 
 def _history_window():
-    # A video's own history, oldest first.  Rows without a date are kept apart:
-    # nothing lies before them and they are no one's previous observation.
-    return Window.partitionBy("video_id", F.col("snapshot_date").isNull()).orderBy("snapshot_date")
+    # A video's own history, oldest first, undated rows (at most one per video
+    # after staging) ahead of the dated ones.  Partitioning on the plain column
+    # lets every per-video window share one shuffle.
+    return Window.partitionBy("video_id").orderBy(F.col("snapshot_date").asc_nulls_first())
 
 
 def with_previous(staged: DataFrame) -> DataFrame:
     """Adds ``prev_snapshot_date``, ``gap_days`` and ``prev_<counter>`` columns.
 
     The previous observation is the same video's row with the greatest earlier
-    date, however many days back.  The three lags share one window, so one
-    shuffle on ``video_id`` serves all of them.
+    date, however many days back.  Rows without a date have no previous
+    observation and are no one's previous observation.  All lags are computed
+    in one projection over one window, so a single shuffle on ``video_id``
+    serves them (and later per-video windows reuse it).
     """
     w = _history_window()
-    out = staged.withColumn("prev_snapshot_date", F.lag("snapshot_date").over(w))
-    for c in COUNTERS:
-        out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
+    dated = F.col("snapshot_date").isNotNull()
+    prev_date = F.lag("snapshot_date").over(w)
+    has_prev = dated & prev_date.isNotNull()
+    out = staged.select(
+        "*",
+        F.when(has_prev, prev_date).alias("prev_snapshot_date"),
+        *[F.when(has_prev, F.lag(c).over(w)).alias(f"prev_{c}") for c in COUNTERS],
+    )
     return out.withColumn("gap_days", days_between(F.col("snapshot_date"), F.col("prev_snapshot_date")))
 
 

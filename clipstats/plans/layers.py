@@ -41,7 +41,22 @@ def layers_from_raw(raw: DataFrame) -> Layers:
     return Layers(raw=raw, staged=staged, metrics=metrics.daily_metrics(staged))
 
 
-def layers(spark: SparkSession, folder: str) -> Layers:
-    """Layers over the raw table stored in ``folder``."""
+def layers(spark: SparkSession, folder: str, shared: str | None = None) -> Layers:
+    """Layers over the raw table stored in ``folder``.
+
+    A job that derives several results from one layer passes ``shared``
+    (``"staged"`` or ``"metrics"``): that layer is then computed once and
+    checkpointed to the shared folder (reliable storage that survives the loss
+    of an executor, and a cut in the lineage) instead of parsing the raw table
+    once per result.
+    """
     session.configure(spark)
-    return layers_from_raw(tables.read_raw(spark, folder))
+    raw = tables.read_raw(spark, folder)
+    if shared is None:
+        return layers_from_raw(raw)
+    session.shared_dir(spark)
+    staged = staging.staged_snapshots(raw)
+    if shared == "staged":
+        staged = staged.checkpoint(eager=True)
+        return Layers(raw=raw, staged=staged, metrics=metrics.daily_metrics(staged))
+    return Layers(raw=raw, staged=staged, metrics=metrics.daily_metrics(staged).checkpoint(eager=True))

@@ -78,31 +78,31 @@ def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
-    lay = layers(spark, folder)
+    lay = layers(spark, folder, shared="metrics")
     return analytics.star_join(lay.fact(), lay.dim_videos, lay.dim_channels).select(
         "video_id", "snapshot_date", "video_title", "channel_title", "daily_views"
     )
 
 
 def star_join_current_titles(spark: SparkSession, folder: str) -> DataFrame:
-    lay = layers(spark, folder)
+    lay = layers(spark, folder, shared="metrics")
     return analytics.star_join_current_titles(lay.fact(), lay.dim_videos, lay.dim_channels).select(
         "video_id", "snapshot_date", "video_title", "channel_title", "daily_views"
     )
 
 
 def top_videos_by_velocity(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    lay = layers(spark, folder)
+    lay = layers(spark, folder, shared="metrics")
     return analytics.top_videos_by_velocity(lay.fact(), lay.dim_videos, lay.dim_channels, k)
 
 
 def channel_engagement(spark: SparkSession, folder: str) -> DataFrame:
-    lay = layers(spark, folder)
+    lay = layers(spark, folder, shared="metrics")
     return analytics.channel_engagement(lay.fact(), lay.dim_channels)
 
 
 def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
-    lay = layers(spark, folder)
+    lay = layers(spark, folder, shared="metrics")
     return analytics.layer_counts(lay.raw, lay.dim_channels, lay.dim_videos, lay.fact())
 
 
@@ -169,7 +169,7 @@ def video_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_week_views(spark: SparkSession, folder: str) -> DataFrame:
-    lay = layers(spark, folder)
+    lay = layers(spark, folder, shared="metrics")
     return analytics.first_week_views(lay.metrics, lay.dim_videos)
 
 
@@ -189,7 +189,7 @@ def video_title_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_with_title_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    lay = layers(spark, folder)
+    lay = layers(spark, folder, shared="staged")
     return history.fact_with_title_as_of(lay.fact(), history.channel_title_history(lay.staged))
 
 
@@ -208,7 +208,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    lay = layers(spark, folder)
+    lay = layers(spark, folder, shared="metrics")
     return quality.check_relationships(lay.fact(), lay.dim_videos, lay.dim_channels)
 
 

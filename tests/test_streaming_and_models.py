@@ -83,3 +83,31 @@ def test_forecast_beats_naive_zero_on_held_out_days(spark):
     ).first()
     assert err["model"] < err["zero"]
     assert err["model"] < err["same_as_today"]
+
+
+def test_counter_repair_matches_per_video_fit(spark):
+    # Made-up histories, including a video split across Arrow batches and a null id.
+    rows = []
+    for v in range(30):
+        for d in range(1, 13):
+            rows.append((f"v{v:02d}", f"2026-09-{d:02d}", (d * 37 + v * 11) % 50 + d))
+    rows.append((None, "2026-09-01", 5))
+    rows.append((None, "2026-09-02", 3))
+    df = spark.createDataFrame(rows, "video_id string, snapshot_date string, view_count bigint").selectExpr(
+        "video_id", "cast(snapshot_date as date) snapshot_date", "view_count")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {(r["video_id"], r["snapshot_date"].isoformat()): (r["fitted_views"], r["repaired_delta"])
+               for r in modeling.monotone_counter_repair(df).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    by_video = {}
+    for v, d, c in rows:
+        by_video.setdefault(v, []).append((d, c))
+    for v, series in by_video.items():
+        series.sort()
+        fit = brute_force_isotonic(np.array([c for _, c in series], dtype=float)) if len(series) <= 12 else None
+        for i, (d, _) in enumerate(series):
+            f, delta = got[(v, d)]
+            assert abs(f - fit[i]) < 1e-9
+            assert abs(delta - (0.0 if i == 0 else fit[i] - fit[i - 1])) < 1e-9
