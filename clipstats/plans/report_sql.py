@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the main reports compute.
+"""SQL statements (DuckDB dialect) of what the main reports compute.
 
 Each constant is a standalone query over views named after the stored tables
 (``raw_video_snapshots`` and friends).  They restate the rules independently
@@ -265,7 +265,7 @@ FROM raw_video_snapshots"""
 READ_CHANNEL_REGISTRY_SQL = """
 SELECT channel_id, COALESCE(name, 'Unknown') AS name, topic FROM channel_registry"""
 
-# Query name -> reference statement.
+# Query name -> statement.
 BY_QUERY = {
     "daily_metrics": DAILY_METRICS_SQL,
     "previous_observation": PREVIOUS_OBSERVATION_SQL,

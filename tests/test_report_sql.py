@@ -1,18 +1,18 @@
-"""Spark jobs against the reference SQL statements, run by DuckDB over the same tables."""
+"""Spark jobs against the SQL statements of what they compute, run by DuckDB over the same tables."""
 
 import pytest
 
-from clipstats.plans import reference_sql, reports
+from clipstats.plans import report_sql, reports
 
 from compare import diff, duckdb_rows, spark_rows
 from conftest import data_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
-def test_matches_reference_sql(spark, name, scale):
+@pytest.mark.parametrize("name", sorted(report_sql.BY_QUERY))
+def test_matches_report_sql(spark, name, scale):
     folder = data_dir(scale)
     got = spark_rows(getattr(reports, name)(spark, folder))
-    want = duckdb_rows(folder, reference_sql.BY_QUERY[name])
+    want = duckdb_rows(folder, report_sql.BY_QUERY[name])
     only_spark, only_sql = diff(got, want)
     assert not only_spark and not only_sql, f"spark-only {only_spark}\nsql-only {only_sql}"
