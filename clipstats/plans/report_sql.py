@@ -24,6 +24,7 @@ parsed AS (
     COALESCE(CAST(json_extract_string(raw_payload, '$.view_count') AS BIGINT), 0) AS view_count,
     COALESCE(CAST(json_extract_string(raw_payload, '$.like_count') AS BIGINT), 0) AS like_count,
     COALESCE(CAST(json_extract_string(raw_payload, '$.comment_count') AS BIGINT), 0) AS comment_count,
+    json_extract_string(raw_payload, '$.topic_categories[*]') AS topic_categories,
     CAST(json_extract_string(raw_payload, '$.snapshot_date') AS DATE) AS snapshot_date,
     CAST(json_extract_string(raw_payload, '$.extracted_at') AS TIMESTAMPTZ) AS extracted_at,
     execution_date, ingested_at, source_file, raw_payload
@@ -53,7 +54,7 @@ prev AS (
 ),
 metrics AS (
   SELECT video_id, channel_id, video_title, channel_title, published_at, snapshot_date,
-    view_count, like_count, comment_count,
+    view_count, like_count, comment_count, topic_categories,
     CASE WHEN prev_view_count IS NULL THEN 0 ELSE greatest(view_count - prev_view_count, 0) END AS daily_views,
     CASE WHEN prev_like_count IS NULL THEN 0 ELSE greatest(like_count - prev_like_count, 0) END AS daily_likes,
     CASE WHEN prev_comment_count IS NULL THEN 0 ELSE greatest(comment_count - prev_comment_count, 0) END AS daily_comments,
@@ -265,6 +266,264 @@ FROM raw_video_snapshots"""
 READ_CHANNEL_REGISTRY_SQL = """
 SELECT channel_id, COALESCE(name, 'Unknown') AS name, topic FROM channel_registry"""
 
+_HISTORY = """
+{name}_days AS ({per_day}),
+{name}_marked AS (
+  SELECT *, CASE WHEN lag(snapshot_date) OVER w IS NOT NULL
+                  AND lag({value}) OVER w IS NOT DISTINCT FROM {value} THEN 0 ELSE 1 END AS is_new
+  FROM {name}_days WINDOW w AS (PARTITION BY {key} ORDER BY snapshot_date)),
+{name}_versions AS (
+  SELECT *, sum(is_new) OVER (PARTITION BY {key} ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING) AS ver
+  FROM {name}_marked),
+{name}_spans AS (
+  SELECT {key}, ver, any_value({value}) AS {value}, min(snapshot_date) AS valid_from
+  FROM {name}_versions GROUP BY {key}, ver),
+{name} AS (
+  SELECT {key}, {value}, valid_from,
+    CAST(lead(valid_from) OVER w AS DATE) - 1 AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
+  FROM {name}_spans WINDOW w AS (PARTITION BY {key} ORDER BY valid_from))"""
+
+_CHANNEL_HISTORY = _HISTORY.format(
+    name="channel_history", key="channel_id", value="channel_title",
+    per_day="SELECT channel_id, snapshot_date, max(channel_title) AS channel_title FROM staged "
+            "WHERE snapshot_date IS NOT NULL GROUP BY channel_id, snapshot_date",
+)
+_VIDEO_HISTORY = _HISTORY.format(
+    name="video_history", key="video_id", value="video_title",
+    per_day="SELECT video_id, snapshot_date, video_title FROM staged WHERE snapshot_date IS NOT NULL",
+)
+
+CHANNEL_TITLE_HISTORY_SQL = _BASE + "," + _CHANNEL_HISTORY + """
+SELECT channel_id, channel_title, valid_from, valid_to, is_current FROM channel_history"""
+
+VIDEO_TITLE_HISTORY_SQL = _BASE + "," + _VIDEO_HISTORY + """
+SELECT video_id, video_title, valid_from, valid_to, is_current FROM video_history"""
+
+FACT_WITH_TITLE_AS_OF_SQL = _BASE + "," + _CHANNEL_HISTORY + """
+SELECT f.video_id, f.snapshot_date, f.channel_id, h.channel_title AS channel_title_as_of, f.daily_views
+FROM fact f LEFT JOIN channel_history h ON f.channel_id = h.channel_id AND h.valid_from = (
+  SELECT max(valid_from) FROM channel_history h2 WHERE h2.channel_id = f.channel_id AND h2.valid_from <= f.snapshot_date)"""
+
+CHANNEL_TITLE_CONFLICTS_SQL = _q("""
+SELECT 'title_shared' AS kind, channel_title AS name, count(DISTINCT channel_id) AS count FROM dim_channels
+WHERE channel_title IS NOT NULL GROUP BY channel_title HAVING count(DISTINCT channel_id) > 1
+UNION ALL
+SELECT 'id_renamed', channel_id, count(*) FROM dim_channels GROUP BY channel_id HAVING count(*) > 1""")
+
+STAR_JOIN_CURRENT_TITLES_SQL = _q("""
+SELECT f.video_id, f.snapshot_date, v.video_title, c.channel_title, f.daily_views
+FROM fact f JOIN dim_videos v ON f.video_id = v.video_id
+JOIN (SELECT channel_id, channel_title FROM (
+        SELECT *, row_number() OVER (PARTITION BY channel_id
+          ORDER BY last_telemetry_date DESC NULLS LAST, channel_title DESC NULLS LAST) AS rn FROM dim_channels)
+      WHERE rn = 1) c ON f.channel_id = c.channel_id""")
+
+FIRST_WEEK_VIEWS_SQL = _q("""
+SELECT l.video_id, l.channel_id, l.publish_date,
+  CAST(COALESCE(sum(m.daily_views), 0) AS BIGINT) AS first_week_views, count(m.video_id) AS first_week_observations
+FROM (SELECT video_id, channel_id, CAST(published_at AS DATE) AS publish_date FROM dim_videos
+      WHERE CAST(published_at AS DATE) >= (SELECT min(snapshot_date) FROM metrics)) l
+LEFT JOIN metrics m ON l.video_id IS NOT DISTINCT FROM m.video_id
+  AND m.snapshot_date BETWEEN l.publish_date AND l.publish_date + 6
+GROUP BY l.video_id, l.channel_id, l.publish_date""")
+
+ENGAGEMENT_ROLLUP_SQL = _q("""
+SELECT CASE grouping(channel_id, snapshot_date) WHEN 0 THEN 'channel_date' WHEN 1 THEN 'channel'
+         WHEN 2 THEN 'date' ELSE 'all' END AS level,
+  channel_id, snapshot_date, CAST(sum(daily_views) AS BIGINT) AS daily_views, count(DISTINCT video_id) AS videos
+FROM metrics GROUP BY CUBE (channel_id, snapshot_date)""")
+
+TOPIC_ENGAGEMENT_SQL = _q("""
+SELECT topic, snapshot_date, count(DISTINCT video_id) AS videos, CAST(sum(daily_views) AS BIGINT) AS daily_views,
+  CAST((2 * sum(CAST(round(engagement_rate_pct * 10000) AS HUGEINT)) + 10 * count(engagement_rate_pct))
+       // nullif(20 * count(engagement_rate_pct), 0) AS DOUBLE) / 1000 AS avg_engagement_rate_pct
+FROM (SELECT unnest(CASE WHEN len(list_distinct(topic_categories)) > 0 THEN list_distinct(topic_categories)
+                    ELSE ['(none)'] END) AS topic, snapshot_date, video_id, daily_views, engagement_rate_pct
+      FROM metrics)
+GROUP BY topic, snapshot_date""")
+
+CHANNEL_SHARE_OF_VIEWS_SQL = _q("""
+SELECT channel_id, snapshot_date, daily_views,
+  CASE WHEN sum(daily_views) OVER d <> 0 THEN daily_views / sum(daily_views) OVER d END AS share,
+  CAST(dense_rank() OVER (PARTITION BY snapshot_date ORDER BY daily_views DESC) AS INTEGER) AS rank
+FROM (SELECT channel_id, snapshot_date, CAST(sum(daily_views) AS BIGINT) AS daily_views FROM metrics GROUP BY 1, 2)
+WINDOW d AS (PARTITION BY snapshot_date)""")
+
+CHECK_NOT_NULL_SQL = _q("""
+SELECT 'performance_pk' AS column_name, video_id, snapshot_date FROM fact WHERE performance_pk IS NULL
+UNION ALL SELECT 'video_id', video_id, snapshot_date FROM fact WHERE video_id IS NULL
+UNION ALL SELECT 'channel_id', video_id, snapshot_date FROM fact WHERE channel_id IS NULL
+UNION ALL SELECT 'snapshot_date', video_id, snapshot_date FROM fact WHERE snapshot_date IS NULL""")
+
+CHECK_RELATIONSHIPS_SQL = _q("""
+SELECT 'video' AS relation, video_id, channel_id, snapshot_date FROM fact f
+WHERE video_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_videos v WHERE v.video_id = f.video_id)
+UNION ALL
+SELECT 'channel', video_id, channel_id, snapshot_date FROM fact f
+WHERE channel_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_channels c WHERE c.channel_id = f.channel_id)""")
+
+VIEW_SPIKE_ANOMALIES_SQL = _q("""
+SELECT video_id, snapshot_date, daily_views, baseline, sd FROM (
+  SELECT video_id, snapshot_date, daily_views, avg(daily_views) OVER w AS baseline,
+    stddev_pop(daily_views) OVER w AS sd, count(daily_views) OVER w AS n
+  FROM metrics
+  WINDOW w AS (PARTITION BY video_id ORDER BY snapshot_date NULLS FIRST ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+WHERE n >= 3 AND daily_views > baseline + 3 * sd AND daily_views > baseline + 100""")
+
+LOOKBACK_FILTER_SQL = _q("""
+SELECT video_id, snapshot_date, daily_views FROM metrics,
+  (SELECT max(snapshot_date) - 2 AS cutoff FROM parsed WHERE ingested_at < TIMESTAMP '2026-08-01 00:00:00') c
+WHERE c.cutoff IS NULL OR snapshot_date >= c.cutoff""")
+
+
+def _staged_subset(name: str, where: str) -> str:
+    parsed = _PARSED.replace("parsed AS (", f"{name}_parsed AS (", 1).replace(
+        "FROM raw_video_snapshots", f"FROM raw_video_snapshots WHERE {where}"
+    )
+    staged = _STAGED.replace("staged AS (", f"{name} AS (", 1).replace("FROM parsed", f"FROM {name}_parsed")
+    return parsed + "," + staged
+
+
+MERGE_UPSERT_SQL = "WITH " + _staged_subset("tgt", "execution_date <= DATE '2026-07-31'") + "," + _staged_subset(
+    "src", "execution_date >= DATE '2026-07-25'") + """
+SELECT video_id, snapshot_date, view_count, 'target' AS origin FROM tgt t
+WHERE NOT EXISTS (SELECT 1 FROM src s WHERE s.video_id IS NOT DISTINCT FROM t.video_id
+                  AND s.snapshot_date IS NOT DISTINCT FROM t.snapshot_date)
+UNION ALL SELECT video_id, snapshot_date, view_count, 'source' FROM src"""
+
+REGISTRY_COVERAGE_SQL = "WITH " + _PARSED + """,
+ids AS (SELECT channel_id FROM channel_registry UNION SELECT channel_id FROM channel_responses
+        UNION SELECT channel_id FROM parsed WHERE channel_id IS NOT NULL),
+reg AS (SELECT channel_id, count(*) AS n FROM channel_registry GROUP BY 1),
+data AS (SELECT channel_id, count(DISTINCT video_id) AS v, max(snapshot_date) AS d FROM parsed
+         WHERE channel_id IS NOT NULL GROUP BY 1)
+SELECT i.channel_id, reg.n IS NOT NULL AS in_registry,
+  EXISTS (SELECT 1 FROM channel_responses r WHERE r.channel_id = i.channel_id) AS has_response,
+  data.v IS NOT NULL AS in_data, COALESCE(reg.n, 0) AS registry_entries, COALESCE(data.v, 0) AS data_videos,
+  data.d AS latest_data_date
+FROM ids i LEFT JOIN reg USING (channel_id) LEFT JOIN data USING (channel_id)
+WHERE i.channel_id IS NOT NULL"""
+
+WITH_LINEAGE_SQL = r"""
+WITH f AS (
+  SELECT source_file,
+    CASE WHEN regexp_matches(source_file, '(^|/)entity=[^/]*(/|$)')
+         THEN regexp_extract(source_file, '(^|/)entity=([^/]*)(/|$)', 2) END AS entity,
+    TRY_CAST(NULLIF(regexp_extract(source_file, '(^|/)date=([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)', 2), '') AS DATE)
+      AS path_date,
+    TRY_CAST(NULLIF(regexp_extract(source_file, '(^|/)payload_([0-9]+)\.json\.gz$', 2), '') AS BIGINT)
+      AS payload_epoch,
+    execution_date
+  FROM raw_video_snapshots)
+SELECT source_file, entity, path_date, payload_epoch, count(DISTINCT execution_date) AS stored_dates,
+  COALESCE(bool_and(COALESCE(execution_date = path_date, false)), false) AS agrees
+FROM f GROUP BY source_file, entity, path_date, payload_epoch"""
+
+# --- extraction over captured responses ---------------------------------------
+
+_PAGES = r"""
+pages AS (
+  SELECT run_id, playlist_id, page_no, json_extract(response, '$.items') AS items,
+    COALESCE(json_array_length(json_extract(response, '$.items')), 0) AS n,
+    COALESCE(json_extract_string(response, '$.nextPageToken'), '') = '' AS is_last
+  FROM (SELECT *, row_number() OVER (PARTITION BY run_id, playlist_id, page_no ORDER BY fetched_at DESC) AS rn
+        FROM playlist_pages) WHERE rn = 1),
+marked AS (
+  SELECT *,
+    max(CASE WHEN n <= 0 THEN 1 ELSE 0 END) OVER (PARTITION BY run_id, playlist_id ORDER BY page_no
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS empty_seen,
+    COALESCE(max(CASE WHEN is_last THEN 1 ELSE 0 END) OVER (PARTITION BY run_id, playlist_id ORDER BY page_no
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS last_before,
+    COALESCE(sum(n) OVER (PARTITION BY run_id, playlist_id ORDER BY page_no
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS offs
+  FROM pages),
+listing AS (
+  SELECT run_id, playlist_id, CAST(offs + i + 1 AS INTEGER) AS position,
+    json_extract_string(items, '$[' || i || '].contentDetails.videoId') AS video_id,
+    json_extract_string(items, '$[' || i || '].contentDetails.videoPublishedAt') AS published_text
+  FROM (SELECT *, unnest(range(CAST(n AS BIGINT))) AS i FROM marked WHERE empty_seen = 0 AND last_before = 0))"""
+
+_ITEMS = r"""
+items AS (
+  SELECT run_id, run_date, channel_id AS batch_channel_id,
+    unnest(json_extract(response, '$.items[*]')) AS item
+  FROM video_responses),
+records AS (
+  SELECT run_id, json_extract_string(item, '$.id') AS video_id,
+    json_extract_string(item, '$.snippet.channelId') AS channel_id,
+    json_extract_string(item, '$.snippet.channelTitle') AS channel_title,
+    json_extract_string(item, '$.snippet.title') AS title,
+    json_extract_string(item, '$.snippet.description') AS description,
+    json_extract_string(item, '$.snippet.publishedAt') AS published_at,
+    COALESCE(CAST(json_extract_string(item, '$.statistics.viewCount') AS BIGINT), 0) AS view_count,
+    COALESCE(CAST(json_extract_string(item, '$.statistics.likeCount') AS BIGINT), 0) AS like_count,
+    COALESCE(CAST(json_extract_string(item, '$.statistics.commentCount') AS BIGINT), 0) AS comment_count,
+    COALESCE(json_extract_string(item, '$.topicDetails.topicCategories[*]'), []) AS topic_categories,
+    strftime(run_date, '%Y-%m-%d') AS snapshot_date,
+    '2026-08-30T02:00:00+00:00' AS extracted_at,
+    batch_channel_id
+  FROM items)"""
+
+PLAYLIST_VIDEO_IDS_SQL = "WITH " + _PAGES + """
+SELECT * FROM listing"""
+
+TAKE_UNTIL_PUBLISHED_BEFORE_SQL = "WITH " + _PAGES + """,
+stops AS (SELECT run_id, playlist_id, min(position) AS stop FROM listing
+          WHERE TRY_CAST(published_text AS TIMESTAMPTZ) < TIMESTAMPTZ '2026-08-01 00:00:00+00'
+          GROUP BY 1, 2)
+SELECT l.* FROM listing l LEFT JOIN stops s USING (run_id, playlist_id)
+WHERE s.stop IS NULL OR l.position < s.stop"""
+
+BATCH_VIDEO_IDS_SQL = "WITH " + _PAGES + """
+SELECT run_id, 'UC' || substr(playlist_id, 3) AS channel_id, CAST((position - 1) // 50 + 1 AS INTEGER) AS batch_no,
+  string_agg(video_id, ',' ORDER BY position) AS video_ids, CAST(count(*) AS INTEGER) AS id_count
+FROM listing GROUP BY 1, 2, 3"""
+
+_RECORD_COLUMNS = (
+    "run_id, video_id, channel_id, channel_title, title, description, published_at, view_count, "
+    "like_count, comment_count, topic_categories, snapshot_date, extracted_at"
+)
+
+FLATTEN_VIDEO_ITEMS_SQL = "WITH " + _ITEMS + f"""
+SELECT {_RECORD_COLUMNS} FROM records"""
+
+HYDRATE_VIDEOS_SQL = "WITH " + _PAGES + "," + _ITEMS + f"""
+SELECT {_RECORD_COLUMNS} FROM records r
+WHERE EXISTS (SELECT 1 FROM listing l WHERE l.run_id = r.run_id AND l.video_id = r.video_id)"""
+
+EXTRACTION_SUMMARY_SQL = "WITH " + _PAGES + "," + _ITEMS + """,
+listed AS (SELECT run_id, 'UC' || substr(playlist_id, 3) AS channel_id, video_id FROM listing),
+hydrated AS (SELECT * FROM records r
+             WHERE EXISTS (SELECT 1 FROM listing l WHERE l.run_id = r.run_id AND l.video_id = r.video_id)),
+disc AS (SELECT run_id, channel_id, count(*) AS n FROM listed GROUP BY 1, 2),
+ext AS (SELECT run_id, batch_channel_id AS channel_id, count(*) AS n FROM hydrated GROUP BY 1, 2),
+miss AS (SELECT run_id, channel_id, count(*) AS n FROM (SELECT DISTINCT run_id, channel_id, video_id FROM listed) l
+         WHERE NOT EXISTS (SELECT 1 FROM hydrated h WHERE h.run_id = l.run_id AND h.video_id = l.video_id)
+         GROUP BY 1, 2),
+keys AS (SELECT run_id, channel_id FROM disc UNION SELECT run_id, channel_id FROM ext)
+SELECT k.run_id, k.channel_id, COALESCE(disc.n, 0) AS ids_discovered, COALESCE(ext.n, 0) AS records_extracted,
+  COALESCE(miss.n, 0) AS missing_ids
+FROM keys k LEFT JOIN disc USING (run_id, channel_id) LEFT JOIN ext USING (run_id, channel_id)
+LEFT JOIN miss USING (run_id, channel_id)"""
+
+LISTING_VS_DETAILS_GAP_SQL = "WITH " + _PAGES + "," + _ITEMS + """,
+l AS (SELECT DISTINCT run_id, video_id FROM listing),
+r AS (SELECT DISTINCT run_id, video_id FROM records)
+SELECT run_id, video_id, 'listed_only' AS side FROM l
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.run_id = l.run_id AND r.video_id IS NOT DISTINCT FROM l.video_id)
+UNION ALL
+SELECT run_id, video_id, 'returned_only' FROM r
+WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.run_id = r.run_id AND l.video_id IS NOT DISTINCT FROM r.video_id)"""
+
+RESOLVE_UPLOADS_PLAYLISTS_SQL = """
+WITH latest AS (
+  SELECT channel_id, json_extract_string(response, '$.items[0].contentDetails.relatedPlaylists.uploads') AS uploads
+  FROM (SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY fetched_at DESC, response DESC) AS rn
+        FROM channel_responses) WHERE rn = 1)
+SELECT i.channel_id, l.uploads AS uploads_playlist_id, CASE WHEN l.uploads IS NOT NULL THEN 'ok' ELSE 'not_found' END
+  AS status
+FROM (SELECT DISTINCT channel_id FROM channel_registry) i LEFT JOIN latest l USING (channel_id)"""
+
 # Query name -> statement.
 BY_QUERY = {
     "daily_metrics": DAILY_METRICS_SQL,
@@ -298,4 +557,28 @@ BY_QUERY = {
     "duplicate_load_report": DUPLICATE_LOAD_REPORT_SQL,
     "source_freshness": SOURCE_FRESHNESS_SQL,
     "read_channel_registry": READ_CHANNEL_REGISTRY_SQL,
+    "channel_title_history": CHANNEL_TITLE_HISTORY_SQL,
+    "video_title_history": VIDEO_TITLE_HISTORY_SQL,
+    "fact_with_title_as_of": FACT_WITH_TITLE_AS_OF_SQL,
+    "channel_title_conflicts": CHANNEL_TITLE_CONFLICTS_SQL,
+    "star_join_current_titles": STAR_JOIN_CURRENT_TITLES_SQL,
+    "first_week_views": FIRST_WEEK_VIEWS_SQL,
+    "engagement_rollup": ENGAGEMENT_ROLLUP_SQL,
+    "topic_engagement": TOPIC_ENGAGEMENT_SQL,
+    "channel_share_of_views": CHANNEL_SHARE_OF_VIEWS_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_relationships": CHECK_RELATIONSHIPS_SQL,
+    "view_spike_anomalies": VIEW_SPIKE_ANOMALIES_SQL,
+    "lookback_filter": LOOKBACK_FILTER_SQL,
+    "merge_upsert": MERGE_UPSERT_SQL,
+    "registry_coverage": REGISTRY_COVERAGE_SQL,
+    "with_lineage": WITH_LINEAGE_SQL,
+    "playlist_video_ids": PLAYLIST_VIDEO_IDS_SQL,
+    "take_until_published_before": TAKE_UNTIL_PUBLISHED_BEFORE_SQL,
+    "batch_video_ids": BATCH_VIDEO_IDS_SQL,
+    "flatten_video_items": FLATTEN_VIDEO_ITEMS_SQL,
+    "hydrate_videos": HYDRATE_VIDEOS_SQL,
+    "extraction_summary": EXTRACTION_SUMMARY_SQL,
+    "listing_vs_details_gap": LISTING_VS_DETAILS_GAP_SQL,
+    "resolve_uploads_playlists": RESOLVE_UPLOADS_PLAYLISTS_SQL,
 }

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clipstats.plans import report_sql, reports
+from clipstats.plans import pipeline, report_sql, reports
 
 from compare import diff, duckdb_rows, spark_rows
 from conftest import data_dir
@@ -12,7 +12,8 @@ from conftest import data_dir
 @pytest.mark.parametrize("name", sorted(report_sql.BY_QUERY))
 def test_matches_report_sql(spark, name, scale):
     folder = data_dir(scale)
-    got = spark_rows(getattr(reports, name)(spark, folder))
+    job = getattr(reports, name, None) or getattr(pipeline, name)
+    got = spark_rows(job(spark, folder))
     want = duckdb_rows(folder, report_sql.BY_QUERY[name])
     only_spark, only_sql = diff(got, want)
     assert not only_spark and not only_sql, f"spark-only {only_spark}\nsql-only {only_sql}"
