@@ -524,6 +524,46 @@ SELECT i.channel_id, l.uploads AS uploads_playlist_id, CASE WHEN l.uploads IS NO
   AS status
 FROM (SELECT DISTINCT channel_id FROM channel_registry) i LEFT JOIN latest l USING (channel_id)"""
 
+PARSE_SNAPSHOTS_SQL = "WITH " + _PARSED + """
+SELECT video_id, channel_id, video_title, channel_title, video_description, published_at, view_count, like_count,
+  comment_count, CASE WHEN json_exists(raw_payload, '$.topic_categories') THEN topic_categories END,
+  snapshot_date, extracted_at, execution_date, ingested_at, source_file
+FROM parsed"""
+
+DEDUPE_LATEST_SQL = "WITH " + _PARSED + "," + _STAGED + """
+SELECT video_id, channel_id, video_title, channel_title, video_description, published_at, view_count, like_count,
+  comment_count, CASE WHEN json_exists(raw_payload, '$.topic_categories') THEN topic_categories END,
+  snapshot_date, extracted_at, execution_date, ingested_at, source_file
+FROM staged"""
+
+PAYLOAD_FIELD_PROFILE_SQL = """
+WITH pairs AS (
+  SELECT k AS field, json_type(raw_payload, '$."' || k || '"') AS t
+  FROM (SELECT raw_payload, unnest(list_distinct(json_keys(raw_payload))) AS k FROM raw_video_snapshots)),
+typed AS (
+  SELECT field, CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'NULL' THEN 'null' WHEN 'ARRAY' THEN 'array'
+    WHEN 'OBJECT' THEN 'object' WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END AS json_type FROM pairs),
+counts AS (SELECT field, json_type, count(*) AS rows FROM typed GROUP BY 1, 2)
+SELECT field, json_type, rows,
+  (SELECT count(*) FROM raw_video_snapshots) - sum(rows) OVER (PARTITION BY field) AS absent_rows
+FROM counts"""
+
+QUALITY_GATE_SQL = _q("""
+SELECT test_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (
+  SELECT 'unique_performance_pk' AS test_name, (SELECT count(*) FROM (SELECT performance_pk FROM fact
+    WHERE performance_pk IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'not_null_performance_pk', (SELECT count(*) FROM fact WHERE performance_pk IS NULL)
+  UNION ALL SELECT 'not_null_video_id', (SELECT count(*) FROM fact WHERE video_id IS NULL)
+  UNION ALL SELECT 'not_null_channel_id', (SELECT count(*) FROM fact WHERE channel_id IS NULL)
+  UNION ALL SELECT 'not_null_snapshot_date', (SELECT count(*) FROM fact WHERE snapshot_date IS NULL)
+  UNION ALL SELECT 'relationships_video_id', (SELECT count(*) FROM fact f WHERE video_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM dim_videos v WHERE v.video_id = f.video_id))
+  UNION ALL SELECT 'relationships_channel_id', (SELECT count(*) FROM fact f WHERE channel_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM dim_channels c WHERE c.channel_id = f.channel_id))
+  UNION ALL SELECT 'assert_positive_views', (SELECT count(*) FROM fact WHERE cumulative_views < 0 OR daily_views < 0)
+  UNION ALL SELECT 'assert_snapshot_date_not_future', (SELECT count(*) FROM fact
+    WHERE snapshot_date > DATE '2026-08-30'))""")
+
 # Query name -> statement.
 BY_QUERY = {
     "daily_metrics": DAILY_METRICS_SQL,
@@ -581,4 +621,8 @@ BY_QUERY = {
     "extraction_summary": EXTRACTION_SUMMARY_SQL,
     "listing_vs_details_gap": LISTING_VS_DETAILS_GAP_SQL,
     "resolve_uploads_playlists": RESOLVE_UPLOADS_PLAYLISTS_SQL,
+    "parse_snapshots": PARSE_SNAPSHOTS_SQL,
+    "dedupe_latest": DEDUPE_LATEST_SQL,
+    "payload_field_profile": PAYLOAD_FIELD_PROFILE_SQL,
+    "quality_gate": QUALITY_GATE_SQL,
 }
