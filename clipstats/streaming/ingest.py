@@ -60,6 +60,18 @@ def load_new_files_once(spark: SparkSession, landing_root: str, raw_out: str, ch
     )
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk, checkpointed
+    incrementally) unless the session already names a state store."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def raw_stream(spark: SparkSession, folder: str, file_name: str = "raw_video_snapshots.parquet",
                max_files_per_trigger: int = 1) -> DataFrame:
     """The raw table's Parquet files in ``folder`` as a stream of arriving rows."""
@@ -113,6 +125,7 @@ def streaming_dedupe_snapshots(spark: SparkSession, source: DataFrame, staged_ou
     micro-batch emits the keys it changed, which are upserted into the staged
     table.  Returns the staged table.
     """
+    use_rocksdb_state(spark)
     parsed = parse_snapshots(source, keep_payload=True)
     best = parsed.groupBy("video_id", "snapshot_date").agg(
         F.max(F.struct(*[F.col(c) for c in _ORDER], "view_count", "like_count", "comment_count")).alias("_b")
@@ -156,6 +169,7 @@ def stream_load_counts(spark: SparkSession, source: DataFrame, out: str, checkpo
     each micro-batch's full result replaces the small counts table, whose size
     is the number of distinct loads and files, not the number of rows.
     """
+    use_rocksdb_state(spark)
     counts = source.groupBy("ingested_at", "source_file", "execution_date").agg(
         F.count(F.lit(1)).alias("rows")
     )

@@ -111,3 +111,41 @@ def test_counter_repair_matches_per_video_fit(spark):
             f, delta = got[(v, d)]
             assert abs(f - fit[i]) < 1e-9
             assert abs(delta - (0.0 if i == 0 else fit[i] - fit[i - 1])) < 1e-9
+
+
+def test_hourly_loads_and_sessions_match_batch(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from clipstats.plans import streams
+
+    folder = data_dir("odd")
+    raw = spark.read.parquet(os.path.join(folder, "raw_video_snapshots.parquet"))
+    hourly = {r["window_start"]: (r["rows"], r["files"], r["dates"])
+              for r in streams.streaming_hourly_loads(spark, folder).collect()}
+    want = {r["s"]: (r["rows"], r["files"], r["dates"]) for r in raw.groupBy(
+        F.date_trunc("hour", F.col("ingested_at")).cast("timestamp_ntz").alias("s")
+    ).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("source_file").alias("files"),
+          F.count_distinct("execution_date").alias("dates")).collect()}
+    assert hourly == want
+
+    # Sessions by brute force: sorted load times chain while closer than six hours.
+    rows = raw.select("ingested_at", "source_file").collect()
+    times = sorted({r["ingested_at"] for r in rows})
+    gap = dt.timedelta(hours=6)
+    sessions, start, last = [], times[0], times[0]
+    for t in times[1:]:
+        if t - last < gap:
+            last = t
+        else:
+            sessions.append((start, last))
+            start = last = t
+    sessions.append((start, last))
+    expected = {}
+    for s0, s1 in sessions:
+        members = [r for r in rows if s0 <= r["ingested_at"] <= s1]
+        expected[s0] = (s1 + gap, len(members), len({r["source_file"] for r in members}))
+    got = {r["session_start"]: (r["session_end"], r["rows"], r["files"])
+           for r in streams.streaming_load_sessions(spark, folder).collect()}
+    assert got == expected
