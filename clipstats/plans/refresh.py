@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstats import schemas, session
+from clipstats.functions.layout import ROWS_PER_FILE, clustered_for_write
 from clipstats.operators import marts
 from clipstats.plans.layers import layers_from_raw
 from clipstats.sources import landing
 
 LOOKBACK_DAYS = 2
-# Target rows per fact file; each date is spread over just enough files.
-ROWS_PER_FILE = 5_000_000
 
 
 def fact_path(root: str) -> str:
@@ -45,17 +44,8 @@ def _has_fact(spark: SparkSession, root: str) -> bool:
 
 
 def clustered_by_date(fact: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Shuffle fact rows so each date is written as a few files of bounded size.
-
-    Without this every task writes a file for every date it holds (tasks x
-    dates small files).  One aggregate gives the rows and dates; rows of a date
-    are then hashed by video into ``ceil(rows / dates / rows_per_file)``
-    buckets, so a large date is still written by several tasks.
-    """
-    stats = fact.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("snapshot_date").alias("d")).first()
-    buckets = max(1, -(-int(stats["n"]) // (max(int(stats["d"]), 1) * rows_per_file)))
-    bucket = F.pmod(F.xxhash64("video_id"), F.lit(buckets))
-    return fact.repartition("snapshot_date", bucket)
+    """Fact rows shuffled so each date is written as a few files of bounded size."""
+    return clustered_for_write(fact, ["snapshot_date"], F.col("video_id"), rows_per_file)
 
 
 def _write_fact_full(fact: DataFrame, root: str) -> None:

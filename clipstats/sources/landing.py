@@ -11,12 +11,12 @@ holding arrays of many records.
 from __future__ import annotations
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstats.functions.columns import path_date
+from clipstats.functions.layout import clustered_for_write
 
 _PART_IN_KEY = r"(/payload_\d+\.json\.gz)/[^/]+$"
 
@@ -82,34 +82,43 @@ def write_landing(records: DataFrame, root: str, execution_date: str, epoch: int
     return target
 
 
-def write_landing_groups(records: DataFrame, root: str, entity: str = "videos",
-                         parallelism: int = 8) -> list[str]:
+def write_landing_groups(records: DataFrame, root: str, scratch: str, entity: str = "videos") -> list[str]:
     """Land JSON records grouped by ``(execution_date, epoch)``, one key per group.
 
     ``records`` has columns ``execution_date`` (date), ``epoch`` (bigint) and
-    ``record`` (JSON text).  The group keys, one per extraction run, are the
-    only thing collected; each key is written by its own Spark job, several at
-    a time.  Every key is checked first, so an existing key fails before
-    anything is written.
+    ``record`` (JSON text).  One Spark job writes every group, partitioned by
+    date and epoch, under ``scratch`` (a new folder on the same file system);
+    each group's folder is then renamed into its landing key, a metadata
+    operation per key.  Every key is checked first, so an existing key fails
+    before anything is written.  Returns the keys written.
     """
     spark = records.sparkSession
-    groups = [
+    groups = sorted(
         (r["execution_date"].isoformat(), int(r["epoch"]))
         for r in records.select("execution_date", "epoch").distinct().collect()
-    ]
+    )
     targets = {g: qualify(spark, f"{root.rstrip('/')}/{landing_key_text(g[0], g[1], entity)}") for g in groups}
     for target in targets.values():
         if path_exists(spark, target):
             raise LandingKeyExists(target)
-
-    def land(group):
-        d, e = group
-        part = records.filter((F.col("execution_date") == F.lit(d).cast("date")) & (F.col("epoch") == e))
-        write_json_arrays(part.select("record"), targets[group])
-        return targets[group]
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return sorted(pool.map(land, sorted(groups)))
+    lines = records.select(
+        "execution_date", "epoch", F.concat(F.lit("["), F.col("record"), F.lit("]")).alias("value")
+    )
+    (
+        clustered_for_write(lines, ["execution_date", "epoch"], F.col("value"))
+        .write.mode("errorifexists")
+        .option("compression", "gzip")
+        .partitionBy("execution_date", "epoch")
+        .text(scratch)
+    )
+    jvm = spark.sparkContext._jvm
+    for (day, epoch), target in targets.items():
+        src, fs = _hadoop_path(spark, f"{scratch.rstrip('/')}/execution_date={day}/epoch={epoch}")
+        dst = jvm.org.apache.hadoop.fs.Path(target)
+        fs.mkdirs(dst.getParent())
+        if not fs.rename(src, dst):
+            raise OSError(f"could not place landing key {target}")
+    return [targets[g] for g in groups]
 
 
 def landing_uri(file_path: Column) -> Column:
