@@ -8,6 +8,7 @@ named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from clipstats.plans import refresh
 from clipstats.plans.layers import DEFAULT_UPDATED_AT, layers_from_raw
 from clipstats.sources import landing, raw as raw_source, tables
 
+LOG = logging.getLogger("clipstats")
+
 DEFAULT_BOUNDARY = "2026-08-01 00:00:00"
 DEFAULT_TARGET_CLOCK = "2026-08-30 05:00:00"
 DEFAULT_TODAY = "2026-08-30"
@@ -90,7 +93,12 @@ def extract_and_land_run(spark: SparkSession, folder: str, landing_root: str, ru
 def extract_and_land_run_job(spark: SparkSession, folder: str) -> DataFrame:
     """The latest captured run, extracted non-strictly and landed under a fresh root."""
     session.configure(spark)
-    landed, summary, _ = extract_and_land_run(spark, folder, session.new_work_dir(spark, "landing"))
+    landed, summary, key = extract_and_land_run(spark, folder, session.new_work_dir(spark, "landing"))
+    for row in summary.orderBy("channel_id").collect():  # one row per channel of the run
+        LOG.info("run %s channel %s: %d ids discovered, %d records extracted, %d ids missing",
+                 row["run_id"], row["channel_id"], row["ids_discovered"], row["records_extracted"],
+                 row["missing_ids"])
+    LOG.info("landed %s", key or "nothing (no records)")
     return landed
 
 

@@ -564,6 +564,60 @@ SELECT test_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END A
   UNION ALL SELECT 'assert_snapshot_date_not_future', (SELECT count(*) FROM fact
     WHERE snapshot_date > DATE '2026-08-30'))""")
 
+_CHAIN_NAMES = ["parsed", "staged", "prev", "metrics", "fact", "dim_channels", "dim_videos"]
+
+
+def _chain(prefix: str, where: str) -> str:
+    """The parsed -> staged -> metrics -> fact chain over the raw rows matching ``where``,
+    with every CTE name prefixed."""
+    text = ",".join([_PARSED, _STAGED, _METRICS]).replace(
+        "FROM raw_video_snapshots", f"FROM raw_video_snapshots WHERE {where}"
+    )
+    for name in _CHAIN_NAMES:
+        text = text.replace(f"\n{name} AS (", f"\n{prefix}{name} AS (")
+        text = text.replace(f"FROM {name}\n", f"FROM {prefix}{name}\n")
+        text = text.replace(f"FROM {name})", f"FROM {prefix}{name})")
+        text = text.replace(f"FROM {name} ", f"FROM {prefix}{name} ")
+    return text
+
+
+_FACT_COLUMNS = (
+    "performance_pk, video_id, channel_id, snapshot_date, daily_views, daily_likes, daily_comments, "
+    "cumulative_views, cumulative_likes, cumulative_comments, engagement_rate_pct"
+)
+
+FACT_DAILY_PERFORMANCE_WITH_CLOCK_SQL = _q(f"""
+SELECT {_FACT_COLUMNS}, TIMESTAMPTZ '2026-08-30 06:00:00+00' AS updated_at FROM fact""")
+
+_INCREMENTAL = "WITH " + _chain("t_", "ingested_at < TIMESTAMP '2026-08-01 00:00:00'") + "," + _chain(
+    "a_", "TRUE") + f""",
+cutoff AS (SELECT max(snapshot_date) - 2 AS d FROM t_fact),
+source AS (SELECT {_FACT_COLUMNS}, TIMESTAMPTZ '2026-08-30 06:00:00+00' AS updated_at FROM a_fact
+           WHERE (SELECT d FROM cutoff) IS NULL OR snapshot_date >= (SELECT d FROM cutoff)),
+incremental AS (
+  SELECT {_FACT_COLUMNS}, TIMESTAMPTZ '2026-08-30 05:00:00+00' AS updated_at FROM t_fact t
+  WHERE (SELECT d FROM cutoff) IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM source s WHERE s.video_id IS NOT DISTINCT FROM t.video_id
+      AND s.snapshot_date IS NOT DISTINCT FROM t.snapshot_date)
+  UNION ALL SELECT * FROM source)"""
+
+REFRESH_MARTS_INCREMENTAL_SQL = _INCREMENTAL + "\nSELECT * FROM incremental"
+
+INCREMENTAL_VS_FULL_DRIFT_SQL = _INCREMENTAL + """
+SELECT COALESCE(i.video_id, f.video_id) AS video_id, COALESCE(i.snapshot_date, f.snapshot_date) AS snapshot_date,
+  CASE WHEN f.video_id IS NULL AND f.snapshot_date IS NULL AND f.performance_pk IS NULL THEN 'only_incremental'
+       WHEN i.performance_pk IS NULL THEN 'only_full' ELSE 'different' END AS kind,
+  i.daily_views AS incremental_daily_views, f.daily_views AS full_daily_views,
+  i.cumulative_views AS incremental_cumulative_views, f.cumulative_views AS full_cumulative_views
+FROM incremental i FULL OUTER JOIN a_fact f
+  ON i.video_id IS NOT DISTINCT FROM f.video_id AND i.snapshot_date IS NOT DISTINCT FROM f.snapshot_date
+WHERE i.performance_pk IS NULL OR f.performance_pk IS NULL
+   OR i.channel_id IS DISTINCT FROM f.channel_id OR i.daily_views IS DISTINCT FROM f.daily_views
+   OR i.daily_likes IS DISTINCT FROM f.daily_likes OR i.daily_comments IS DISTINCT FROM f.daily_comments
+   OR i.cumulative_views IS DISTINCT FROM f.cumulative_views OR i.cumulative_likes IS DISTINCT FROM f.cumulative_likes
+   OR i.cumulative_comments IS DISTINCT FROM f.cumulative_comments
+   OR i.engagement_rate_pct IS DISTINCT FROM f.engagement_rate_pct"""
+
 # Query name -> statement.
 BY_QUERY = {
     "daily_metrics": DAILY_METRICS_SQL,
@@ -625,4 +679,8 @@ BY_QUERY = {
     "dedupe_latest": DEDUPE_LATEST_SQL,
     "payload_field_profile": PAYLOAD_FIELD_PROFILE_SQL,
     "quality_gate": QUALITY_GATE_SQL,
+    "fact_daily_performance": FACT_DAILY_PERFORMANCE_WITH_CLOCK_SQL,
+    "refresh_marts_full": FACT_DAILY_PERFORMANCE_WITH_CLOCK_SQL,
+    "refresh_marts_incremental": REFRESH_MARTS_INCREMENTAL_SQL,
+    "incremental_vs_full_drift": INCREMENTAL_VS_FULL_DRIFT_SQL,
 }

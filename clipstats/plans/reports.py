@@ -7,6 +7,8 @@ so repeated runs give identical results; pass other values to change them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from clipstats.operators import (
 from clipstats.plans.layers import DEFAULT_UPDATED_AT, layers
 from clipstats.sources import tables
 
+LOG = logging.getLogger("clipstats")
+
 DEFAULT_TODAY = "2026-08-30"
 DEFAULT_STALE_AS_OF = "2026-08-29"
 DEFAULT_FRESHNESS_NOW = "2026-09-02 06:00:00"
@@ -33,10 +37,11 @@ def dedupe_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_invalid_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept keys of the opt-in validity filter; the dropped count is logged."""
+    """Kept keys of the opt-in validity filter; the number of dropped rows is logged."""
     kept, report = staging.drop_invalid_snapshots(layers(spark, folder).staged)
     counts = report.first()
-    print(f"drop_invalid_snapshots: dropped {counts['dropped_rows']} of {counts['input_rows']} rows")
+    LOG.warning("drop_invalid_snapshots: dropped %d of %d staged rows",
+                counts["dropped_rows"], counts["input_rows"])
     return kept.select("video_id", "channel_id", "snapshot_date")
 
 
