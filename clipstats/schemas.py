@@ -42,6 +42,20 @@ FACT_COLUMNS = [
     "engagement_rate_pct", "updated_at",
 ]
 
+STAGING_TABLE = (
+    "video_id string, channel_id string, video_title string, channel_title string, "
+    "video_description string, published_at timestamp_ntz, view_count bigint, like_count bigint, "
+    "comment_count bigint, topic_categories array<string>, snapshot_date date, extracted_at timestamp, "
+    "execution_date date, ingested_at timestamp_ntz, source_file string"
+)
+
+METRICS_TABLE = (
+    "video_id string, channel_id string, video_title string, channel_title string, "
+    "published_at timestamp_ntz, snapshot_date date, view_count bigint, like_count bigint, "
+    "comment_count bigint, daily_views bigint, daily_likes bigint, daily_comments bigint, "
+    "engagement_rate_pct decimal(29,4)"
+)
+
 FACT_TABLE = (
     "performance_pk string, video_id string, channel_id string, snapshot_date date, "
     "daily_views bigint, daily_likes bigint, daily_comments bigint, "
