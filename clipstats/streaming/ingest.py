@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstats import schemas
+from clipstats.functions.layout import clustered_for_write
 from clipstats.operators import marts
 from clipstats.operators.staging import parse_snapshots
 from clipstats.sources import landing
@@ -100,7 +101,7 @@ def merge_into_partitioned(spark: SparkSession, path: str, updates: DataFrame, k
     Only the partitions the updates touch are read, merged and rewritten
     (dynamic partition overwrite, staged through ``scratch``).
     """
-    touched = [r[0] for r in updates.select(partition).distinct().collect()]
+    touched = [r[0] for r in updates.select(partition).distinct().collect()]  # bounded by the date span
     merged = updates
     if landing.path_exists(spark, path):
         current = spark.read.schema(schema).parquet(path)
@@ -109,9 +110,13 @@ def merge_into_partitioned(spark: SparkSession, path: str, updates: DataFrame, k
         if any(v is None for v in touched):
             cond = cond | F.col(partition).isNull()
         merged = marts.merge_upsert(current.filter(cond).select(*updates.columns), updates, keys)
-    merged.write.mode("overwrite").partitionBy(partition).parquet(scratch)
+    clustered_for_write(merged, [partition], F.col(keys[0])).write.mode("overwrite").partitionBy(
+        partition
+    ).parquet(scratch)
     staged = spark.read.schema(schema).parquet(scratch).select(*updates.columns)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    clustered_for_write(staged, [partition], F.col(keys[0])).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(partition).parquet(path)
 
 
 def streaming_dedupe_snapshots(spark: SparkSession, source: DataFrame, staged_out: str, checkpoint: str,
@@ -141,10 +146,15 @@ def streaming_dedupe_snapshots(spark: SparkSession, source: DataFrame, staged_ou
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into_partitioned(
-            spark, staged_out, batch, ["video_id", "snapshot_date"], "snapshot_date",
-            STAGED_STREAM_TABLE, f"{scratch_root.rstrip('/')}/batch-{batch_id}",
-        )
+        # The micro-batch feeds several actions; keep it rather than recompute it.
+        batch = batch.persist()
+        try:
+            merge_into_partitioned(
+                spark, staged_out, batch, ["video_id", "snapshot_date"], "snapshot_date",
+                STAGED_STREAM_TABLE, f"{scratch_root.rstrip('/')}/batch-{batch_id}",
+            )
+        finally:
+            batch.unpersist()
 
     query = (
         best.writeStream.outputMode("update")
