@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstats import schemas, session
-from clipstats.operators import extract, marts, quality
+from clipstats.operators import extract, marts, quality, staging
 from clipstats.plans import refresh
-from clipstats.plans.layers import DEFAULT_UPDATED_AT, layers_from_raw
+from clipstats.plans.layers import DEFAULT_UPDATED_AT, layers, layers_from_raw
 from clipstats.sources import landing, raw as raw_source, tables
 
 LOG = logging.getLogger("clipstats")
@@ -107,31 +107,38 @@ def extract_and_land_run_job(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_marts_full(spark: SparkSession, folder: str, updated_at=DEFAULT_UPDATED_AT) -> DataFrame:
     """Full rebuild of both dimensions and the fact from the whole raw table."""
     root = session.new_work_dir(spark, "marts")
-    return refresh.refresh_marts(spark, tables.read_raw(spark, folder), root, updated_at, full_refresh=True)
+    return refresh.refresh_marts_from_metrics(spark, layers(spark, folder).metrics, root, updated_at, True)
 
 
 def incremental_scenario(spark: SparkSession, raw: DataFrame, root: str, boundary=DEFAULT_BOUNDARY,
-                         target_clock=DEFAULT_TARGET_CLOCK, updated_at=DEFAULT_UPDATED_AT) -> DataFrame:
+                         target_clock=DEFAULT_TARGET_CLOCK, updated_at=DEFAULT_UPDATED_AT,
+                         daily: DataFrame | None = None) -> DataFrame:
     """Marts as built from the loads before ``boundary``, then maintained incrementally.
 
     The first refresh sees only rows loaded before ``boundary`` (clock
-    ``target_clock``); the second sees every row and merges within the lookback.
+    ``target_clock``); the second sees every row (``daily``, the metrics of the
+    whole raw table, when already at hand) and merges within the lookback.
     """
     before = raw.filter(F.col("ingested_at") < F.lit(str(boundary)).cast("timestamp_ntz"))
     refresh.refresh_marts(spark, before, root, target_clock, full_refresh=True)
-    return refresh.refresh_marts(spark, raw, root, updated_at)
+    if daily is None:
+        daily = layers_from_raw(raw).metrics
+    return refresh.refresh_marts_from_metrics(spark, daily, root, updated_at)
 
 
 def refresh_marts_incremental(spark: SparkSession, folder: str, boundary=DEFAULT_BOUNDARY) -> DataFrame:
     root = session.new_work_dir(spark, "marts")
-    return incremental_scenario(spark, tables.read_raw(spark, folder), root, boundary)
+    lay = layers(spark, folder)
+    return incremental_scenario(spark, lay.raw, root, boundary, daily=lay.metrics)
 
 
 def incremental_vs_full_drift(spark: SparkSession, folder: str, boundary=DEFAULT_BOUNDARY) -> DataFrame:
     """Fact rows where incremental maintenance and a full rebuild disagree."""
-    raw = tables.read_raw(spark, folder)
-    inc = incremental_scenario(spark, raw, session.new_work_dir(spark, "marts"), boundary)
-    full = refresh.refresh_marts(spark, raw, session.new_work_dir(spark, "marts"), DEFAULT_UPDATED_AT, True)
+    lay = layers(spark, folder)
+    inc = incremental_scenario(spark, lay.raw, session.new_work_dir(spark, "marts"), boundary, daily=lay.metrics)
+    full = refresh.refresh_marts_from_metrics(
+        spark, lay.metrics, session.new_work_dir(spark, "marts"), DEFAULT_UPDATED_AT, True
+    )
     return refresh.fact_drift(inc, full)
 
 
@@ -142,7 +149,7 @@ def quality_gate(spark: SparkSession, folder: str, today=DEFAULT_TODAY, fail: bo
     job raises when any test fails.
     """
     root = session.new_work_dir(spark, "marts")
-    fact = refresh.refresh_marts(spark, tables.read_raw(spark, folder), root, DEFAULT_UPDATED_AT, True)
+    fact = refresh.refresh_marts_from_metrics(spark, layers(spark, folder).metrics, root, DEFAULT_UPDATED_AT, True)
     report = quality.quality_report(
         fact, refresh.read_dim(spark, root, "dim_videos"), refresh.read_dim(spark, root, "dim_channels"), today
     )
@@ -152,12 +159,12 @@ def quality_gate(spark: SparkSession, folder: str, today=DEFAULT_TODAY, fail: bo
 def lookback_filter(spark: SparkSession, folder: str, boundary=DEFAULT_BOUNDARY,
                     days: int = refresh.LOOKBACK_DAYS) -> DataFrame:
     """Daily metrics an incremental run recomputes, against the fact as of ``boundary``."""
-    session.configure(spark)
-    raw = tables.read_raw(spark, folder)
-    before = raw.filter(F.col("ingested_at") < F.lit(str(boundary)).cast("timestamp_ntz"))
-    target = layers_from_raw(before).metrics.select("snapshot_date")
+    lay = layers(spark, folder)
+    before = lay.raw.filter(F.col("ingested_at") < F.lit(str(boundary)).cast("timestamp_ntz"))
+    # The target's dates are those of its staged rows: parse only the date field.
+    target = staging.parse_snapshots(before).select("snapshot_date")
     cutoff = marts.lookback_cutoff(target, days)
-    return marts.lookback_filter(layers_from_raw(raw).metrics, cutoff).select(
+    return marts.lookback_filter(lay.metrics, cutoff).select(
         "video_id", "snapshot_date", "daily_views"
     )
 

@@ -79,21 +79,21 @@ def merge_into_fact(spark: SparkSession, root: str, source: DataFrame, cutoff) -
     )
 
 
-def refresh_marts(spark: SparkSession, raw: DataFrame, root: str, updated_at,
-                  full_refresh: bool = False, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Rebuild both dimensions and build or merge the fact.  Returns the stored fact.
-
-    The daily metrics feed three writes, so they are persisted for the length
-    of the refresh (recomputed from lineage if an executor is lost).  An
-    absent or empty fact is built in full, as is any ``full_refresh``.
+def refresh_marts_from_metrics(spark: SparkSession, daily: DataFrame, root: str, updated_at,
+                               full_refresh: bool = False, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Rebuild both dimensions and build or merge the fact from daily metrics.
+
+    The metrics feed three writes, so they are persisted for the length of the
+    refresh (recomputed from lineage if an executor is lost).  An absent or
+    empty fact is built in full, as is any ``full_refresh``.  Returns the
+    stored fact.
     """
     session.configure(spark)
-    lay = layers_from_raw(raw)
-    metrics = lay.metrics.persist(StorageLevel.MEMORY_AND_DISK)
+    daily = daily.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        marts.dim_channels(metrics).write.mode("overwrite").parquet(f"{root.rstrip('/')}/dim_channels")
-        marts.dim_videos(metrics).write.mode("overwrite").parquet(f"{root.rstrip('/')}/dim_videos")
-        fact = marts.fact_daily_performance(metrics, updated_at)
+        marts.dim_channels(daily).write.mode("overwrite").parquet(f"{root.rstrip('/')}/dim_channels")
+        marts.dim_videos(daily).write.mode("overwrite").parquet(f"{root.rstrip('/')}/dim_videos")
+        fact = marts.fact_daily_performance(daily, updated_at)
         cutoff = None
         if not full_refresh and _has_fact(spark, root):
             cutoff = marts.lookback_cutoff(read_fact(spark, root), lookback_days)
@@ -102,10 +102,18 @@ def refresh_marts(spark: SparkSession, raw: DataFrame, root: str, updated_at,
         else:
             merge_into_fact(spark, root, marts.lookback_filter(fact, cutoff), cutoff)
     finally:
-        metrics.unpersist()
+        daily.unpersist()
     return read_fact(spark, root)
 
 
+def refresh_marts(spark: SparkSession, raw: DataFrame, root: str, updated_at,
+                  full_refresh: bool = False, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Stage the raw rows, compute daily metrics and refresh the marts from them."""
+    return refresh_marts_from_metrics(
+        spark, layers_from_raw(raw).metrics, root, updated_at, full_refresh, lookback_days
+    )
+
+
 BUSINESS_COLUMNS = [
     "channel_id", "daily_views", "daily_likes", "daily_comments",
     "cumulative_views", "cumulative_likes", "cumulative_comments", "engagement_rate_pct",
