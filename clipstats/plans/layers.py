@@ -84,10 +84,15 @@ def materialized(spark: SparkSession, name: str, version: str, build, schema: st
     if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{final}/_SUCCESS")):
         temp = f"{base}/clipstats-{name}-{version}-{uuid.uuid4().hex[:8]}"
         # Rows of a video are kept together; adaptive execution coalesces the
-        # shuffle output and no file holds more than ROWS_PER_FILE rows.
-        build().repartition(F.col("video_id")).write.mode("errorifexists").option(
-            "maxRecordsPerFile", ROWS_PER_FILE
-        ).parquet(temp)
+        # shuffle output and no file holds more than ROWS_PER_FILE rows.  Files
+        # are sorted by date, so date filters pushed into the scan skip row groups.
+        (
+            build().repartition(F.col("video_id"))
+            .sortWithinPartitions("snapshot_date", "video_id")
+            .write.mode("errorifexists")
+            .option("maxRecordsPerFile", ROWS_PER_FILE)
+            .parquet(temp)
+        )
         temp_path = jvm.org.apache.hadoop.fs.Path(temp)
         if not fs.rename(temp_path, final_path):
             fs.delete(temp_path, True)
