@@ -203,3 +203,35 @@ def path_date_text(key: str) -> str:
 def relative_key(uri: Column) -> Column:
     """The ``raw/entity=...`` part of a landing URI, without the storage root."""
     return F.regexp_extract(uri, r"(?:^|/)(raw/entity=[^/]*/date=[^/]*/[^/]+)$", 1)
+
+
+def files_manifest(spark: SparkSession, root: str, dates=None, entity: str = "videos") -> DataFrame:
+    """Per landing key under ``root``: date, records, compressed bytes and landing time.
+
+    Built from the files themselves (``_metadata``), so it also covers keys
+    that were never loaded.  Each file's size counts once.
+    """
+    paths = date_paths(spark, root, dates, entity)
+    if not paths:
+        return spark.createDataFrame(
+            [], "landing_key string, landing_date date, records_count bigint, compressed_bytes bigint, "
+                "landed_at timestamp"
+        )
+    lines = (
+        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.gz").text(paths)
+        .select(
+            F.size(F.from_json("value", "array<string>", {"mode": "FAILFAST"})).alias("n"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_size").alias("bytes"),
+            F.col("_metadata.file_modification_time").alias("mtime"),
+        )
+    )
+    per_file = lines.groupBy("file").agg(
+        F.sum("n").alias("n"), F.max("bytes").alias("bytes"), F.max("mtime").alias("mtime")
+    )
+    return per_file.groupBy(landing_uri(F.col("file")).alias("landing_key")).agg(
+        F.sum("n").cast("bigint").alias("records_count"),
+        F.sum("bytes").cast("bigint").alias("compressed_bytes"),
+        F.max("mtime").alias("landed_at"),
+    ).select("landing_key", path_date(F.col("landing_key")).alias("landing_date"), "records_count",
+             "compressed_bytes", "landed_at")

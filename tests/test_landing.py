@@ -76,3 +76,14 @@ def test_landing_key_column(spark):
 
 def test_date_range():
     assert pipeline.date_range("2026-08-30", "2026-09-02") == ["2026-08-30", "2026-08-31", "2026-09-01", "2026-09-02"]
+
+
+def test_files_manifest(spark, scratch):
+    root = f"{scratch}/landing"
+    landing.write_landing(records(spark, 3), root, "2026-09-06", 31)
+    landing.write_landing(records(spark, 2), root, "2026-09-07", 32)
+    rows = {r["landing_key"].rsplit("/", 1)[-1]: r for r in landing.files_manifest(spark, root).collect()}
+    assert rows["payload_31.json.gz"]["records_count"] == 3
+    assert rows["payload_32.json.gz"]["records_count"] == 2
+    assert rows["payload_32.json.gz"]["landing_date"].isoformat() == "2026-09-07"
+    assert all(r["compressed_bytes"] > 0 for r in rows.values())
