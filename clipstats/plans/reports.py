@@ -343,8 +343,9 @@ def hydrate_videos(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extraction_summary(spark: SparkSession, folder: str) -> DataFrame:
-    hydrated = extract.hydrate_videos(_listing(spark, folder), _records(spark, folder, keep_batch_channel=True))
-    return extract.extraction_summary(_listing(spark, folder), hydrated)
+    listing = _listing(spark, folder)
+    hydrated = extract.hydrate_videos(listing, _records(spark, folder, keep_batch_channel=True))
+    return extract.extraction_summary(listing, hydrated)
 
 
 def listing_vs_details_gap(spark: SparkSession, folder: str) -> DataFrame:
