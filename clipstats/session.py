@@ -30,8 +30,11 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "clipstats") -> SparkSession:
-    """Create (or reuse) a session configured for the library."""
+                  app_name: str = "clipstats", conf: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session configured for the library.
+
+    ``conf`` adds settings fixed at start-up, such as ``spark.checkpoint.dir``.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -39,7 +42,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
-    for key, value in REQUIRED_CONF.items():
+    for key, value in {**REQUIRED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -49,16 +52,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this is shared storage every executor can reach.  Only when
-    the setting is missing (local runs and tests) is a fresh local folder made
-    and registered, so that checkpoints and written tables have a home.
+    On a cluster this is shared storage every executor can reach.  The setting
+    is fixed when the session starts; when it is missing (local runs and
+    tests), the checkpoint folder registered on the context is used, and only
+    when there is none either is a fresh local folder made and registered.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="clipstats-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+        registered = spark.sparkContext.getCheckpointDir()
+        if registered:
+            current = registered
+        else:
+            current = tempfile.mkdtemp(prefix="clipstats-checkpoint-")
+            spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
 
 
