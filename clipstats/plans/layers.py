@@ -94,7 +94,9 @@ def materialized(spark: SparkSession, name: str, version: str, build, schema: st
             .parquet(temp)
         )
         temp_path = jvm.org.apache.hadoop.fs.Path(temp)
-        if not fs.rename(temp_path, final_path):
+        # A rename onto an existing folder would nest inside it, so a copy
+        # published meanwhile by another job wins and ours is removed.
+        if fs.exists(final_path) or not fs.rename(temp_path, final_path):
             fs.delete(temp_path, True)
     return spark.read.schema(schema).parquet(final)
 
