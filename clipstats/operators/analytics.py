@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -352,6 +350,3 @@ def counter_restatements(metrics_with_previous: DataFrame) -> DataFrame:
         )
     )
 
-
-def as_date(value):
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
