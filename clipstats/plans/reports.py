@@ -29,10 +29,12 @@ DEFAULT_FRESHNESS_NOW = "2026-09-02 06:00:00"
 # --- staging and metrics ---------------------------------------------------
 
 def parse_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed snapshot columns and lineage, one row per raw row."""
     return staging.parse_snapshots(layers(spark, folder).raw)
 
 
 def dedupe_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging: one snapshot per video and date, the most recently loaded."""
     return layers(spark, folder).staged
 
 
@@ -46,43 +48,52 @@ def drop_invalid_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def previous_observation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged snapshot with the video's counters at its previous observation."""
     return metrics.previous_observation(layers(spark, folder).staged)
 
 
 def daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counter increases and engagement rate per video and date."""
     return layers(spark, folder).metrics
 
 
 def engagement_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Engagement rate of every staged snapshot, exactly rounded."""
     return metrics.engagement_rates(layers(spark, folder).staged)
 
 
 def performance_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Surrogate key of each staged video and date."""
     return marts.performance_key(layers(spark, folder).staged)
 
 
 # --- marts -----------------------------------------------------------------
 
 def dim_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel dimension: one row per channel id and reported title."""
     return layers(spark, folder).dim_channels
 
 
 def dim_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Video dimension: attributes from each video's latest snapshot."""
     return layers(spark, folder).dim_videos
 
 
 def fact_daily_performance(spark: SparkSession, folder: str, updated_at=DEFAULT_UPDATED_AT) -> DataFrame:
+    """The daily performance fact, one row per video and date."""
     return layers(spark, folder).fact(updated_at)
 
 
 # --- analytics over the star schema ----------------------------------------
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows on the globally latest snapshot date."""
     fact = layers(spark, folder).fact()
     return analytics.latest_snapshot(fact).select("video_id", "snapshot_date", "daily_views")
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact joined to both dimensions; renamed channels fan out."""
     lay = layers(spark, folder)
     return analytics.star_join(lay.fact(), lay.dim_videos, lay.dim_channels).select(
         "video_id", "snapshot_date", "video_title", "channel_title", "daily_views"
@@ -90,6 +101,7 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_join_current_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact joined to both dimensions with one current title per channel."""
     lay = layers(spark, folder)
     return analytics.star_join_current_titles(lay.fact(), lay.dim_videos, lay.dim_channels).select(
         "video_id", "snapshot_date", "video_title", "channel_title", "daily_views"
@@ -97,16 +109,19 @@ def star_join_current_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_videos_by_velocity(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The fastest-growing videos on the latest date, with titles and reach."""
     lay = layers(spark, folder)
     return analytics.top_videos_by_velocity(lay.fact(), lay.dim_videos, lay.dim_channels, k)
 
 
 def channel_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel title on the latest date: videos, views, mean rate, reach."""
     lay = layers(spark, folder)
     return analytics.channel_engagement(lay.fact(), lay.dim_channels)
 
 
 def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the raw table, both dimensions and the fact."""
     lay = layers(spark, folder)
     return analytics.layer_counts(lay.raw, lay.dim_channels, lay.dim_videos, lay.fact())
 
@@ -114,30 +129,37 @@ def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- analytics over daily metrics ------------------------------------------
 
 def channel_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and date: videos, summed increases and reach."""
     return analytics.channel_daily_rollup(layers(spark, folder).metrics)
 
 
 def channel_weekly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and Monday-to-Sunday week: videos, observations, gains."""
     return analytics.channel_weekly_rollup(layers(spark, folder).metrics)
 
 
 def channel_share_of_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's share of the date's daily views, with its rank."""
     return analytics.channel_share_of_views(analytics.channel_daily_rollup(layers(spark, folder).metrics))
 
 
 def engagement_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily views with subtotals per channel, per date and overall."""
     return analytics.engagement_rollup(layers(spark, folder).metrics)
 
 
 def rolling_7day_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing seven-day view gain per video and date."""
     return analytics.rolling_7day_views(layers(spark, folder).metrics)
 
 
 def top_videos_per_channel(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The top videos by daily views per channel and date."""
     return analytics.top_videos_per_channel(layers(spark, folder).metrics, k)
 
 
 def topic_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily views and mean engagement per topic and date."""
     return analytics.topic_engagement(_metrics_with_topics(layers(spark, folder).staged))
 
 
@@ -153,32 +175,39 @@ def _metrics_with_topics(staged: DataFrame) -> DataFrame:
 
 
 def publish_age_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """View gain by video age in days since publishing."""
     return analytics.publish_age_curve(layers(spark, folder).metrics)
 
 
 def view_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    """First date each video reached each cumulative-view milestone."""
     return analytics.view_milestones(layers(spark, folder).metrics)
 
 
 def stale_videos(spark: SparkSession, folder: str, as_of=DEFAULT_STALE_AS_OF, threshold_days: int = 7) -> DataFrame:
+    """Videos not observed for more than the threshold before the as-of date."""
     return analytics.stale_videos(layers(spark, folder).dim_videos, as_of, threshold_days)
 
 
 def observation_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations more than one day after the video's previous one."""
     staged = layers(spark, folder).staged
     return analytics.observation_gaps(metrics.daily_metrics(staged, keep_previous=True))
 
 
 def video_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per video over its tracked history."""
     return analytics.video_lifetime_summary(layers(spark, folder).metrics)
 
 
 def first_week_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Views gained in the first week after publishing, for launches in the span."""
     lay = layers(spark, folder)
     return analytics.first_week_views(lay.metrics, lay.dim_videos)
 
 
 def counter_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots where a cumulative counter fell."""
     staged = layers(spark, folder).staged
     return analytics.counter_restatements(metrics.with_previous(staged))
 
@@ -186,66 +215,80 @@ def counter_restatements(spark: SparkSession, folder: str) -> DataFrame:
 # --- title histories -------------------------------------------------------
 
 def channel_title_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history of each channel's reported title."""
     return history.channel_title_history(layers(spark, folder).staged)
 
 
 def video_title_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history of each video's title."""
     return history.video_title_history(layers(spark, folder).staged)
 
 
 def fact_with_title_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows with the channel title valid on their date."""
     lay = layers(spark, folder)
     return history.fact_with_title_as_of(lay.fact(), history.channel_title_history(lay.staged))
 
 
 def channel_title_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles shared by several ids and ids reported under several titles."""
     return history.channel_title_conflicts(layers(spark, folder).dim_channels)
 
 
 # --- data tests ------------------------------------------------------------
 
 def check_unique_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Data test: surrogate keys occurring more than once."""
     return quality.check_unique(layers(spark, folder).fact(), ["performance_pk"])
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Data test: fact rows with a null required column."""
     return quality.check_not_null(layers(spark, folder).fact())
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Data test: fact ids missing from their dimension."""
     lay = layers(spark, folder)
     return quality.check_relationships(lay.fact(), lay.dim_videos, lay.dim_channels)
 
 
 def check_non_negative_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Data test: fact rows with negative views."""
     return quality.check_non_negative(layers(spark, folder).fact())
 
 
 def check_not_future(spark: SparkSession, folder: str, today=DEFAULT_TODAY) -> DataFrame:
+    """Data test: fact rows dated after today."""
     return quality.check_not_future(layers(spark, folder).fact(), today)
 
 
 def source_freshness(spark: SparkSession, folder: str, now=DEFAULT_FRESHNESS_NOW) -> DataFrame:
+    """Age of the newest load against warn and error limits."""
     return quality.source_freshness(tables.read_raw(spark, folder), now)
 
 
 # --- load and data monitoring ----------------------------------------------
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How late snapshot data reaches the raw table, per snapshot date."""
     return monitoring.late_arrival_report(staging.parse_snapshots(tables.read_raw(spark, folder)))
 
 
 def duplicate_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reloaded files, exact repeats and extra snapshots per execution date."""
     raw = tables.read_raw(spark, folder)
     return monitoring.duplicate_load_report(raw, staging.parse_snapshots(raw))
 
 
 def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Presence and JSON type of each top-level payload key."""
     session.configure(spark)
     return monitoring.payload_field_profile(tables.read_raw(spark, folder))
 
 
 def registry_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry, captured responses and data reconciled per channel id."""
     registry = extract.read_channel_registry(spark, tables.table_path(folder, tables.CHANNEL_REGISTRY))
     responses = tables.read_table(spark, folder, tables.CHANNEL_RESPONSES)
     parsed = staging.parse_snapshots(tables.read_raw(spark, folder))
@@ -253,44 +296,54 @@ def registry_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_date_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose snapshot date differs from their landing path date."""
     return monitoring.snapshot_date_mismatch(staging.parse_snapshots(tables.read_raw(spark, folder)))
 
 
 def with_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing-path parts of each file and whether stored dates agree."""
     return monitoring.lineage_report(tables.read_raw(spark, folder))
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and rows appended per execution date and load."""
     return monitoring.load_summary(tables.read_raw(spark, folder))
 
 
 def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files with record counts and load history."""
     return monitoring.landing_manifest(tables.read_raw(spark, folder))
 
 
 # --- approximate aggregates and models --------------------------------------
 
 def approx_distinct_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct videos per channel and date."""
     return approx.approx_distinct_videos(staging.parse_snapshots(tables.read_raw(spark, folder)))
 
 
 def approx_view_gain_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile of daily gains per channel."""
     return approx.approx_view_gain_quantiles(layers(spark, folder).metrics)
 
 
 def view_spike_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily gains far above the video's recent history."""
     return modeling.view_spike_anomalies(layers(spark, folder).metrics)
 
 
 def monotone_counter_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Closest non-decreasing view counts per video and their deltas."""
     return modeling.monotone_counter_repair(layers(spark, folder).staged)
 
 
 def forecast_next_day_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast of each video's gain on the day after the latest date."""
     return modeling.forecast_next_day_views(layers(spark, folder).metrics)
 
 
 def video_growth_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos clustered by the shape of their view curve."""
     return modeling.video_growth_segments(layers(spark, folder).metrics)
 
 
@@ -312,41 +365,50 @@ def _records(spark: SparkSession, folder: str, extracted_at=extract.DEFAULT_EXTR
 
 
 def read_channel_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """The configured channel list with defaults applied."""
     return _registry(spark, folder)
 
 
 def resolve_uploads_playlists(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Each registered channel's uploads playlist, or not_found."""
     return extract.resolve_uploads_playlists(
         _registry(spark, folder), tables.read_table(spark, folder, tables.CHANNEL_RESPONSES), strict
     )
 
 
 def playlist_video_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered video ids each run listed per playlist."""
     return _listing(spark, folder)
 
 
 def take_until_published_before(spark: SparkSession, folder: str,
                                 cutoff: str = "2026-08-01T00:00:00Z") -> DataFrame:
+    """Listings cut at the first video published before the cutoff."""
     return extract.take_until_published_before(_listing(spark, folder), cutoff)
 
 
 def batch_video_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed ids in request batches of at most fifty."""
     return extract.batch_video_ids(_listing(spark, folder))
 
 
 def flatten_video_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat snapshot records from captured video-detail responses."""
     return _records(spark, folder)
 
 
 def hydrate_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the videos each run listed."""
     return extract.hydrate_videos(_listing(spark, folder), _records(spark, folder))
 
 
 def extraction_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and channel: ids discovered, records extracted, ids missing."""
     listing = _listing(spark, folder)
     hydrated = extract.hydrate_videos(listing, _records(spark, folder, keep_batch_channel=True))
     return extract.extraction_summary(listing, hydrated)
 
 
 def listing_vs_details_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids listed but not returned, or returned but not listed."""
     return extract.listing_vs_details_gap(_listing(spark, folder), _records(spark, folder))
