@@ -160,3 +160,16 @@ def test_freshness_limits_are_exclusive(spark):
 
 def test_golden_rows_are_the_documented_ones():
     assert len(GOLDEN) == 7 and len(GOLDEN_LATER) == 3
+
+
+def test_empty_target_is_a_first_build(spark, scratch):
+    root = f"{scratch}/marts"
+    raw = golden_raw(spark)
+    empty = refresh.refresh_marts(spark, raw.limit(0), root, "2026-09-07 05:00:00", full_refresh=True)
+    assert empty.count() == 0
+    built = refresh.refresh_marts(spark, raw, root, "2026-09-07 06:00:00")
+    assert business_rows(built) == business_rows(layers_from_raw(raw).fact())
+
+
+def business_rows(df):
+    return sorted(tuple(r) for r in df.select("video_id", "snapshot_date", "daily_views", "cumulative_views").collect())
