@@ -153,6 +153,28 @@ def channel_share_of_views(rollup: DataFrame) -> DataFrame:
     )
 
 
+def channel_momentum(rollup: DataFrame, days: int = 7) -> DataFrame:
+    """Week-over-week growth of each channel's daily views.
+
+    From the channel-by-date rollup: views in the trailing ``days`` calendar
+    days up to each date, the same over the ``days`` before that, and their
+    ratio minus one (null when the earlier window has no views).  Windows are
+    per channel over its dates, bounded by the date span.
+    """
+    by_day = Window.partitionBy("channel_id").orderBy(F.unix_date(F.col("snapshot_date")))
+    current = F.sum("daily_views").over(by_day.rangeBetween(-(days - 1), 0))
+    previous = F.sum("daily_views").over(by_day.rangeBetween(-(2 * days - 1), -days))
+    out = rollup.select(
+        "channel_id", "snapshot_date",
+        current.alias("views_this_week"),
+        F.coalesce(previous, F.lit(0)).cast("bigint").alias("views_prior_week"),
+    )
+    return out.withColumn(
+        "growth",
+        F.when(F.col("views_prior_week") > 0, F.col("views_this_week") / F.col("views_prior_week") - 1),
+    )
+
+
 def engagement_rollup(metrics: DataFrame) -> DataFrame:
     """Daily views by channel and date with subtotals per channel, per date and overall."""
     level = (

@@ -618,6 +618,20 @@ WHERE i.performance_pk IS NULL OR f.performance_pk IS NULL
    OR i.cumulative_comments IS DISTINCT FROM f.cumulative_comments
    OR i.engagement_rate_pct IS DISTINCT FROM f.engagement_rate_pct"""
 
+CHANNEL_MOMENTUM_SQL = _q("""
+SELECT channel_id, snapshot_date,
+  CAST(sum(daily_views) OVER (PARTITION BY channel_id ORDER BY snapshot_date
+       RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS views_this_week,
+  CAST(COALESCE(sum(daily_views) OVER (PARTITION BY channel_id ORDER BY snapshot_date
+       RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING), 0) AS BIGINT) AS views_prior_week,
+  CASE WHEN COALESCE(sum(daily_views) OVER (PARTITION BY channel_id ORDER BY snapshot_date
+       RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING), 0) > 0
+    THEN sum(daily_views) OVER (PARTITION BY channel_id ORDER BY snapshot_date
+           RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+         / sum(daily_views) OVER (PARTITION BY channel_id ORDER BY snapshot_date
+           RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING) - 1 END AS growth
+FROM (SELECT channel_id, snapshot_date, CAST(sum(daily_views) AS BIGINT) AS daily_views FROM metrics GROUP BY 1, 2)""")
+
 # Query name -> statement.
 BY_QUERY = {
     "daily_metrics": DAILY_METRICS_SQL,
@@ -683,4 +697,5 @@ BY_QUERY = {
     "refresh_marts_full": FACT_DAILY_PERFORMANCE_WITH_CLOCK_SQL,
     "refresh_marts_incremental": REFRESH_MARTS_INCREMENTAL_SQL,
     "incremental_vs_full_drift": INCREMENTAL_VS_FULL_DRIFT_SQL,
+    "channel_momentum": CHANNEL_MOMENTUM_SQL,
 }

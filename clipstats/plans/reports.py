@@ -143,6 +143,11 @@ def channel_share_of_views(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.channel_share_of_views(analytics.channel_daily_rollup(layers(spark, folder).metrics))
 
 
+def channel_momentum(spark: SparkSession, folder: str) -> DataFrame:
+    """Week-over-week growth of each channel's daily views, per date."""
+    return analytics.channel_momentum(analytics.channel_daily_rollup(layers(spark, folder).metrics))
+
+
 def engagement_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Daily views with subtotals per channel, per date and overall."""
     return analytics.engagement_rollup(layers(spark, folder).metrics)
