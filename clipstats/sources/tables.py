@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clipstats import session
+
 RAW_SNAPSHOTS = "raw_video_snapshots"
 CHANNEL_REGISTRY = "channel_registry"
 CHANNEL_RESPONSES = "channel_responses"
@@ -20,7 +22,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table of ``folder`` by name."""
+    """Read one stored table of ``folder`` by name.
+
+    The session is first given the settings the operators rely on (UTC
+    clocks, ANSI casts), so jobs behave the same on a session they are handed.
+    """
+    session.configure(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
