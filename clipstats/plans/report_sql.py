@@ -632,6 +632,28 @@ SELECT channel_id, snapshot_date,
            RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING) - 1 END AS growth
 FROM (SELECT channel_id, snapshot_date, CAST(sum(daily_views) AS BIGINT) AS daily_views FROM metrics GROUP BY 1, 2)""")
 
+DROP_INVALID_SNAPSHOTS_SQL = "WITH " + _PARSED + "," + _STAGED + """
+SELECT video_id, channel_id, snapshot_date FROM staged
+WHERE video_id IS NOT NULL AND channel_id IS NOT NULL AND snapshot_date IS NOT NULL"""
+
+STREAMING_DEDUPE_SNAPSHOTS_SQL = "WITH " + _PARSED + "," + _STAGED + """
+SELECT video_id, snapshot_date, view_count, like_count, comment_count, ingested_at FROM staged"""
+
+STREAMING_HOURLY_LOADS_SQL = """
+SELECT date_trunc('hour', ingested_at) AS window_start, count(*) AS rows, count(DISTINCT source_file) AS files,
+  count(DISTINCT execution_date) AS dates
+FROM raw_video_snapshots GROUP BY 1"""
+
+STREAMING_LOAD_SESSIONS_SQL = """
+WITH loads AS (SELECT DISTINCT ingested_at FROM raw_video_snapshots),
+marked AS (SELECT ingested_at, CASE WHEN lag(ingested_at) OVER (ORDER BY ingested_at) IS NULL
+             OR ingested_at >= lag(ingested_at) OVER (ORDER BY ingested_at) + INTERVAL 6 HOURS THEN 1 ELSE 0 END AS is_new
+           FROM loads),
+sessions AS (SELECT ingested_at, sum(is_new) OVER (ORDER BY ingested_at ROWS UNBOUNDED PRECEDING) AS s FROM marked)
+SELECT min(r.ingested_at) AS session_start, max(r.ingested_at) + INTERVAL 6 HOURS AS session_end,
+  count(*) AS rows, count(DISTINCT r.source_file) AS files
+FROM raw_video_snapshots r JOIN sessions USING (ingested_at) GROUP BY s"""
+
 # Query name -> statement.
 BY_QUERY = {
     "daily_metrics": DAILY_METRICS_SQL,
@@ -698,4 +720,8 @@ BY_QUERY = {
     "refresh_marts_incremental": REFRESH_MARTS_INCREMENTAL_SQL,
     "incremental_vs_full_drift": INCREMENTAL_VS_FULL_DRIFT_SQL,
     "channel_momentum": CHANNEL_MOMENTUM_SQL,
+    "drop_invalid_snapshots": DROP_INVALID_SNAPSHOTS_SQL,
+    "streaming_dedupe_snapshots": STREAMING_DEDUPE_SNAPSHOTS_SQL,
+    "streaming_hourly_loads": STREAMING_HOURLY_LOADS_SQL,
+    "streaming_load_sessions": STREAMING_LOAD_SESSIONS_SQL,
 }

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clipstats.plans import pipeline, report_sql, reports
+from clipstats.plans import pipeline, report_sql, reports, streams
 
 from compare import diff, duckdb_rows, spark_rows
 from conftest import data_dir
@@ -12,7 +12,7 @@ from conftest import data_dir
 @pytest.mark.parametrize("name", sorted(report_sql.BY_QUERY))
 def test_matches_report_sql(spark, name, scale):
     folder = data_dir(scale)
-    job = getattr(reports, name, None) or getattr(pipeline, name)
+    job = getattr(reports, name, None) or getattr(pipeline, name, None) or getattr(streams, name)
     got = spark_rows(job(spark, folder))
     want = duckdb_rows(folder, report_sql.BY_QUERY[name])
     only_spark, only_sql = diff(got, want)
