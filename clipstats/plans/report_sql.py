@@ -654,6 +654,21 @@ SELECT min(r.ingested_at) AS session_start, max(r.ingested_at) + INTERVAL 6 HOUR
   count(*) AS rows, count(DISTINCT r.source_file) AS files
 FROM raw_video_snapshots r JOIN sessions USING (ingested_at) GROUP BY s"""
 
+EXTRACT_AND_LAND_RUN_SQL = "WITH " + _PAGES + "," + _ITEMS + """,
+latest_response AS (
+  SELECT channel_id, json_extract_string(response, '$.items[0].contentDetails.relatedPlaylists.uploads') AS uploads
+  FROM (SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY fetched_at DESC, response DESC) AS rn
+        FROM channel_responses) WHERE rn = 1),
+ok AS (SELECT DISTINCT r.channel_id, l.uploads FROM channel_registry r JOIN latest_response l USING (channel_id)
+       WHERE l.uploads IS NOT NULL),
+latest_run AS (SELECT run_id FROM playlist_pages ORDER BY run_date DESC, run_id DESC LIMIT 1)
+SELECT video_id, channel_id, channel_title, title, description, published_at, view_count, like_count,
+  comment_count, topic_categories, snapshot_date, extracted_at
+FROM records r
+WHERE r.run_id = (SELECT run_id FROM latest_run) AND r.batch_channel_id IN (SELECT channel_id FROM ok)
+  AND EXISTS (SELECT 1 FROM listing l WHERE l.run_id = r.run_id AND l.video_id = r.video_id
+              AND l.playlist_id IN (SELECT uploads FROM ok))"""
+
 # Query name -> statement.
 BY_QUERY = {
     "daily_metrics": DAILY_METRICS_SQL,
@@ -724,4 +739,5 @@ BY_QUERY = {
     "streaming_dedupe_snapshots": STREAMING_DEDUPE_SNAPSHOTS_SQL,
     "streaming_hourly_loads": STREAMING_HOURLY_LOADS_SQL,
     "streaming_load_sessions": STREAMING_LOAD_SESSIONS_SQL,
+    "extract_and_land_run": EXTRACT_AND_LAND_RUN_SQL,
 }

@@ -12,7 +12,8 @@ from conftest import data_dir
 @pytest.mark.parametrize("name", sorted(report_sql.BY_QUERY))
 def test_matches_report_sql(spark, name, scale):
     folder = data_dir(scale)
-    job = getattr(reports, name, None) or getattr(pipeline, name, None) or getattr(streams, name)
+    jobs = {"extract_and_land_run": pipeline.extract_and_land_run_job}
+    job = jobs.get(name) or getattr(reports, name, None) or getattr(pipeline, name, None) or getattr(streams, name)
     got = spark_rows(job(spark, folder))
     want = duckdb_rows(folder, report_sql.BY_QUERY[name])
     only_spark, only_sql = diff(got, want)
