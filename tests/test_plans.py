@@ -43,3 +43,33 @@ def test_plan_shape(spark, name):
     assert not re.search(r"BatchEvalPython", plan), name
     if name not in UNPARTITIONED_WINDOW_OK:
         assert not unpartitioned_windows(plan), name
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_staging_reduces_copies_before_the_shuffle(spark):
+    from clipstats.operators import staging
+    from clipstats.sources import tables
+
+    plan = _plan(staging.staged_snapshots(tables.read_raw(spark, data_dir("sf0.001"))))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_daily_metrics_from_raw_use_two_shuffles(spark):
+    from clipstats.plans.layers import layers_from_raw
+    from clipstats.sources import tables
+
+    plan = _plan(layers_from_raw(tables.read_raw(spark, data_dir("sf0.001"))).metrics)
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Exchange hashpartitioning(video_id" in plan
+
+
+def test_top_k_per_channel_limits_before_the_shuffle(spark):
+    from clipstats.operators import analytics
+    from clipstats.plans.layers import layers
+
+    plan = _plan(analytics.top_videos_per_channel(layers(spark, data_dir("sf0.001")).metrics))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
