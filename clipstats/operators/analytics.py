@@ -21,16 +21,18 @@ def latest_snapshot(fact: DataFrame) -> DataFrame:
     return fact.filter(F.col("snapshot_date") == latest)
 
 
-def star_join(fact: DataFrame, videos: DataFrame, channels: DataFrame) -> DataFrame:
+def star_join(fact: DataFrame, videos: DataFrame, channels: DataFrame,
+              current_title_only: bool = False) -> DataFrame:
     """Fact joined inner to both dimensions on ``video_id`` and ``channel_id``.
 
-    A channel with several titles fans out, one row per title; orphan facts
-    drop out.  The channel dimension is small (channels x titles), so adaptive
+    A channel with several titles fans out, one row per title, unless
+    ``current_title_only`` keeps just its current title; orphan facts drop
+    out.  The channel dimension is small (channels x titles), so adaptive
     execution broadcasts it once its measured size is under the broadcast
     threshold; otherwise the join shuffles.
     """
     v = videos.select("video_id", "video_title")
-    c = channels.select("channel_id", "channel_title")
+    c = current_channel_titles(channels) if current_title_only else channels.select("channel_id", "channel_title")
     return fact.join(v, "video_id").join(c, "channel_id")
 
 
@@ -57,13 +59,13 @@ def star_join_current_titles(fact: DataFrame, videos: DataFrame, channels: DataF
 
 
 def top_videos_by_velocity(fact: DataFrame, videos: DataFrame, channels: DataFrame,
-                           k: int = 5) -> DataFrame:
+                           k: int = 5, current_title_only: bool = False) -> DataFrame:
     """The ``k`` largest daily view gains on the latest date, with titles and reach.
 
     Ties go to ``video_id`` then ``channel_title`` (nulls last).  Planned as a
     take-ordered top-k: each task keeps only its best ``k`` rows.
     """
-    rows = star_join(latest_snapshot(fact), videos, channels)
+    rows = star_join(latest_snapshot(fact), videos, channels, current_title_only)
     order = [
         F.col("daily_views").desc_nulls_last(),
         F.col("video_id").asc_nulls_last(),
@@ -77,13 +79,15 @@ def top_videos_by_velocity(fact: DataFrame, videos: DataFrame, channels: DataFra
     )
 
 
-def channel_engagement(fact: DataFrame, channels: DataFrame) -> DataFrame:
+def channel_engagement(fact: DataFrame, channels: DataFrame, current_title_only: bool = False) -> DataFrame:
     """Per channel title on the latest date: videos, daily views, mean rate, reach.
 
     Channels sharing a title merge, and a renamed channel counts under each of
-    its titles, as the title-level report has always done.
+    its titles, as the title-level report has always done; with
+    ``current_title_only`` it counts once, under its current title.
     """
-    rows = latest_snapshot(fact).join(channels.select("channel_id", "channel_title"), "channel_id")
+    titles = current_channel_titles(channels) if current_title_only else channels.select("channel_id", "channel_title")
+    rows = latest_snapshot(fact).join(titles, "channel_id")
     return (
         rows.groupBy("channel_title")
         .agg(

@@ -173,3 +173,12 @@ def test_empty_target_is_a_first_build(spark, scratch):
 
 def business_rows(df):
     return sorted(tuple(r) for r in df.select("video_id", "snapshot_date", "daily_views", "cumulative_views").collect())
+
+
+def test_current_title_only_avoids_the_fan_out(spark):
+    lay = layers_from_raw(golden_raw(spark))
+    rows = analytics.channel_engagement(lay.fact(), lay.dim_channels, current_title_only=True).collect()
+    assert {r["channel_title"]: r["total_daily_views"] for r in rows} == {"Alpha HD": 520, "Beta": 128}
+    top = analytics.top_videos_by_velocity(lay.fact(), lay.dim_videos, lay.dim_channels, current_title_only=True)
+    assert [(r["video_id"], r["channel_title"]) for r in top.collect()] == [("v1", "Alpha HD"), ("v2", "Beta")]
+    assert analytics.star_join(lay.fact(), lay.dim_videos, lay.dim_channels, current_title_only=True).count() == 6
