@@ -37,6 +37,17 @@ def read_dim(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
 
 
+def stored_marts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored ``(fact, dim_videos, dim_channels)`` under a marts root.
+
+    The star-schema reports take these directly, e.g.
+    ``analytics.top_videos_by_velocity(*stored_marts(spark, root))``, so they read
+    the written tables instead of rebuilding them from the raw table.
+    """
+    session.configure(spark)
+    return read_fact(spark, root), read_dim(spark, root, "dim_videos"), read_dim(spark, root, "dim_channels")
+
+
 def _has_fact(spark: SparkSession, root: str) -> bool:
     return landing.path_exists(spark, fact_path(root)) and bool(
         landing.list_dirs(spark, f"{fact_path(root)}/snapshot_date=*")

@@ -182,3 +182,13 @@ def test_current_title_only_avoids_the_fan_out(spark):
     top = analytics.top_videos_by_velocity(lay.fact(), lay.dim_videos, lay.dim_channels, current_title_only=True)
     assert [(r["video_id"], r["channel_title"]) for r in top.collect()] == [("v1", "Alpha HD"), ("v2", "Beta")]
     assert analytics.star_join(lay.fact(), lay.dim_videos, lay.dim_channels, current_title_only=True).count() == 6
+
+
+def test_reports_on_stored_marts_match_rebuilt_ones(spark, scratch):
+    root = f"{scratch}/marts"
+    raw = golden_raw(spark)
+    refresh.refresh_marts(spark, raw, root, "2026-09-07 06:00:00", full_refresh=True)
+    stored = analytics.top_videos_by_velocity(*refresh.stored_marts(spark, root)).collect()
+    lay = layers_from_raw(raw)
+    rebuilt = analytics.top_videos_by_velocity(lay.fact(), lay.dim_videos, lay.dim_channels).collect()
+    assert stored == rebuilt
