@@ -8,13 +8,24 @@ from pyspark.sql import functions as F
 from clipstats import session
 
 
+# Spark setting: delete a query's shuffle files as soon as it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and cut off from what made it.
 
-    Later steps read the copy, also after executors are lost.
+    Later steps read the copy, also after executors are lost, so the shuffle
+    files behind it are given up at once instead of piling up.
     """
-    session.shared_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    session.shared_dir(spark)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(CLEANUP, before)
 
 
 def _to_least(links: DataFrame) -> DataFrame:

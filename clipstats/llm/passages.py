@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipstats.llm.batches import map_texts, utf8
+from clipstats.llm.components import stored
 from clipstats.llm.windows import runs, sliding_min
 
 # Levels stop halving below this length, where chance repeats abound.
@@ -82,7 +83,7 @@ def earlier_windows(docs: DataFrame, window: int) -> DataFrame:
         again = found.join(spread.where("first < last").select("key", "first"), "key")
         if not wider:
             again = again.where("doc_id > first")
-        repeated = again.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+        repeated = stored(again.groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
         shorter = length
     return repeated
 
