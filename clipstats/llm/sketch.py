@@ -110,19 +110,21 @@ def compare_with_next(docs: DataFrame, size: int = SIZE) -> DataFrame:
     texts without words resemble each other fully, and a single document is
     its own next.
     """
-    docs = docs.select("doc_id", "text")
-    order = next_ids(docs)
-    asked = order.select(F.col("doc_id").alias("of"), "next_id", F.floor(F.col("longest") / 4).cast("int").alias("longest"))
+    order = next_ids(docs.select("doc_id", "text"))
+    # Within a struct a null id equals another; one key serves joins and grouping without further shuffles.
+    docs = docs.select(F.struct("doc_id").alias("key"), "text")
+    asked = order.select(F.struct("doc_id").alias("of"), F.struct(F.col("next_id").alias("doc_id")).alias("key"),
+                         F.floor(F.col("longest") / 4).cast("int").alias("longest"))
     # Both joins read the same shuffled texts.
-    found = docs.join(asked, docs["doc_id"].eqNullSafe(asked["next_id"]))
+    found = docs.join(asked, "key")
     found = with_shingles(found, "text", "_shingles").select(
         "of", F.substring(F.coalesce("text", F.lit("")), F.lit(1), F.col("longest")).alias("head"), bottom("_shingles", size).alias("next_sketch")
     )
     heads = found.groupBy("of").agg(F.min(F.struct("head", "next_sketch")).alias("next"))
     whole = F.coalesce("text", F.lit(""))
     quarter = F.floor(F.length(whole) / 4).cast("int")
-    edited = docs.join(heads, docs["doc_id"].eqNullSafe(heads["of"])).select(
-        "doc_id", "text", F.length(whole).cast("long").alias("n_chars"), F.col("next")["next_sketch"].alias("next_sketch"),
+    edited = docs.join(heads, docs["key"] == heads["of"]).select(
+        F.col("key")["doc_id"].alias("doc_id"), "text", F.length(whole).cast("long").alias("n_chars"), F.col("next")["next_sketch"].alias("next_sketch"),
         F.concat(F.substring(whole, F.lit(1), F.length(whole) - quarter), F.substring(F.col("next")["head"], F.lit(1), quarter)).alias("edited"),
     )
     edited = with_shingles(edited, "text", "_own").withColumn("sketch", bottom("_own", size)).drop("_own")
