@@ -26,8 +26,8 @@ SPACE, DIGIT, BREAK, STOP, OTHER = 0, 60, 61, 62, 63
 SYMBOL_MARKS = b"#*$%&|<>"
 MIN_WORDS = 50
 # Accepted distance from the quartiles, in interquartile ranges, and at least this share of the median.
-BAND_RANGES = 2.5
-BAND_SHARE = 0.03
+BAND_RANGES = 1.75
+BAND_SHARE = 0.02
 
 
 def symbol_table() -> np.ndarray:
@@ -207,8 +207,8 @@ def judge(docs: DataFrame) -> DataFrame:
     document fails the basic rules (``base_failed``) with fewer than 50 words
     or when over half of its words lie in repeated three-word windows.  It is
     ``kept`` if it passes them and its perplexity lies in its language's band:
-    the quartiles of all texts of 50 words or more, widened by 2.5
-    interquartile ranges and by 3 % of the median at least.  Documents without
+    the quartiles of all texts of 50 words or more, widened by 1.75
+    interquartile ranges and by 2 % of the median at least.  Documents without
     a language form a group of their own.  Null, empty and blank texts have no
     words and fail; every input row gives one row.
     """
