@@ -33,7 +33,9 @@ def running_total(rows: DataFrame, group: str, part: str, order: list, value, na
     earlier = Window.partitionBy(group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     before = sums.select(group, part, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
     inside = Window.partitionBy(group, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0))).join(before, [group, part]).withColumn(
+    return rows.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0))).join(
+        before.hint("merge"), [group, part]
+    ).withColumn(
         name, F.col("_before") + F.col("_inside")
     ).drop("_before", "_inside")
 
@@ -111,7 +113,8 @@ def mix(docs: DataFrame, planned: DataFrame, total_docs: int) -> DataFrame:
     blocks = pieces.withColumn("rank", F.explode(block))
     begin = F.greatest("start", F.col("rank") * BLOCK_WORDS)
     stop = F.least("end", (F.col("rank") + 1) * BLOCK_WORDS)
-    return blocks.join(schedule(planned, slots), ["number", "rank"]).select(
+    # Exploded rows are many more than the planner expects, so neither side may be broadcast.
+    return blocks.join(schedule(planned, slots).hint("merge"), ["number", "rank"]).select(
         "slot", "source", "doc_id", "size", "epoch", (begin - F.col("start")).alias("first_word"), (stop - begin).alias("n_words")
     )
 

@@ -79,7 +79,8 @@ def links(distinct: DataFrame, distance: int = 3) -> DataFrame:
         "a", F.explode(F.transform(masks, lambda m: F.col("own").bitwiseXOR(m))).alias("half")
     )
     differing = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return looked_up.join(table, "half").where((F.col("a") < F.col("b")) & (differing <= distance)).select("a", "b")
+    # Exploded rows are many more than the planner expects, so neither side may be broadcast.
+    return looked_up.join(table.hint("merge"), "half").where((F.col("a") < F.col("b")) & (differing <= distance)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3) -> DataFrame:
