@@ -2,25 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Target rows per written file.
-ROWS_PER_FILE = 5_000_000
 
+def clustered_for_write(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Bring the rows of each output partition (``keys``) together, as a few files of bounded size.
 
-def clustered_for_write(df: DataFrame, keys: list[str], spread: Column,
-                        rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Shuffle rows so each output partition (``keys``) is written as a few bounded files.
-
-    Without a shuffle every task writes one file per partition value it holds
-    (tasks x values small files); shuffling on the keys alone makes one task
-    write a whole partition value.  One aggregate gives the rows and distinct
-    key values; rows of a value are then hashed on ``spread`` into
-    ``ceil(rows / values / rows_per_file)`` buckets.
+    Without a shuffle every task writes one file per partition value it holds.
+    Adaptive execution splits a value whose rows exceed
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` and joins small ones,
+    from sizes measured in the shuffle itself.
     """
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*[F.col(k) for k in keys])).alias("d")
-    ).first()
-    buckets = max(1, -(-int(stats["n"]) // (max(int(stats["d"]), 1) * rows_per_file)))
-    return df.repartition(*keys, F.pmod(F.xxhash64(spread), F.lit(buckets)))
+    return df.hint("rebalance", *[F.col(key) for key in keys])

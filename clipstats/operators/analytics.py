@@ -106,6 +106,52 @@ def channel_engagement(fact: DataFrame, channels: DataFrame, current_title_only:
     )
 
 
+def stored_channel_report(fact: DataFrame, channels: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per channel title on the latest date: engagement, reach and the fastest-growing video.
+
+    For marts as stored, where a video may lack its dimension row or have
+    several: such a video counts in the sums, but only one that is there can
+    be the top video.  Ties go to the least video id, then the least title.
+    """
+    known = videos.groupBy("video_id").agg(F.min("video_title").alias("video_title"), F.lit(True).alias("_known"))
+    rows = latest_snapshot(fact).join(channels.select("channel_id", "channel_title"), "channel_id")
+    best = F.when(F.col("_known"), F.struct(
+        (-F.col("daily_views")).alias("less"), "video_id", F.col("video_title").isNull().alias("untitled"), "video_title", "daily_views",
+    ))
+    return rows.join(known, "video_id", "left").groupBy("channel_title").agg(
+        F.count_distinct("video_id").alias("active_videos"),
+        F.sum("daily_views").alias("total_daily_views"),
+        F.sum(rate_units(F.col("engagement_rate_pct"))).alias("_rate_units"),
+        F.count("engagement_rate_pct").alias("_rates"),
+        F.sum("cumulative_views").alias("total_channel_views"),
+        F.min(best).alias("_top"),
+    ).select(
+        "channel_title", "active_videos", "total_daily_views",
+        mean_rate_half_up(F.col("_rate_units"), F.col("_rates")).cast("decimal(29,3)").alias("avg_engagement_rate_pct"),
+        "total_channel_views", F.col("_top.video_id").alias("top_video_id"),
+        F.col("_top.video_title").alias("top_video_title"), F.col("_top.daily_views").alias("top_daily_views"),
+    )
+
+
+def calendar_daily_views(metrics: DataFrame, until: str) -> DataFrame:
+    """A gapless daily view series per video, from its first observation to its last.
+
+    A gain measured across missed days is shared equally among the dates after
+    the previous observation up to its own.  Rows without a video or date, or
+    dated after ``until``, are left out.
+    """
+    by_date = Window.partitionBy("video_id").orderBy("snapshot_date")
+    rows = metrics.where(F.col("video_id").isNotNull() & (F.col("snapshot_date") <= F.lit(until).cast("date"))).select(
+        "video_id", "channel_id", "snapshot_date", "daily_views",
+        F.coalesce(F.date_add(F.lag("snapshot_date").over(by_date), 1), "snapshot_date").alias("_from"),
+    )
+    return rows.select("*", F.explode(F.sequence("_from", "snapshot_date")).alias("calendar_date")).select(
+        "video_id", "calendar_date", "channel_id",
+        (F.col("calendar_date") == F.col("snapshot_date")).alias("observed"),
+        (F.col("daily_views") / (F.datediff("snapshot_date", "_from") + 1)).cast("double").alias("estimated_daily_views"),
+    )
+
+
 def layer_counts(raw: DataFrame, channels: DataFrame, videos: DataFrame,
                  fact: DataFrame) -> DataFrame:
     """Row counts of the raw table, both dimensions and the fact."""
@@ -162,8 +208,9 @@ def channel_momentum(rollup: DataFrame, days: int = 7) -> DataFrame:
 
     From the channel-by-date rollup: views in the trailing ``days`` calendar
     days up to each date, the same over the ``days`` before that, and their
-    ratio minus one (null when the earlier window has no views).  Windows are
-    per channel over its dates, bounded by the date span.
+    ratio minus one: null when the earlier window has no views, or before the
+    channel has been tracked for both weeks.  Windows are per channel over its
+    dates, bounded by the date span.
     """
     by_day = Window.partitionBy("channel_id").orderBy(F.unix_date(F.col("snapshot_date")))
     current = F.sum("daily_views").over(by_day.rangeBetween(-(days - 1), 0))
@@ -172,11 +219,13 @@ def channel_momentum(rollup: DataFrame, days: int = 7) -> DataFrame:
         "channel_id", "snapshot_date",
         current.alias("views_this_week"),
         F.coalesce(previous, F.lit(0)).cast("bigint").alias("views_prior_week"),
+        F.datediff("snapshot_date", F.min("snapshot_date").over(Window.partitionBy("channel_id"))).alias("_tracked"),
     )
     return out.withColumn(
         "growth",
-        F.when(F.col("views_prior_week") > 0, F.col("views_this_week") / F.col("views_prior_week") - 1),
-    )
+        F.when((F.col("views_prior_week") > 0) & (F.col("_tracked") >= 2 * days - 1),
+               F.col("views_this_week") / F.col("views_prior_week") - 1),
+    ).drop("_tracked")
 
 
 def engagement_rollup(metrics: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def duplicate_load_report(raw: DataFrame, parsed: DataFrame) -> DataFrame:
     Every count comes from grouped aggregations with map-side combining, so a
     file loaded many times is reduced before any shuffle.
     """
-    copies = raw.groupBy("execution_date", "ingested_at", "source_file", "raw_payload").agg(
+    copies = raw.groupBy("execution_date", "ingested_at", "source_file", F.sha2("raw_payload", 256).alias("_digest")).agg(
         F.count(F.lit(1)).alias("_copies")
     )
     rows = copies.groupBy("execution_date").agg(
@@ -163,15 +163,14 @@ def first_loads(raw: DataFrame) -> DataFrame:
 
 def landing_manifest(raw: DataFrame) -> DataFrame:
     """Inventory of landing files: date, records of the first load, load history."""
-    history = raw.groupBy("source_file").agg(
-        F.count_distinct("ingested_at").alias("loads"),
+    records = raw.select("source_file", "ingested_at", F.sha2("raw_payload", 256).alias("_digest")).distinct()
+    per_load = records.groupBy("source_file", "ingested_at").agg(F.count("_digest").alias("_records"))
+    return per_load.groupBy("source_file").agg(
+        F.count("ingested_at").alias("loads"),
         F.min("ingested_at").alias("first_loaded_at"),
         F.max("ingested_at").alias("last_loaded_at"),
-    )
-    records = first_loads(raw).groupBy("source_file").agg(
-        F.count_distinct("raw_payload").alias("records_count")
-    )
-    return history.join(records, "source_file", "left").select(
+        F.min_by("_records", "ingested_at").alias("records_count"),
+    ).select(
         "source_file",
         path_date(F.col("source_file")).alias("landing_date"),
         F.coalesce("records_count", F.lit(0)).cast("bigint").alias("records_count"),

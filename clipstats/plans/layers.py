@@ -2,27 +2,16 @@
 
 ``raw -> staged -> metrics -> dim_channels, dim_videos, fact``.
 
-Over a stored raw table, staging and daily metrics are materialized once per
-version of that table: written as Parquet under the shared folder
-(``spark.checkpoint.dir``), under a name derived from the raw table's files
-(paths, sizes, modification times).  Reports then read those tables instead of
-parsing the raw JSON again, and a new load (new or changed files) gives a new
-version.
+Nothing is computed or written until a report's result is asked for.  Jobs
+that store marts are in :mod:`clipstats.plans.refresh`.
 """
 
 from __future__ import annotations
 
-import hashlib
-import inspect
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clipstats import schemas, session
-from clipstats.functions import columns
-from clipstats.functions.layout import ROWS_PER_FILE
 from clipstats.operators import marts, metrics, staging
 from clipstats.sources import tables
 
@@ -54,68 +43,6 @@ def layers_from_raw(raw: DataFrame) -> Layers:
     return Layers(raw=raw, staged=staged, metrics=metrics.daily_metrics(staged))
 
 
-def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def table_fingerprint(spark: SparkSession, path: str) -> str:
-    """A short digest of a table's files: paths, lengths and modification times."""
-    _, p, fs = _hadoop(spark, path)
-    entries = []
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        f = files.next()
-        entries.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
-
-
-def materialized(spark: SparkSession, name: str, version: str, build, schema: str) -> DataFrame:
-    """Read the table ``name`` at ``version`` from the shared folder, writing it first if absent.
-
-    The table is written under a unique temporary name and then renamed into
-    place, so readers never see a half-written table; if another job
-    published the same version first, its copy is used and ours is removed.
-    """
-    base = session.shared_dir(spark)
-    final = f"{base}/clipstats-{name}-{version}"
-    jvm, final_path, fs = _hadoop(spark, final)
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{final}/_SUCCESS")):
-        temp = f"{base}/clipstats-{name}-{version}-{uuid.uuid4().hex[:8]}"
-        # Rows of a video are kept together; adaptive execution coalesces the
-        # shuffle output and no file holds more than ROWS_PER_FILE rows.  Files
-        # are sorted by date, so date filters pushed into the scan skip row groups.
-        (
-            build().repartition(F.col("video_id"))
-            .sortWithinPartitions("snapshot_date", "video_id")
-            .write.mode("errorifexists")
-            .option("maxRecordsPerFile", ROWS_PER_FILE)
-            .parquet(temp)
-        )
-        temp_path = jvm.org.apache.hadoop.fs.Path(temp)
-        # A rename onto an existing folder would nest inside it, so a copy
-        # published meanwhile by another job wins and ours is removed.
-        if fs.exists(final_path) or not fs.rename(temp_path, final_path):
-            fs.delete(temp_path, True)
-    return spark.read.schema(schema).parquet(final)
-
-
-def _code_digest() -> str:
-    # The rules that produce the layers; a change to them gives a new version.
-    source = "".join(inspect.getsource(m) for m in (staging, metrics, columns, schemas))
-    return hashlib.sha1(source.encode()).hexdigest()[:8]
-
-
 def layers(spark: SparkSession, folder: str) -> Layers:
-    """Layers over the raw table stored in ``folder``, with staging and metrics materialized."""
-    session.configure(spark)
-    raw = tables.read_raw(spark, folder)
-    version = table_fingerprint(spark, tables.table_path(folder, tables.RAW_SNAPSHOTS)) + _code_digest()
-    staged = materialized(
-        spark, "staged", version, lambda: staging.staged_snapshots(raw), schemas.STAGING_TABLE
-    ).select(*schemas.STAGING_COLUMNS)
-    daily = materialized(
-        spark, "metrics", version, lambda: metrics.daily_metrics(staged), schemas.METRICS_TABLE
-    ).select(*schemas.METRICS_COLUMNS)
-    return Layers(raw=raw, staged=staged, metrics=daily)
+    """Lazy layers over the raw table stored in ``folder``."""
+    return layers_from_raw(tables.read_raw(spark, folder))

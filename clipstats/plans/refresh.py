@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstats import schemas, session
-from clipstats.functions.layout import ROWS_PER_FILE, clustered_for_write
+from clipstats.functions.layout import clustered_for_write
 from clipstats.operators import marts
 from clipstats.plans.layers import layers_from_raw
 from clipstats.sources import landing
@@ -54,9 +54,9 @@ def _has_fact(spark: SparkSession, root: str) -> bool:
     )
 
 
-def clustered_by_date(fact: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def clustered_by_date(fact: DataFrame) -> DataFrame:
     """Fact rows shuffled so each date is written as a few files of bounded size."""
-    return clustered_for_write(fact, ["snapshot_date"], F.col("video_id"), rows_per_file)
+    return clustered_for_write(fact, ["snapshot_date"])
 
 
 def _write_fact_full(fact: DataFrame, root: str) -> None:

@@ -30,7 +30,7 @@ DEFAULT_FRESHNESS_NOW = "2026-09-02 06:00:00"
 
 def parse_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Typed snapshot columns and lineage, one row per raw row."""
-    return staging.parse_snapshots(layers(spark, folder).raw)
+    return staging.parse_snapshots(tables.read_raw(spark, folder))
 
 
 def dedupe_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,6 +120,17 @@ def channel_engagement(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.channel_engagement(lay.fact(), lay.dim_channels)
 
 
+def marts_from_storage(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel report over the stored star schema; raw data plays no part."""
+    stored = (tables.STORED_FACT, tables.STORED_DIM_CHANNELS, tables.STORED_DIM_VIDEOS)
+    return analytics.stored_channel_report(*(tables.read_table(spark, folder, name) for name in stored))
+
+
+def calendar_daily_views(spark: SparkSession, folder: str, until: str = DEFAULT_TODAY) -> DataFrame:
+    """Daily views of every video without holes; gains over missed days are spread."""
+    return analytics.calendar_daily_views(layers(spark, folder).metrics, until)
+
+
 def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the raw table, both dimensions and the fact."""
     lay = layers(spark, folder)
@@ -344,7 +355,7 @@ def monotone_counter_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_next_day_views(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast of each video's gain on the day after the latest date."""
-    return modeling.forecast_next_day_views(layers(spark, folder).metrics)
+    return modeling.forecast_next_day_views(layers(spark, folder).metrics, DEFAULT_TODAY)
 
 
 def video_growth_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,10 +10,13 @@ holding arrays of many records.
 
 from __future__ import annotations
 
+import json
 import re
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from clipstats.functions.columns import path_date
 from clipstats.functions.layout import clustered_for_write
@@ -105,7 +108,7 @@ def write_landing_groups(records: DataFrame, root: str, scratch: str, entity: st
         "execution_date", "epoch", F.concat(F.lit("["), F.col("record"), F.lit("]")).alias("value")
     )
     (
-        clustered_for_write(lines, ["execution_date", "epoch"], F.col("value"))
+        clustered_for_write(lines, ["execution_date", "epoch"])
         .write.mode("errorifexists")
         .option("compression", "gzip")
         .partitionBy("execution_date", "epoch")
@@ -135,17 +138,40 @@ def date_paths(spark: SparkSession, root: str, dates=None, entity: str = "videos
     return [p for p in list_dirs(spark, f"{base}/date=*") if p.rsplit("date=", 1)[-1] in wanted]
 
 
+_SPACE = re.compile(r"[ \t\r\n]*")
+
+
+def array_elements(text: str) -> list[str]:
+    """The elements of a JSON array, each with the text it has there; anything else is an error."""
+    decoder, out = json.JSONDecoder(), []
+    skip = lambda at: _SPACE.match(text, at).end()
+    at, mark = skip(0), "["
+    if text[at:at + 1] != mark:
+        raise ValueError(f"not a JSON array: {text[:80]}")
+    if text.startswith("]", skip(at + 1)):
+        mark = "]"
+    while mark != "]":
+        start = skip(at + 1)
+        _, stop = decoder.raw_decode(text, start)
+        out.append(text[start:stop])
+        at = skip(stop)
+        mark = text[at:at + 1]
+        if mark not in ("]", ",") or (mark == "]" and text[at + 1:].strip()):
+            raise ValueError(f"damaged JSON array near: {text[stop:stop + 80]}")
+    return out
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def record_texts(lines: pd.Series) -> pd.Series:
+    """Each line's records as they were landed, however many share the line."""
+    return lines.map(array_elements, na_action="ignore")
+
+
 def parse_arrays(lines: DataFrame) -> DataFrame:
     """Text lines (``value``, ``_file``, optional ``_file_time``) to one row per record."""
     extra = [F.col("_file_time")] if "_file_time" in lines.columns else []
-    elements = F.from_json("value", "array<string>", {"mode": "FAILFAST"})
-    # A one-record line keeps the record's text byte for byte; longer arrays
-    # give each element as the parser writes it back.
-    line = F.trim(F.col("value"))
-    verbatim = F.trim(F.expr("substring(trim(value), 2, length(trim(value)) - 2)"))
-    payloads = F.when(F.size(elements) == 1, F.array(verbatim)).otherwise(elements)
     return lines.select(
-        F.explode(F.when(line.isNotNull(), payloads)).alias("raw_payload"),
+        F.explode(record_texts("value")).alias("raw_payload"),
         landing_uri(F.col("_file")).alias("source_file"),
         *extra,
     )

@@ -15,6 +15,9 @@ CHANNEL_REGISTRY = "channel_registry"
 CHANNEL_RESPONSES = "channel_responses"
 PLAYLIST_PAGES = "playlist_pages"
 VIDEO_RESPONSES = "video_responses"
+STORED_FACT = "stored_fact"
+STORED_DIM_CHANNELS = "stored_dim_channels"
+STORED_DIM_VIDEOS = "stored_dim_videos"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -15,7 +15,7 @@ from clipstats import schemas, session
 from clipstats.functions.layout import clustered_for_write
 from clipstats.operators import marts
 from clipstats.operators.staging import parse_snapshots
-from clipstats.sources import landing
+from clipstats.sources import landing, tables
 
 
 def landing_glob(root: str, entity: str = "videos") -> str:
@@ -74,15 +74,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def raw_stream(spark: SparkSession, folder: str, file_name: str = "raw_video_snapshots.parquet",
-               max_files_per_trigger: int = 1) -> DataFrame:
-    """The raw table's Parquet files in ``folder`` as a stream of arriving rows."""
+def raw_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The raw table stored in ``folder``, one Parquet file or a folder of many, as a stream of arriving rows."""
     session.configure(spark)
     return (
         spark.readStream.schema(schemas.RAW_TABLE)
-        .option("pathGlobFilter", file_name)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
+        # As a pattern the path may name a single file, which a plain path may not.
+        .parquet(tables.table_path(folder, f"{{{tables.RAW_SNAPSHOTS}}}"))
     )
 
 
@@ -92,7 +91,7 @@ _ORDER = ["ingested_at", "extracted_at", "source_file", "raw_payload"]
 STAGED_STREAM_COLUMNS = ["video_id", "snapshot_date", "view_count", "like_count", "comment_count", "ingested_at"]
 STAGED_STREAM_TABLE = (
     "video_id string, snapshot_date date, view_count bigint, like_count bigint, comment_count bigint, "
-    "ingested_at timestamp_ntz, extracted_at timestamp, source_file string, raw_payload string"
+    "ingested_at timestamp_ntz"
 )
 
 
@@ -112,11 +111,11 @@ def merge_into_partitioned(spark: SparkSession, path: str, updates: DataFrame, k
         if any(v is None for v in touched):
             cond = cond | F.col(partition).isNull()
         merged = marts.merge_upsert(current.filter(cond).select(*updates.columns), updates, keys)
-    clustered_for_write(merged, [partition], F.col(keys[0])).write.mode("overwrite").partitionBy(
+    clustered_for_write(merged, [partition]).write.mode("overwrite").partitionBy(
         partition
     ).parquet(scratch)
     staged = spark.read.schema(schema).parquet(scratch).select(*updates.columns)
-    clustered_for_write(staged, [partition], F.col(keys[0])).write.mode("overwrite").option(
+    clustered_for_write(staged, [partition]).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy(partition).parquet(path)
 
@@ -142,9 +141,6 @@ def streaming_dedupe_snapshots(spark: SparkSession, source: DataFrame, staged_ou
         F.col("_b.like_count").alias("like_count"),
         F.col("_b.comment_count").alias("comment_count"),
         F.col("_b.ingested_at").alias("ingested_at"),
-        F.col("_b.extracted_at").alias("extracted_at"),
-        F.col("_b.source_file").alias("source_file"),
-        F.col("_b.raw_payload").alias("raw_payload"),
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

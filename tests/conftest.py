@@ -9,11 +9,6 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 from clipstats.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale of the stored tables, under ``$TEST_DATA_DIR``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app_name="clipstats-tests")

@@ -6,7 +6,7 @@ import pytest
 
 from clipstats.plans import reports
 
-from conftest import data_dir
+from helpers import data_dir
 
 JOBS = [name for name in dir(reports) if not name.startswith("_") and callable(getattr(reports, name))
         and name not in {"layers", "F", "DataFrame", "SparkSession", "LOG", "logging"}

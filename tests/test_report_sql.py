@@ -5,7 +5,7 @@ import pytest
 from clipstats.plans import pipeline, report_sql, reports, streams
 
 from compare import diff, duckdb_rows, spark_rows
-from conftest import data_dir
+from helpers import data_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

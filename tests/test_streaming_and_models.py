@@ -10,7 +10,7 @@ from clipstats.plans.layers import layers_from_raw
 from clipstats.sources import landing
 from clipstats.streaming import ingest
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def test_streaming_dedupe_equals_batch_across_restarts(spark, scratch):
