@@ -62,7 +62,7 @@ def targets(sized: DataFrame, weights: tuple = (3, 1, 2), share: float = 1.5, mo
         sources.withColumns({"number": number, "weight": cycle, "limit": most * F.col("source_size")})
         .withColumn("level", left / F.sum("weight").over(onward))
         .withColumn("free", F.col("limit") > F.col("level") * F.col("weight"))
-        .withColumn("shared", F.min(F.when(F.col("free"), F.struct(F.col("limit") / F.col("weight"), "level"))).over(whole)["level"])
+        .withColumn("shared", F.min(F.when(F.col("free"), F.struct(F.col("limit") / F.col("weight"), "number", "level"))).over(whole)["level"])
         .select("source", "number", "source_size",
                 F.when(F.col("free"), F.col("shared") * F.col("weight")).otherwise(F.col("limit")).alias("target"))
     )
@@ -153,9 +153,12 @@ def mixed_documents(docs: DataFrame, weights: tuple = (3, 1, 2), share: float =
     runs = mix(sized, planned, sized.count()).groupBy(F.col("doc_id").alias("of_doc"), "epoch", "size").agg(
         F.min("first_word").alias("from_word"), F.sum("n_words").alias("n_taken")
     )
-    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), (F.col("from_word") + 1).cast("int"), F.col("n_taken").cast("int"))
-    text = F.when(F.col("n_taken") == F.col("size"), F.col("text")).otherwise(F.array_join(words, " "))
-    out = docs.join(runs, docs["doc_id"].eqNullSafe(runs["of_doc"])).withColumn("text", text)
+    start, taken = (runs["from_word"] + 1).cast("int"), runs["n_taken"].cast("int")
+    words = F.slice(F.regexp_extract_all(docs["text"], F.lit(WORD), F.lit(0)), start, taken)
+    text = F.when(taken == runs["size"], docs["text"]).otherwise(F.array_join(words, " "))
+    made = {"text": text}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*[out[name] for name in docs.columns])
+        made["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return docs.join(runs, docs["doc_id"].eqNullSafe(runs["of_doc"])).select(
+        *[made.get(name, docs[name]).alias(name) for name in docs.columns]
+    )

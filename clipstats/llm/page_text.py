@@ -84,6 +84,8 @@ def segments(page: str | None) -> list[Segment]:
             continue
         tags += 1
         block += name not in INLINE
+        if name == "br":
+            out.append(Segment(" ", around, 0, block, marks))
         if match.group(2):
             opened = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if opened is None:
@@ -115,8 +117,8 @@ def learn(pages: list[str]) -> Weights:
     """Weights from pages whose main text is marked as in :mod:`labelled_pages`.
 
     A feature weighs the logarithm of how much likelier it encloses main text
-    than other text.  A tag costs a tenth of a word, less if tags are denser
-    within main text than words.
+    than other text.  A tag costs a fiftieth of a word, less if tags are
+    denser within main text than words.
     """
     inside, outside, words, tags = Counter(), Counter(), 0, 0
     for page in pages:
@@ -128,7 +130,7 @@ def learn(pages: list[str]) -> Weights:
             words += main * len(segment.text.split())
             tags += main * segment.tags
     weights = {f: math.log((inside[f] + 0.5) / (outside[f] + 0.5)) for f in {*inside, *outside}}
-    return Weights(weights, -0.1 * min(1.0, words / max(tags, 1)))
+    return Weights(weights, -0.02 * min(1.0, words / max(tags, 1)))
 
 
 def belongs(segment: Segment, weights: Weights) -> bool:
@@ -153,7 +155,7 @@ def main_text(page: str | None, weights: Weights) -> str:
     parts = segments(page)
     kept = [belongs(part, weights) for part in parts]
     scores = [
-        weights.tag * part.tags + (len(part.text.split()) if keep else -1.0 if not part.text.isspace() else 0.0)
+        weights.tag * part.tags + (len(part.text.split()) if keep else weights.tag)
         for part, keep in zip(parts, kept)
     ]
     start, end = best_stretch(scores)
