@@ -153,12 +153,15 @@ def mixed_documents(docs: DataFrame, weights: tuple = (3, 1, 2), share: float =
     runs = mix(sized, planned, sized.count()).groupBy(F.col("doc_id").alias("of_doc"), "epoch", "size").agg(
         F.min("first_word").alias("from_word"), F.sum("n_words").alias("n_taken")
     )
-    start, taken = (runs["from_word"] + 1).cast("int"), runs["n_taken"].cast("int")
-    words = F.slice(F.regexp_extract_all(docs["text"], F.lit(WORD), F.lit(0)), start, taken)
-    text = F.when(taken == runs["size"], docs["text"]).otherwise(F.array_join(words, " "))
+    # One column, so that none of the documents' own can clash.
+    runs = runs.select(F.struct("*").alias("_run"))
+    run = F.col("_run")
+    start, taken = (run["from_word"] + 1).cast("int"), run["n_taken"].cast("int")
+    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), start, taken)
+    text = F.when(taken == run["size"], F.col("text")).otherwise(F.array_join(words, " "))
     made = {"text": text}
     if "n_chars" in docs.columns:
         made["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
-    return docs.join(runs, docs["doc_id"].eqNullSafe(runs["of_doc"])).select(
-        *[made.get(name, docs[name]).alias(name) for name in docs.columns]
+    return docs.join(runs, F.col("doc_id").eqNullSafe(run["of_doc"])).select(
+        *[made.get(name, F.col(name)).alias(name) for name in docs.columns]
     )
