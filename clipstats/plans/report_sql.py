@@ -626,6 +626,7 @@ SELECT channel_id, snapshot_date,
        RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING), 0) AS BIGINT) AS views_prior_week,
   CASE WHEN COALESCE(sum(daily_views) OVER (PARTITION BY channel_id ORDER BY snapshot_date
        RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING), 0) > 0
+      AND snapshot_date - min(snapshot_date) OVER (PARTITION BY channel_id) >= 13
     THEN sum(daily_views) OVER (PARTITION BY channel_id ORDER BY snapshot_date
            RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
          / sum(daily_views) OVER (PARTITION BY channel_id ORDER BY snapshot_date
