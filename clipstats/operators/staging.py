@@ -16,6 +16,11 @@ def _payload_fields(payload):
     return F.from_json(payload, schemas.PAYLOAD_AS_TEXT, {"mode": "FAILFAST"})
 
 
+def payload_video_id(payload):
+    """The video id of a raw payload, as staging reads it."""
+    return F.from_json(payload, "video_id string", {"mode": "FAILFAST"})["video_id"]
+
+
 def parse_snapshots(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Typed snapshot columns plus lineage, one output row per raw row.
 

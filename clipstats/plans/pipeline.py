@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstats import schemas, session
-from clipstats.operators import extract, marts, quality, staging
+from clipstats.operators import extract, marts, quality, screening, staging
 from clipstats.plans import refresh
 from clipstats.plans.layers import DEFAULT_UPDATED_AT, layers, layers_from_raw
 from clipstats.sources import landing, raw as raw_source, tables
@@ -102,6 +102,68 @@ def extract_and_land_run_job(spark: SparkSession, folder: str) -> DataFrame:
     return landed
 
 
+class ResponsesRejected(RuntimeError):
+    """Some captured responses can't be extracted."""
+
+
+def screen_responses(spark: SparkSession, folder: str, quarantine: str, strict: bool = False) -> DataFrame:
+    """Check captured responses, write the unusable ones to ``quarantine`` and report on each run.
+
+    In strict mode the job fails, after that write, if any response is rejected.
+    """
+    pages = tables.read_table(spark, folder, tables.PLAYLIST_PAGES)
+    details = tables.read_table(spark, folder, tables.VIDEO_RESPONSES)
+    screening.rejected_responses(pages, tables.PLAYLIST_PAGES, "$.contentDetails.videoId", False).union(
+        screening.rejected_responses(details, tables.VIDEO_RESPONSES, "$.id", True)
+    ).write.parquet(quarantine)
+    rejected = spark.read.parquet(quarantine)
+    if strict and not rejected.isEmpty():
+        raise ResponsesRejected(f"rejected responses are in {quarantine}")
+    sources = pages.select("run_id", F.lit(tables.PLAYLIST_PAGES).alias("source")).union(
+        details.select("run_id", F.lit(tables.VIDEO_RESPONSES).alias("source"))
+    )
+    return screening.screening_report(sources, rejected)
+
+
+def screen_captured_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each captured run may be extracted; unusable responses go to a fresh quarantine table."""
+    return screen_responses(spark, folder, f"{session.new_work_dir(spark, 'screening')}/quarantine")
+
+
+def purge_videos(spark: SparkSession, raw: DataFrame, removed: DataFrame, root: str,
+                 updated_at=DEFAULT_UPDATED_AT) -> DataFrame:
+    """Write ``raw`` and its marts under ``root`` without the ``removed`` videos; report what went.
+
+    ``root`` gets ``removed/``, ``raw/`` and ``marts/``; ``raw`` itself stays
+    as it is.  All other rows, those without a video id too, are unchanged.
+    """
+    removed.write.parquet(f"{root}/removed")
+    removed = spark.read.parquet(f"{root}/removed")
+    gone = removed.select(F.col("video_id").alias("_video"))
+    named = raw.withColumn("_id", staging.payload_video_id(F.col("raw_payload")))
+    same = F.col("_id") == F.col("_video")
+    named.join(gone, same, "left_anti").select(*raw.columns).write.partitionBy("execution_date").parquet(f"{root}/raw")
+    refresh.refresh_marts(spark, raw_source.read_raw_table(spark, f"{root}/raw"), f"{root}/marts", updated_at, True)
+    deleted = named.join(gone, same, "left_semi")
+    raw_rows = deleted.groupBy(F.col("_id").alias("video_id")).agg(F.count(F.lit(1)).alias("_raw"))
+    fact_rows = layers_from_raw(deleted.select(*raw.columns)).staged.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("_fact")
+    )
+    zero = F.lit(0).cast("bigint")
+    return removed.join(raw_rows, "video_id", "left").join(fact_rows, "video_id", "left").select(
+        "video_id", "run_id",
+        F.coalesce("_raw", zero).alias("raw_rows_deleted"), F.coalesce("_fact", zero).alias("fact_rows_deleted"),
+    )
+
+
+def purge_removed_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos the platform no longer returns, deleted from a new copy of the raw table and its marts."""
+    removed = screening.removed_videos(
+        tables.read_table(spark, folder, tables.PLAYLIST_PAGES), tables.read_table(spark, folder, tables.VIDEO_RESPONSES)
+    )
+    return purge_videos(spark, tables.read_raw(spark, folder), removed, session.new_work_dir(spark, "purge"))
+
+
 # --- marts -------------------------------------------------------------------
 
 def refresh_marts_full(spark: SparkSession, folder: str, updated_at=DEFAULT_UPDATED_AT) -> DataFrame:

@@ -671,7 +671,58 @@ WHERE r.run_id = (SELECT run_id FROM latest_run) AND r.batch_channel_id IN (SELE
               AND l.playlist_id IN (SELECT uploads FROM ok))"""
 
 # Query name -> statement.
+_LAUNCHES = """,
+launches AS (
+  SELECT l.video_id, l.channel_id, l.published_at, l.publish_date,
+    CAST(COALESCE(sum(m.daily_views), 0) AS BIGINT) AS first_week, count(m.snapshot_date) AS observations
+  FROM (SELECT *, CAST(published_at AS DATE) AS publish_date FROM dim_videos) l
+  LEFT JOIN metrics m ON l.video_id IS NOT DISTINCT FROM m.video_id
+    AND m.snapshot_date BETWEEN l.publish_date AND l.publish_date + 6
+  WHERE l.publish_date >= (SELECT min(snapshot_date) FROM metrics)
+  GROUP BY ALL)"""
+
+VIDEO_RETENTION_CURVE_SQL = _BASE + _LAUNCHES + """,
+tracked AS (SELECT * FROM metrics WHERE snapshot_date <= DATE '2026-08-30'),
+weeks AS (
+  SELECT l.*, w.week_no FROM launches l
+  JOIN (SELECT video_id, max(snapshot_date) AS last_date FROM tracked GROUP BY 1) t
+    ON t.video_id IS NOT DISTINCT FROM l.video_id
+  JOIN (SELECT CAST(unnest(range(1, 20)) AS INTEGER) AS week_no) w ON t.last_date >= l.publish_date + 7 * w.week_no + 6
+  WHERE first_week > 0),
+gains AS (
+  SELECT w.channel_id, w.week_no, w.first_week, COALESCE(sum(t.daily_views), 0) AS gain
+  FROM weeks w LEFT JOIN tracked t ON t.video_id IS NOT DISTINCT FROM w.video_id
+    AND t.snapshot_date BETWEEN w.publish_date + 7 * w.week_no AND w.publish_date + 7 * w.week_no + 6
+  GROUP BY w.video_id, w.channel_id, w.week_no, w.first_week)
+SELECT channel_id, week_no, count(*) AS videos, CAST(sum(first_week) AS BIGINT) AS first_week_views,
+  CAST(sum(gain) AS BIGINT) AS week_views, sum(gain) / sum(first_week) AS retained_share,
+  median(gain / first_week) AS median_video_share
+FROM gains GROUP BY channel_id, week_no"""
+
+PUBLISH_SLOT_PERFORMANCE_SQL = _BASE + _LAUNCHES + """,
+usable AS (SELECT *, median(first_week) OVER (PARTITION BY channel_id) AS usual FROM launches
+           WHERE publish_date <= DATE '2026-08-23' AND observations > 1)
+SELECT isodow(published_at) AS weekday, hour(published_at) AS hour, count(*) AS videos,
+  median(CAST(first_week AS DOUBLE)) AS median_first_week_views, median(first_week / usual) AS median_lift
+FROM usable WHERE usual > 0 GROUP BY 1, 2"""
+
+PURGE_REMOVED_VIDEOS_SQL = _BASE + "," + _PAGES + """,
+last_listing AS (
+  SELECT l.video_id, max({'d': p.run_date, 'r': l.run_id}).r AS run_id
+  FROM listing l JOIN (SELECT run_id, max(run_date) AS run_date FROM playlist_pages GROUP BY 1) p USING (run_id)
+  WHERE l.video_id IS NOT NULL AND EXISTS (
+    SELECT 1 FROM video_responses v WHERE v.run_id = l.run_id AND 'UU' || substr(v.channel_id, 3) = l.playlist_id)
+  GROUP BY 1),
+returned AS (
+  SELECT DISTINCT run_id, unnest(json_extract_string(response, '$.items[*].id')) AS video_id FROM video_responses)
+SELECT l.video_id, l.run_id, (SELECT count(*) FROM parsed p WHERE p.video_id = l.video_id) AS raw_rows_deleted,
+  (SELECT count(*) FROM fact f WHERE f.video_id = l.video_id) AS fact_rows_deleted
+FROM last_listing l ANTI JOIN returned r ON r.run_id = l.run_id AND r.video_id = l.video_id"""
+
 BY_QUERY = {
+    "video_retention_curve": VIDEO_RETENTION_CURVE_SQL,
+    "publish_slot_performance": PUBLISH_SLOT_PERFORMANCE_SQL,
+    "purge_removed_videos": PURGE_REMOVED_VIDEOS_SQL,
     "daily_metrics": DAILY_METRICS_SQL,
     "previous_observation": PREVIOUS_OBSERVATION_SQL,
     "engagement_rate": ENGAGEMENT_RATE_SQL,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clipstats import session
 from clipstats.operators import (
-    analytics, approx, extract, history, marts, metrics, modeling, monitoring, quality, staging,
+    analytics, approx, extract, history, launches, marts, metrics, modeling, monitoring, quality, staging,
 )
 from clipstats.plans.layers import DEFAULT_UPDATED_AT, layers
 from clipstats.sources import tables
@@ -22,6 +22,8 @@ from clipstats.sources import tables
 LOG = logging.getLogger("clipstats")
 
 DEFAULT_TODAY = "2026-08-30"
+LAST_FULL_WEEK_START = "2026-08-23"
+BACKTEST_FIRST, BACKTEST_LAST = "2026-08-23", "2026-08-29"
 DEFAULT_STALE_AS_OF = "2026-08-29"
 DEFAULT_FRESHNESS_NOW = "2026-09-02 06:00:00"
 
@@ -222,6 +224,18 @@ def first_week_views(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.first_week_views(lay.metrics, lay.dim_videos)
 
 
+def video_retention_curve(spark: SparkSession, folder: str, as_of=DEFAULT_TODAY) -> DataFrame:
+    """Views gained in each later week after publishing, against the first, per channel."""
+    lay = layers(spark, folder)
+    return launches.video_retention_curve(lay.metrics, lay.dim_videos, as_of)
+
+
+def publish_slot_performance(spark: SparkSession, folder: str, published_until=LAST_FULL_WEEK_START) -> DataFrame:
+    """First-week views by weekday and hour of publishing, relative to the channel's usual."""
+    lay = layers(spark, folder)
+    return launches.publish_slot_performance(lay.metrics, lay.dim_videos, published_until)
+
+
 def counter_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots where a cumulative counter fell."""
     staged = layers(spark, folder).staged
@@ -358,6 +372,11 @@ def forecast_next_day_views(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.forecast_next_day_views(layers(spark, folder).metrics, DEFAULT_TODAY)
 
 
+def forecast_backtest(spark: SparkSession, folder: str, first=BACKTEST_FIRST, last=BACKTEST_LAST) -> DataFrame:
+    """Errors of next-day forecasts over the last week, beside those of repeating the last gain."""
+    return modeling.forecast_backtest(layers(spark, folder).metrics, first, last)
+
+
 def video_growth_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Videos clustered by the shape of their view curve."""
     return modeling.video_growth_segments(layers(spark, folder).metrics)
