@@ -14,7 +14,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
     """``doc_id, text, label`` of up to ``per_label`` documents of each label, none of them held out.
 
-    The choice depends on ids alone.  Only chosen ids meet the texts.
+    The choice depends on ids alone.  The chosen ids, at most ``per_label`` for
+    each of a few labels, are broadcast, so that no text is shuffled.
     """
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
@@ -22,4 +23,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: i
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
         .select("doc_id", F.col(label).alias("label"))
     )
-    return docs.select("doc_id", "text").join(chosen, "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
