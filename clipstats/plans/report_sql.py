@@ -719,7 +719,21 @@ SELECT l.video_id, l.run_id, (SELECT count(*) FROM parsed p WHERE p.video_id = l
   (SELECT count(*) FROM fact f WHERE f.video_id = l.video_id) AS fact_rows_deleted
 FROM last_listing l ANTI JOIN returned r ON r.run_id = l.run_id AND r.video_id = l.video_id"""
 
+# Each source_file's first load: its distinct payloads at its least ingested_at.
+FIRST_LOADS = """
+firsts AS (SELECT source_file, min(ingested_at) AS first_at FROM raw_video_snapshots GROUP BY 1),
+first_loads AS (
+  SELECT DISTINCT r.source_file, r.raw_payload, f.first_at
+  FROM raw_video_snapshots r JOIN firsts f ON r.source_file = f.source_file AND r.ingested_at = f.first_at)"""
+
+LOAD_NEW_FILES_ONCE_SQL = "WITH " + FIRST_LOADS + r"""
+SELECT source_file, raw_payload,
+  CAST(regexp_extract(source_file, '(^|/)date=([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)', 2) AS DATE) AS execution_date,
+  first_at AS first_ingested_at
+FROM first_loads"""
+
 BY_QUERY = {
+    "load_new_files_once": LOAD_NEW_FILES_ONCE_SQL,
     "video_retention_curve": VIDEO_RETENTION_CURVE_SQL,
     "publish_slot_performance": PUBLISH_SLOT_PERFORMANCE_SQL,
     "purge_removed_videos": PURGE_REMOVED_VIDEOS_SQL,

@@ -8,6 +8,13 @@ from clipstats import session
 from clipstats.streaming import ingest
 
 
+def load_new_files_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of each landing file's first load; later loads of a file add nothing."""
+    session.configure(spark)
+    work = session.new_work_dir(spark, "stream-files")
+    return ingest.load_first_loads_once(spark, ingest.raw_stream(spark, folder), f"{work}/raw", f"{work}/checkpoint")
+
+
 def streaming_dedupe_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     session.configure(spark)
     work = session.new_work_dir(spark, "stream-staging")

@@ -85,6 +85,52 @@ def raw_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 10
     )
 
 
+# --- each file's first load -----------------------------------------------------
+
+FIRST_LOADS_TABLE = (
+    "source_file string, raw_payload string, execution_date date, first_ingested_at timestamp_ntz, batch bigint"
+)
+
+
+def _first_loads(rows: DataFrame, times: DataFrame) -> DataFrame:
+    # ``times`` says when files were seen; rows of a file's earliest time stay, each payload once.
+    first = times.groupBy("source_file").agg(F.min("first_ingested_at").alias("_first"))
+    return (
+        rows.join(first, "source_file").where(F.col("first_ingested_at") == F.col("_first")).drop("_first")
+        .dropDuplicates(["source_file", "raw_payload"])
+    )
+
+
+def load_first_loads_once(spark: SparkSession, source: DataFrame, raw_out: str, checkpoint: str) -> DataFrame:
+    """Keep the records of each landing file's first load, from a stream of raw rows.
+
+    Name and load time of a file are data of the stream, so storage and its
+    clocks play no part.  Every micro-batch writes a folder of its own, which
+    a retry replaces, and leaves out loads later than one already stored.
+    Should an earlier load arrive after a later one, reading settles it, so
+    the order of arrival and restarts don't change the result.
+    """
+    times = ["source_file", "first_ingested_at"]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumnRenamed("ingested_at", "first_ingested_at")
+        seen = rows.select(*times)
+        if landing.path_exists(spark, raw_out):
+            stored = spark.read.schema(FIRST_LOADS_TABLE).parquet(raw_out).where(F.col("batch") < batch_id)
+            seen = seen.union(stored.select(*times))
+        _first_loads(rows, seen).write.mode("overwrite").parquet(f"{raw_out}/batch={batch_id}")
+
+    query = (
+        source.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(append).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    loaded = spark.read.schema(FIRST_LOADS_TABLE).parquet(raw_out)
+    return _first_loads(loaded, loaded.select(*times)).select(
+        "source_file", "raw_payload", "execution_date", "first_ingested_at"
+    )
+
+
 # --- staging kept current -----------------------------------------------------
 
 _ORDER = ["ingested_at", "extracted_at", "source_file", "raw_payload"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clipstats.operators import analytics, extract, modeling, monitoring
 from clipstats.plans import reports, streams
 from clipstats.sources import landing
+from clipstats.streaming import ingest
 
 from helpers import data_dir, raw_rows
 
@@ -80,6 +81,26 @@ def test_streams_read_a_raw_table_of_many_files(spark, scratch, name):
     assert sorted(map(str, job(spark, scratch).collect())) == sorted(map(str, job(spark, whole).collect()))
 
 
+def test_first_loads_survive_restarts_and_late_order(spark, scratch):
+    table, early = os.path.join(scratch, "raw_video_snapshots.parquet"), dt.datetime(2026, 9, 2)
+    schema = "raw_payload string, execution_date date, ingested_at timestamp_ntz, source_file string"
+
+    def arrive(*rows):
+        spark.createDataFrame([(p, day(1), early + dt.timedelta(hours=h), f) for p, h, f in rows], schema).coalesce(1).write.mode("append").parquet(table)
+
+    def load():
+        stream = ingest.raw_stream(spark, scratch, max_files_per_trigger=1)
+        loaded = ingest.load_first_loads_once(spark, stream, f"{scratch}/out", f"{scratch}/checkpoint")
+        return sorted((r["source_file"], r["raw_payload"], r["first_ingested_at"].hour) for r in loaded.collect())
+
+    arrive(("a", 5, "f"), ("a", 5, "f"), ("b", 6, "f"))
+    assert load() == load() == [("f", "a", 5)]
+    arrive(("a", 5, "f"), ("c", 5, "f"), ("d", 7, "f"), ("x", 8, "g"))
+    assert load() == [("f", "a", 5), ("f", "c", 5), ("g", "x", 8)]
+    arrive(("y", 2, "g"))
+    assert load() == [("f", "a", 5), ("f", "c", 5), ("g", "y", 2)]
+
+
 def test_landed_records_keep_their_text(spark, scratch):
     records = ['{"a": 1.10, "t": "},{"}', '{"a":1e3}']
     assert landing.array_elements(f" [ {records[0]} , {records[1]} ] ") == records
