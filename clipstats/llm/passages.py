@@ -118,7 +118,7 @@ def drop_earlier_passages(docs: DataFrame, window: int = 13) -> DataFrame:
             for row, text in enumerate(texts):
                 words = utf8(text).split()
                 total = len(words)
-                if row in covered:
+                if covered.get(row):
                     change = np.zeros(total + 1, np.int64)
                     starts = np.unique(np.concatenate(covered[row]))
                     change[starts] += 1

@@ -60,7 +60,7 @@ def test_near_duplicates_equal_comparing_all(spark):
 
 @pytest.mark.parametrize("window", [4, 13, 30])
 def test_earlier_passages_equal_comparing_all(spark, window):
-    rows = [*odd_documents(), (1, prose(1, 120)), (50, prose(5, 5000)[100:9000]), (51, "tie " * 40)]
+    rows = [*odd_documents(), (1, prose(1, 120)), (1, None), (1, " "), (50, prose(5, 5000)[100:9000]), (51, "tie " * 40)]
     first = defaultdict(list)
     for i, text in rows:
         own = split(text)
