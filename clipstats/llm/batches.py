@@ -26,26 +26,31 @@ def slices(batch: pa.RecordBatch, text: str, limit: int) -> Iterator[pa.RecordBa
 
 
 def map_texts(df: DataFrame, prepare: Callable[[], Callable[[dict], dict]], schema: str,
-              text: str = "text", limit: int = SLICE_BYTES) -> DataFrame:
+              text: str = "text", limit: int = SLICE_BYTES, carried: tuple[str, ...] = ()) -> DataFrame:
     """Apply a function to slices of ``df`` and return the columns it makes.
 
     ``prepare`` runs once per task and returns the function, so models and
     automata are set up once.  The function gets a dict of column lists and
     returns a dict of columns (lists, numpy or Arrow arrays) named as in
-    ``schema``; it may return more or fewer rows than it got.
+    ``schema``; it may return more or fewer rows than it got.  The ``carried``
+    columns follow unchanged, without passing through the function, which must
+    then return one row for each.
     """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    made_schema = StructType.fromDDL(schema)
+    full_schema = StructType([*made_schema.fields, *(df.schema[name] for name in carried)])
+    arrow_schema = to_arrow_schema(full_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = prepare()
         for batch in batches:
             for part in slices(batch, text, limit):
-                made = apply({name: part.column(name).to_pylist() for name in part.schema.names})
+                made = apply({name: part.column(name).to_pylist() for name in part.schema.names if name not in carried})
+                made |= {name: part.column(name) for name in carried}
                 yield pa.RecordBatch.from_arrays(
                     [_array(made[field.name], field.type) for field in arrow_schema], schema=arrow_schema
                 )
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(run, full_schema)
 
 
 def _array(values, kind: pa.DataType) -> pa.Array:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipstats.llm.components import stored
+from clipstats.llm.samples import row_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 1024
@@ -87,11 +88,12 @@ def schedule(planned: DataFrame, slots: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, planned: DataFrame, total_docs: int) -> DataFrame:
-    """The mix: ``slot, source, doc_id, size, epoch, first_word, n_words``.
+    """The mix: ``slot, source, doc_id, size, epoch, offset, first_word, n_words``.
 
     ``docs`` has ``doc_id, source, size``; ``planned`` comes from
     :func:`targets`.  Each row is a run of a document's words that one slot
-    takes; ``epoch`` counts the source's repeats from 0.  The order depends on
+    takes; ``epoch`` counts the source's repeats from 0 and ``offset`` the
+    source's words before the document.  The order depends on
     ids alone, so that reruns agree.
     """
     planned = stored(planned.where("target >= 0.5").withColumn("wanted", F.round("target").cast("long")).withColumn(
@@ -115,7 +117,7 @@ def mix(docs: DataFrame, planned: DataFrame, total_docs: int) -> DataFrame:
     stop = F.least("end", (F.col("rank") + 1) * BLOCK_WORDS)
     # Exploded rows are many more than the planner expects, so neither side may be broadcast.
     return blocks.join(schedule(planned, slots).hint("merge"), ["number", "rank"]).select(
-        "slot", "source", "doc_id", "size", "epoch", (begin - F.col("start")).alias("first_word"), (stop - begin).alias("n_words")
+        "slot", "source", "doc_id", "size", "epoch", "offset", (begin - F.col("start")).alias("first_word"), (stop - begin).alias("n_words")
     )
 
 
@@ -146,11 +148,14 @@ def mixed_documents(docs: DataFrame, weights: tuple = (3, 1, 2), share: float =
     """The mix as documents: a row for each time that a document is taken, with the columns of ``docs``.
 
     A document cut off by its source's target keeps the words taken of it,
-    joined by single spaces; ``n_chars``, if there, is counted anew.
+    joined by single spaces; ``n_chars``, if there, is counted anew.  Rows are
+    told apart by their whole content, so that ids may be null or shared; equal
+    rows are taken one by one.
     """
-    sized = stored(word_counts(docs))
+    keyed = docs.withColumn("_row", row_key(docs))
+    sized = stored(word_counts(keyed.select(F.col("_row").alias("doc_id"), "source", "text")))
     planned = stored(targets(sized, weights, share, most))
-    runs = mix(sized, planned, sized.count()).groupBy(F.col("doc_id").alias("of_doc"), "epoch", "size").agg(
+    runs = mix(sized, planned, sized.count()).groupBy(F.col("doc_id").alias("of_row"), "epoch", "offset", "size").agg(
         F.min("first_word").alias("from_word"), F.sum("n_words").alias("n_taken")
     )
     # One column, so that none of the documents' own can clash.
@@ -162,6 +167,6 @@ def mixed_documents(docs: DataFrame, weights: tuple = (3, 1, 2), share: float =
     made = {"text": text}
     if "n_chars" in docs.columns:
         made["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
-    return docs.join(runs, F.col("doc_id").eqNullSafe(run["of_doc"])).select(
+    return keyed.dropDuplicates(["_row"]).join(runs, F.col("_row") == run["of_row"]).select(
         *[made.get(name, F.col(name)).alias(name) for name in docs.columns]
     )

@@ -75,6 +75,7 @@ def windows_to_compare(docs: DataFrame, length: int, shorter: int | None, wider:
 
 def earlier_windows(docs: DataFrame, window: int) -> DataFrame:
     """``doc_id, keys``: hashes of a document's windows that also start in one with a smaller id."""
+    docs = docs.select("doc_id", "text")
     levels, repeated, shorter = lengths(window), None, None
     for length, wider in zip(levels, [*levels[1:], None]):
         source = docs if repeated is None else docs.join(repeated, "doc_id", "left")
@@ -88,19 +89,21 @@ def earlier_windows(docs: DataFrame, window: int) -> DataFrame:
     return repeated
 
 
-def drop_earlier_passages(docs: DataFrame, window: int = 13) -> DataFrame:
+def drop_earlier_passages(docs: DataFrame, window: int = 13, carried: tuple[str, ...] = (), spaced: bool = True) -> DataFrame:
     """``doc_id, n_words, n_removed, text``: each text without passages of earlier documents.
 
-    Takes ``doc_id`` and ``text``; other columns are ignored.  A word goes if
+    Takes ``doc_id`` and ``text``; of the other columns the ``carried`` ones
+    follow, the rest are ignored.  A word goes if
     it lies in a run of ``window`` words that also starts in a document with
     a smaller ``doc_id``; all windows are judged on the texts as given.  Words
     are what stands between ASCII white space, compared as they are; the
     words left are joined by single spaces.  A repeat within one document, or
     between rows that share an id, removes nothing.  A null text gives an
     empty one; a row with a null id is returned whole and removes nothing.
+    Unless ``spaced``, a text that loses nothing stays as it is, null too.
     Windows are told apart by 64-bit hashes.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", *carried)
 
     def prepare():
         def apply(batch: dict) -> dict:
@@ -126,9 +129,10 @@ def drop_earlier_passages(docs: DataFrame, window: int = 13) -> DataFrame:
                     words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()]
                 made["n_words"].append(total)
                 made["n_removed"].append(total - len(words))
-                made["text"].append(b" ".join(words).decode("utf-8", "replace"))
+                whole = not spaced and len(words) == total
+                made["text"].append(text if whole else b" ".join(words).decode("utf-8", "replace"))
             return made
         return apply
 
     joined = docs.join(earlier_windows(docs, window), "doc_id", "left")
-    return map_texts(joined, prepare, "doc_id long, n_words long, n_removed long, text string")
+    return map_texts(joined, prepare, "doc_id long, n_words long, n_removed long, text string", carried=carried)

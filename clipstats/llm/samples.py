@@ -1,4 +1,4 @@
-"""Choosing bounded samples of labelled documents to learn from."""
+"""Telling rows apart, and choosing bounded samples of labelled documents to learn from."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A 64-bit hash of all columns of a row, never null; only equal rows share it."""
+    return F.xxhash64(*[part for name in docs.columns for part in (F.col(name), F.col(name).isNull())])
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept for testing: a quarter of all, by the CRC-32 of its id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))

@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame, which
 :func:`run` writes as Parquet and hands to the next.  All but the last return
-the columns of the documents they get.
+the columns of the documents they get.  Rows are told apart by their whole
+content, so that ids may be null or shared.
 """
 
 from __future__ import annotations
@@ -12,19 +13,28 @@ from pyspark.sql import functions as F
 
 from clipstats import session
 from clipstats.llm import bpe, mixing, passages, perplexity, simhash
+from clipstats.llm.samples import row_key
 from clipstats.sources.tables import read_table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the text rules and lie in their language's perplexity band."""
-    kept = perplexity.judge(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    keyed = docs.withColumn("_row", row_key(docs))
+    judged = perplexity.judge(keyed.select(F.col("_row").alias("doc_id"), "text", "lang"))
+    kept = judged.where("kept").select(F.col("doc_id").alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = simhash.near_duplicates(docs, width=3, distance=3).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each group of near duplicates: that with the smallest id, one without id only if none has any."""
+    keyed = docs.withColumn("_row", row_key(docs))
+    found = simhash.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), width=3, distance=3)
+    groups = found.groupBy(F.col("doc_id").alias("_row")).agg(F.min("component_id").alias("_group"))
+    order = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_row")
+    first = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("_group").agg(F.min(order).alias("_first"))
+    # Equal rows share a key, and one of them is enough.
+    chosen = keyed.join(first.select("_first._row"), "_row", "left_semi").dropDuplicates(["_row"])
+    return chosen.select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,12 +43,11 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
     A text that loses nothing stays as it is; a document that loses every
     word goes.
     """
-    left = passages.drop_earlier_passages(docs, window=13).where("n_removed > 0").select(
-        "doc_id", F.col("text").alias("rest")
-    )
-    text = F.coalesce("rest", "text")
-    changed = docs.join(left, "doc_id", "left").where("rest is null or rest <> ''").withColumn("text", text)
-    return changed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    others = F.struct(*[name for name in docs.columns if name not in ("doc_id", "text")])
+    rows = docs.select("doc_id", "text", others.alias("others"))
+    left = passages.drop_earlier_passages(rows, window=13, carried=("others",), spaced=False)
+    left = left.where("n_removed = 0 or text <> ''").select("doc_id", "text", "others.*")
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -200,3 +200,22 @@ def test_pipeline_applies_every_decision(spark, scratch):
     assert 101 not in kept or rest[101] == prose(70, 100)
     assert all(seen[name].columns == ["doc_id", "text", "lang", "source", "n_chars"] for name in list(seen)[:-1])
     assert seen["token ids"].columns == ["doc_id", "ids"] and seen["token ids"].count() == seen["source mix"].count()
+
+
+def test_pipeline_stages_tell_rows_with_null_or_shared_ids_apart(spark, scratch):
+    shared = prose(80, 40)
+    rows = [(i, prose(i, 150)) for i in range(60)] + [(None, prose(200, 150)), (None, prose(201, 150)), (None, prose(201, 150))]
+    rows += [(70, prose(202, 150)), (70, prose(202, 150)), (70, "short"), (71, shared + " " + prose(203, 150))]
+    rows += [(72, shared + " " + prose(204, 150)), (72, shared + " " + prose(205, 150)), (72, prose(206, 150))]
+    docs = documents(spark, rows).select("doc_id", "text", F.lit("en").alias("lang"), "source", "n_chars")
+    good = Counter((r["doc_id"], r["text"]) for r in corpus_pipeline.good_quality(spark, docs, scratch).collect())
+    judged = perplexity.judge(docs).where("kept").groupBy("doc_id").count().collect()
+    assert Counter({r["doc_id"]: r["count"] for r in judged}) == sum((Counter({i: n}) for (i, _), n in good.items()), Counter())
+    assert good[(None, prose(201, 150))] == 2 and (70, "short") not in good
+    one = corpus_pipeline.one_of_near_duplicates(spark, docs, scratch)
+    assert Counter((r["doc_id"], r["text"]) for r in one.collect()) == Counter(set(rows))
+    rest = corpus_pipeline.without_repeated_passages(spark, one, scratch)
+    wanted = Counter((i, text.removeprefix(shared + " ") if i == 72 else text) for i, text in set(rows))
+    assert Counter((r["doc_id"], r["text"]) for r in rest.collect()) == wanted
+    taken = sum(r["taken"] for r in mixing.taken_words(docs.withColumn("doc_id", F.monotonically_increasing_id())).collect())
+    assert sum(len(split(r["text"])) for r in corpus_pipeline.mixed_sources(spark, docs, scratch).collect()) == taken
