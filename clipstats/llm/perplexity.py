@@ -66,14 +66,15 @@ def ngrams(texts: list[str | None], order: int = ORDER) -> tuple[np.ndarray, np.
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``ngram`` and ``n``: how often each letter n-gram occurs in all texts."""
+    """``ngram`` and ``n``: how often each letter n-gram occurs in all distinct texts."""
     def prepare():
         def apply(rows: dict) -> dict:
             found, counts = np.unique(ngrams(rows["text"])[0], return_counts=True)
             return {"ngram": found, "n": counts}
         return apply
 
-    return map_texts(docs.select("text"), prepare, "ngram int, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+    texts = docs.select("text").distinct()
+    return map_texts(texts, prepare, "ngram int, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -131,7 +132,7 @@ def lookup(levels: list[Level], grams: np.ndarray) -> np.ndarray:
 
 
 def fit(docs: DataFrame) -> list[Level]:
-    """The model of all texts of ``docs``; at most SYMBOLS ** ORDER counts reach Spark's driver."""
+    """The model of all distinct texts of ``docs``; at most SYMBOLS ** ORDER counts reach Spark's driver."""
     counted = count_ngrams(docs).toArrow()
     grams = counted.column("ngram").to_numpy()
     order = np.argsort(grams)
@@ -166,7 +167,7 @@ def repeated_words(texts: list[str | None], width: int = 3) -> np.ndarray:
 
 
 def statistics(docs: DataFrame, levels: list[Level]) -> DataFrame:
-    """Text statistics and ``log_perplexity`` per letter of each row of ``docs``."""
+    """Text statistics, ``log_perplexity`` per letter and ``text_hash`` of each row of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def prepare():
@@ -190,14 +191,15 @@ def statistics(docs: DataFrame, levels: list[Level]) -> DataFrame:
             ends = np.cumsum(sizes)
             sums = upto[ends] - upto[ends - sizes]
             return made | {
-                "doc_id": rows["doc_id"], "lang": rows["lang"], "n_repeat_words": repeated_words(texts),
+                "doc_id": rows["doc_id"], "lang": rows["lang"], "text_hash": rows["text_hash"],
+                "n_repeat_words": repeated_words(texts),
                 "log_perplexity": [-s / n if n else None for s, n in zip(sums.tolist(), sizes.tolist())],
             }
         return apply
 
-    schema = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+    schema = ("doc_id long, lang string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
               "n_repeat_words long, log_perplexity double")
-    return map_texts(docs, prepare, schema)
+    return map_texts(docs.withColumn("text_hash", F.xxhash64("text")), prepare, schema)
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -208,7 +210,9 @@ def judge(docs: DataFrame) -> DataFrame:
     or when over half of its words lie in repeated three-word windows.  It is
     ``kept`` if it passes them and its perplexity lies in its language's band:
     the quartiles of all texts of 50 words or more, widened by 1.75
-    interquartile ranges and by 2 % of the median at least.  Documents without
+    interquartile ranges and by 2 % of the median at least.  Copies of a text
+    count once in the model and the quartiles, so that a text found often
+    doesn't set the band; each of them is judged.  Documents without
     a language form a group of their own.  Null, empty and blank texts have no
     words and fail; every input row gives one row.
     """
@@ -216,7 +220,10 @@ def judge(docs: DataFrame) -> DataFrame:
     judged = stored(statistics(docs, fit(docs)))
     value = F.percentile_approx("log_perplexity", F.array(*map(F.lit, (0.25, 0.5, 0.75))), 10_000).alias("q")
     margin = F.greatest(BAND_RANGES * (F.col("q")[2] - F.col("q")[0]), BAND_SHARE * F.col("q")[1])
-    bands = judged.where(F.col("n_words") >= MIN_WORDS).groupBy("lang").agg(value).select(
+    texts = judged.where(F.col("n_words") >= MIN_WORDS).groupBy("lang", "text_hash").agg(
+        F.min("log_perplexity").alias("log_perplexity")
+    )
+    bands = texts.groupBy("lang").agg(value).select(
         F.col("lang").alias("of"), (F.col("q")[0] - margin).alias("low"), (F.col("q")[2] + margin).alias("high")
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

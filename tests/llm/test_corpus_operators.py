@@ -105,6 +105,17 @@ def test_quality_rules(spark):
     assert perplexity.judge(documents(spark)).count() == len(odd_documents())
 
 
+def test_copies_do_not_set_the_quality_band(spark):
+    # Half of the words are drawn from ten, so that the copied text is easier to foresee than the others.
+    easy = " ".join(words(500 + i % 10, 1)[0] + " " + words(900 + i, 1)[0] for i in range(100))
+    rows = [(i, prose(i, 150)) for i in range(60)]
+    alone = perplexity.judge(documents(spark, [*rows, (100, easy)]).withColumn("lang", F.lit("en"))).collect()
+    copied = perplexity.judge(documents(spark, [*rows, *((100 + i, easy) for i in range(200))]).withColumn("lang", F.lit("en"))).collect()
+    wanted = {r["doc_id"]: (r["kept"], round(r["perplexity"], 9)) for r in alone}
+    assert sum(wanted[i][0] for i in range(60)) >= 55 and len(copied) == 260
+    assert all((r["kept"], round(r["perplexity"], 9)) == wanted[min(r["doc_id"], 100)] for r in copied)
+
+
 def test_model_probabilities_add_up():
     import numpy as np
     grams, _ = perplexity.ngrams([prose(i, 200) for i in range(5)])
