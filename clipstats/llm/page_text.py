@@ -24,7 +24,7 @@ from clipstats.llm.labelled_pages import PAGES
 # Elements whose content is never text.
 SILENT = "script|style|noscript|template|textarea|select|svg|iframe|title"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)(?:>|\Z)|<[/!?][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )

@@ -99,6 +99,11 @@ def test_main_text_of_pages(spark):
     assert got == {1: "T\nOne two & three\nFour", 2: "", 3: "", 4: "", 5: "cut &am", 6: "cut", 7: "Before it all.\nAfter."}
 
 
+def test_text_after_a_self_closed_icon_stays():
+    page = '<article><p>Before it.</p><svg class="icon" width="9"/><p>After it.</p><svg><text>no</text></svg><p>End.</p></article>'
+    assert page_text.main_text(page, page_text.learn(PAGES)) == "Before it.\nAfter it.\nEnd."
+
+
 def test_best_stretch_equals_trying_all():
     for scores in ([], [-1.0], [2, -1, 3, -5, 4], [1, -1, 1], [-2, 3, 3, -1, -1, 2.5]):
         pairs = [(i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
