@@ -35,4 +35,7 @@ PAGES = [
     shops</a> and a well.</p><figure><figcaption>The well</figcaption></figure></article>
     <div class="recommended related"><h2>Read next</h2><p>A large town</p></div>
     <div class="ad"><p>Houses to let</p></div><footer><p>Town paper</p></footer></body></html>""",
+    """<html><body class="has-sidebar"><div id="page" class="site wrapper container"><div class="header"><a href="/">Hill Post</a></div>
+    <div data-main><h1>Paths</h1><p>Three paths lead up the hill.</p><p>The eastern one is steep.</p></div>
+    <div class="sidebar"><p>Maps for sale</p></div></div></body></html>""",
 ]

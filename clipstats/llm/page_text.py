@@ -39,23 +39,29 @@ SELF_CLOSING = frozenset(("p", "li", "tr", "td", "th", "dt", "dd", "option"))
 SECTIONS = frozenset("article aside body div footer form header main nav section table ul ol".split())
 
 
-# A feature that weighs less is hardly ever around main text.
+# A feature that weighs less is hardly ever around main text; one that weighs more than its opposite nearly always is.
 AGAINST = -1.0
+# Elements whose classes describe the whole page and not a part of it.
+PAGE = frozenset(("html", "body"))
+# Elements that may hold an article as a whole; others, such as headings, are found in menus too.
+HOLDERS = SECTIONS - {"table", "ul", "ol"}
 
 
 @dataclass
 class Segment:
-    """Text between two tags: the features of the elements around it, and the tags since the last text."""
+    """Text between two tags: the features of each element around it, nearest first, and the tags since the last text."""
 
     text: str
-    features: frozenset
+    around: tuple[frozenset, ...]
     tags: int
     block: int
     marks: frozenset
 
 
 def features_of(name: str, attributes: str) -> frozenset:
-    """An element's name and the words of its classes, id and role."""
+    """An element's name and, unless it is the whole page, the words of its classes, id and role."""
+    if name in PAGE:
+        return frozenset((name,))
     values = " ".join(next(filter(None, found), "") for found in NAMES.findall(attributes)) if attributes else ""
     return frozenset((name, *(f".{word}" for word in re.split(r"[\s_-]+", values.lower()) if word)))
 
@@ -68,7 +74,7 @@ def segments(page: str | None) -> list[Segment]:
     """
     page = page or ""
     out, stack, tags, block, at = [], [], 0, 0, 0
-    around, marks, known = frozenset(), frozenset(), {}
+    around, marks, known = (), frozenset(), {}
     for match in [*TOKEN.finditer(page), None]:
         end = match.start() if match else len(page)
         if end > at:
@@ -100,10 +106,10 @@ def segments(page: str | None) -> list[Segment]:
                 if last is not None and stack[last][0] == name:
                     del stack[last:]
             own = known.get(match.group(0)) or known.setdefault(match.group(0), features_of(name, match.group(4)))
-            before = stack[-1] if stack else ("", frozenset(), frozenset())
+            before = stack[-1] if stack else ("", (), frozenset())
             mark = {m for m in ("data-main", "data-not") if m in match.group(4)}
-            stack.append((name, before[1] | own, before[2] | mark if mark else before[2]))
-        around, marks = (stack[-1][1], stack[-1][2]) if stack else (frozenset(), frozenset())
+            stack.append((name, (own, *before[1]), before[2] | mark if mark else before[2]))
+        around, marks = (stack[-1][1], stack[-1][2]) if stack else ((), frozenset())
     return out
 
 
@@ -126,7 +132,7 @@ def learn(pages: list[str]) -> Weights:
             if segment.text.isspace():
                 continue
             main = "data-main" in segment.marks and "data-not" not in segment.marks
-            (inside if main else outside).update(segment.features)
+            (inside if main else outside).update(frozenset().union(*segment.around))
             words += main * len(segment.text.split())
             tags += main * segment.tags
     weights = {f: math.log((inside[f] + 0.5) / (outside[f] + 0.5)) for f in {*inside, *outside}}
@@ -134,8 +140,13 @@ def learn(pages: list[str]) -> Weights:
 
 
 def belongs(segment: Segment, weights: Weights) -> bool:
-    """Whether no element around a text speaks clearly against main text; unknown ones don't count."""
-    return min((weights.features.get(f, 0.0) for f in segment.features), default=0.0) > AGAINST
+    """Whether the nearest element that speaks clearly for or against main text speaks for it, or none does."""
+    for own in segment.around:
+        if min(weights.features.get(f, 0.0) for f in own) <= AGAINST:
+            return False
+        if any(weights.features.get(f, 0.0) >= -AGAINST for f in own if f[0] == "." or f in HOLDERS):
+            return True
+    return True
 
 
 def best_stretch(scores: list[float]) -> tuple[int, int]:

@@ -104,6 +104,15 @@ def test_text_after_a_self_closed_icon_stays():
     assert page_text.main_text(page, page_text.learn(PAGES)) == "Before it.\nAfter it.\nEnd."
 
 
+@pytest.mark.parametrize("before, after", [
+    ('<body><div id="page" class="site">', "</div>"), ('<body class="has-sidebar">', ""), ('<body class="fixed-header">', ""),
+    ('<body><div class="with-sidebar"><article>', "</article></div>"),
+])
+def test_wrappers_do_not_hide_the_article(before, after):
+    page = f'{before}<nav><a href="/">Home</a></nav><h1>Title</h1><p>All of it.</p><aside><p>More</p></aside><p>End.</p>{after}</body>'
+    assert page_text.main_text(page, page_text.learn(PAGES)) == "Title\nAll of it.\nEnd."
+
+
 def test_best_stretch_equals_trying_all():
     for scores in ([], [-1.0], [2, -1, 3, -5, 4], [1, -1, 1], [-2, 3, 3, -1, -1, 2.5]):
         pairs = [(i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
