@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipstats.llm import bpe, language, licenses, mixing, page_text, passages, perplexity, quality_net, simhash, sketch
+from clipstats.llm import (
+    alignment, bpe, language, lexical, licenses, mixing, page_text, passages, perplexity, quality_net, sharding, simhash, sketch,
+)
 from clipstats.sources.tables import read_table
 
 
@@ -64,3 +66,19 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, and how near an edited copy and the next document are to it."""
     return sketch.compare_with_next(read_table(spark, folder, "documents"))
+
+
+def mixed_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and place of every document, such that all shards hold the same mixture of sources."""
+    placed = sharding.assign(read_table(spark, folder, "documents"), shards=16)
+    return placed.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public vocabularies line up in every document."""
+    return alignment.agreement(read_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    return lexical.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), most=20)
