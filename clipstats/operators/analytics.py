@@ -377,16 +377,21 @@ def video_lifetime_summary(metrics: DataFrame) -> DataFrame:
     )
 
 
+def launched_videos(metrics: DataFrame, videos: DataFrame) -> DataFrame:
+    """``video_id, channel_id, publish_date`` of videos published on or after the first tracked date."""
+    first_tracked = metrics.agg(F.min("snapshot_date")).scalar()
+    return videos.select(
+        "video_id", "channel_id", F.to_date(F.col("published_at")).alias("publish_date")
+    ).filter(F.col("publish_date") >= first_tracked)
+
+
 def first_week_views(metrics: DataFrame, videos: DataFrame, days: int = 7) -> DataFrame:
     """Views gained in the first ``days`` days after publishing.
 
     Only videos published on or after the first tracked date qualify, so their
     launch window is observable.
     """
-    first_tracked = metrics.agg(F.min("snapshot_date")).scalar()
-    launched = videos.select(
-        "video_id", "channel_id", F.to_date(F.col("published_at")).alias("publish_date")
-    ).filter(F.col("publish_date") >= first_tracked)
+    launched = launched_videos(metrics, videos)
     rows = metrics.select(
         F.col("video_id").alias("_vid"), "snapshot_date", "daily_views"
     )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from clipstats import session
 from clipstats.operators import (
-    analytics, approx, extract, history, launches, marts, metrics, modeling, monitoring, quality, staging,
+    analytics, approx, extract, history, identities, launches, listings, marts, metrics, modeling, monitoring, quality, returning,
+    staging, trends,
 )
 from clipstats.plans.layers import DEFAULT_UPDATED_AT, layers
 from clipstats.sources import tables
@@ -242,6 +243,56 @@ def counter_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.counter_restatements(metrics.with_previous(staged))
 
 
+# --- how views develop -------------------------------------------------------
+
+def _calendar(daily: DataFrame) -> DataFrame:
+    return analytics.calendar_daily_views(daily, DEFAULT_TODAY)
+
+
+def view_trend_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates on which a video's daily views settle at a new level."""
+    return trends.view_trend_breaks(_calendar(layers(spark, folder).metrics))
+
+
+def time_to_fade(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each channel's videos that still gain views, by age."""
+    lay = layers(spark, folder)
+    return trends.time_to_fade(_calendar(lay.metrics), analytics.launched_videos(lay.metrics, lay.dim_videos))
+
+
+def launch_interference(spark: SparkSession, folder: str) -> DataFrame:
+    """Views of a channel's other videos around each launch."""
+    lay = layers(spark, folder)
+    launched = analytics.launched_videos(lay.metrics, lay.dim_videos)
+    return trends.launch_interference(_calendar(lay.metrics), launched, lay.dim_videos)
+
+
+def weekday_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each weekday lifts or lowers views across channels."""
+    return trends.weekday_effects(_calendar(layers(spark, folder).metrics))
+
+
+def returning_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos tracked again, new or lost per channel and week, from daily summaries written under a fresh folder."""
+    path = f"{session.new_work_dir(spark, 'summaries')}/videos"
+    returning.add_daily_summaries(staging.parse_snapshots(tables.read_raw(spark, folder)), path, DEFAULT_TODAY)
+    return returning.returning_videos(returning.read_daily_summaries(spark, path))
+
+
+# --- what belongs together -----------------------------------------------------
+
+def channel_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """One lasting identity per channel id, from all titles in the raw table and the stored dimension."""
+    reported = layers(spark, folder).staged.select("channel_id", "channel_title")
+    earlier = tables.read_table(spark, folder, tables.STORED_DIM_CHANNELS)
+    return identities.channel_identities(reported.union(earlier.select("channel_id", "channel_title")))
+
+
+def reuploaded_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos that their channel uploaded again under nearly the same title."""
+    return identities.reuploaded_videos(layers(spark, folder).dim_videos)
+
+
 # --- title histories -------------------------------------------------------
 
 def channel_title_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,6 +467,11 @@ def playlist_video_ids(spark: SparkSession, folder: str) -> DataFrame:
     return _listing(spark, folder)
 
 
+def listing_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos added, removed and moved in each playlist listing since the one before."""
+    return listings.listing_moves(_listing(spark, folder), tables.read_table(spark, folder, tables.PLAYLIST_PAGES))
+
+
 def take_until_published_before(spark: SparkSession, folder: str,
                                 cutoff: str = "2026-08-01T00:00:00Z") -> DataFrame:
     """Listings cut at the first video published before the cutoff."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clipstats import session
-from clipstats.streaming import ingest
+from clipstats.streaming import ingest, silences
 
 
 def load_new_files_once(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +35,10 @@ def streaming_hourly_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_load_sessions(spark: SparkSession, folder: str, gap_hours: int = 6) -> DataFrame:
     return ingest.load_sessions(_load_counts(spark, folder), gap_hours)
+
+
+def video_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Silences of videos in the raw stream, with the date on which each one returned."""
+    session.configure(spark)
+    work = session.new_work_dir(spark, "stream-silences")
+    return silences.watch_silences(spark, ingest.raw_stream(spark, folder), work, f"{work}/checkpoint")

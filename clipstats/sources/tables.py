@@ -15,6 +15,7 @@ CHANNEL_REGISTRY = "channel_registry"
 CHANNEL_RESPONSES = "channel_responses"
 PLAYLIST_PAGES = "playlist_pages"
 VIDEO_RESPONSES = "video_responses"
+LANDING_FILES = "landing_files"
 STORED_FACT = "stored_fact"
 STORED_DIM_CHANNELS = "stored_dim_channels"
 STORED_DIM_VIDEOS = "stored_dim_videos"
