@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipstats.llm.batches import map_texts, utf8
-from clipstats.llm.components import stored
-from clipstats.llm.sharding import ranked
+from clipstats.operators.components import stored
 
 # Queries ranked in one pass over the corpus.
 BLOCK_ITEMS = 256
@@ -160,11 +159,11 @@ def search(docs: DataFrame, items: DataFrame, most: int = 20) -> DataFrame:
     corpus of some 256 items each.
     """
     items = stored(items.select("item_id", "text").distinct())
-    numbered = items.withColumns({"all": F.lit(0), "part": F.lit(0)})
-    blocks = ranked(numbered, "all", "part", ["item_id", "text"]).withColumn("block", F.floor(F.col("rank") / BLOCK_ITEMS))
-    found = None
-    for block in range(-(-items.count() // BLOCK_ITEMS)):
-        own = blocks.where(F.col("block") == block).select("item_id", "text").collect()  # at most BLOCK_ITEMS rows
+    blocks, found = -(-items.count() // BLOCK_ITEMS), None
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()  # some BLOCK_ITEMS rows
+        if not own:
+            continue
         queries = [(row["item_id"], sum(map(Counter, terms(row["text"])), Counter())) for row in own]
         best = stored(_search(docs, queries, most))
         found = best if found is None else found.union(best)
