@@ -96,16 +96,20 @@ def lookback_filter(metrics: DataFrame, cutoff) -> DataFrame:
     return metrics.filter(F.col("snapshot_date") >= F.lit(cutoff))
 
 
+def unmatched(target: DataFrame, source: DataFrame, keys=KEY) -> DataFrame:
+    """Rows of ``target`` whose keys ``source`` doesn't hold; null keys match each other."""
+    source_keys = source.select(*[F.col(k).alias(f"_merge_key_{i}") for i, k in enumerate(keys)])
+    cond = None
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_merge_key_{i}"))
+        cond = c if cond is None else cond & c
+    return target.join(source_keys, cond, "left_anti")
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys=KEY) -> DataFrame:
     """Replace matching rows, insert new keys and keep target-only rows.
 
     Keys compare null-safely, so a null key is matched rather than inserted
     again on every run.  Merging the same source twice equals merging once.
     """
-    source_keys = source.select(*[F.col(k).alias(f"_merge_key_{i}") for i, k in enumerate(keys)])
-    cond = None
-    for i, k in enumerate(keys):
-        c = F.col(k).eqNullSafe(F.col(f"_merge_key_{i}"))
-        cond = c if cond is None else cond & c
-    kept = target.join(source_keys, cond, "left_anti")
-    return kept.unionByName(source.select(*target.columns))
+    return unmatched(target, source, keys).unionByName(source.select(*target.columns))

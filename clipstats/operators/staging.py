@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from clipstats import schemas
 
 _COUNTERS = ("view_count", "like_count", "comment_count")
+# Fields of any length, and their names in a payload.
+_LONG = {"video_description": "description", "topic_categories": "topic_categories"}
 
 
 def _payload_fields(payload):
@@ -74,6 +76,9 @@ def dedupe_latest(parsed_with_payload: DataFrame) -> DataFrame:
     still tied are identical and the result is deterministic.  Re-appending rows
     already present never changes the result.  Input is ``parse_snapshots(raw,
     keep_payload=True)``; the payload is dropped from the output.
+
+    The long fields, description and topics, are read from the payloads that
+    are kept, so that the shuffle doesn't carry them twice.
     """
     order = [
         F.col("ingested_at").desc_nulls_last(),
@@ -81,8 +86,9 @@ def dedupe_latest(parsed_with_payload: DataFrame) -> DataFrame:
         F.col("source_file").desc_nulls_last(),
         F.col("raw_payload").desc_nulls_last(),
     ]
-    kept = latest_per_key(parsed_with_payload, ["video_id", "snapshot_date"], order)
-    return kept.select(*schemas.STAGING_COLUMNS)
+    kept = latest_per_key(parsed_with_payload.drop(*_LONG), ["video_id", "snapshot_date"], order)
+    payload = _payload_fields(F.col("raw_payload"))
+    return kept.withColumns({name: payload[field] for name, field in _LONG.items()}).select(*schemas.STAGING_COLUMNS)
 
 
 def staged_snapshots(raw: DataFrame) -> DataFrame:

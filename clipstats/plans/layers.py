@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipstats.operators import marts, metrics, staging
 from clipstats.sources import tables
@@ -46,3 +47,16 @@ def layers_from_raw(raw: DataFrame) -> Layers:
 def layers(spark: SparkSession, folder: str) -> Layers:
     """Lazy layers over the raw table stored in ``folder``."""
     return layers_from_raw(tables.read_raw(spark, folder))
+
+
+def shared_layers(spark: SparkSession, folder: str) -> Layers:
+    """Lazy layers for reports that join several of them: the raw table is read and shuffled once.
+
+    Spark reuses a shuffle only for equal plans, and each layer would take
+    other columns out of it.  A condition that always holds, on a hash of all
+    columns, makes every layer ask for the same ones.
+    """
+    lay = layers(spark, folder)
+    least = F.lit(-(2**63)).cast("long")
+    lay.metrics = lay.metrics.where(F.xxhash64(*lay.metrics.columns) >= least)
+    return lay

@@ -82,7 +82,9 @@ def extract_and_land_run(spark: SparkSession, folder: str, landing_root: str, ru
         run_date = pages.filter(F.col("run_id") == F.lit(run_id)).agg(F.max("run_date")).first()[0]
     records, summary = extract_run(spark, folder, run_id, extracted_at, strict)
     epoch = int(dt.datetime.fromisoformat(extracted_at).timestamp())
-    key = landing.write_landing(records.select(*RECORD_COLUMNS), landing_root, run_date.isoformat(), epoch)
+    key = None
+    if run_date is not None:  # else no page of the run was captured, so it has no records
+        key = landing.write_landing(records.select(*RECORD_COLUMNS), landing_root, run_date.isoformat(), epoch)
     if key is None:
         empty = spark.createDataFrame([], schemas.SNAPSHOT_RECORD)
         return empty, summary, None
@@ -247,6 +249,9 @@ def merge_upsert(spark: SparkSession, folder: str, target_until="2026-07-31",
 
 # --- a scheduled day -----------------------------------------------------------
 
+STAGE_REPORT = "stage string, status string, rows bigint, detail string"
+
+
 class StageFailed(RuntimeError):
     def __init__(self, stage: str, cause: Exception):
         super().__init__(f"stage {stage} failed: {cause}")
@@ -286,6 +291,9 @@ def run_daily(spark: SparkSession, folder: str, landing_root: str, raw_path: str
         )
         report.append(("load", loaded["status"], int(loaded["rows_loaded"]),
                        f"{loaded['files_loaded']} file(s) for {run_date}"))
+    if not landing.path_exists(spark, raw_path):
+        report += [(name, "SUCCESS", 0, "no raw table yet") for name in ("refresh", "test")]
+        return spark.createDataFrame(report, STAGE_REPORT)
     fact = stage("refresh", lambda: refresh.refresh_marts(
         spark, raw_source.read_raw_table(spark, raw_path), marts_root, updated_at))
     report.append(("refresh", "SUCCESS", fact.count(), marts_root))
@@ -297,7 +305,7 @@ def run_daily(spark: SparkSession, folder: str, landing_root: str, raw_path: str
     report.append(("test", "FAILED" if failed else "SUCCESS", len(tests), ", ".join(failed) or "all passed"))
     if failed and fail_on_tests:
         raise StageFailed("test", quality.QualityGateFailed(", ".join(failed)))
-    return spark.createDataFrame(report, "stage string, status string, rows bigint, detail string")
+    return spark.createDataFrame(report, STAGE_REPORT)
 
 
 def replay(spark: SparkSession, landing_root: str, raw_path: str, marts_root: str, dates, load_time,

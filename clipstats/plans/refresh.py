@@ -9,8 +9,6 @@ the target that the source does not replace are kept, and nothing is deleted.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,19 +69,20 @@ def _write_fact_full(fact: DataFrame, root: str) -> None:
 def merge_into_fact(spark: SparkSession, root: str, source: DataFrame, cutoff) -> None:
     """Merge ``source`` fact rows dated on or after ``cutoff`` into the stored fact.
 
-    The target's affected partitions are read (pruned on the literal cutoff),
-    merged with ``merge_upsert``, written to a scratch folder under the shared
-    folder, and then swapped in by dynamic partition overwrite, which replaces
-    exactly the partitions present in the merged rows.  Partitions before the
-    cutoff are not touched.  One writer at a time is assumed; a rerun converges.
+    Rows of the target's affected partitions (pruned on the literal cutoff)
+    that the source doesn't replace are set aside under the shared folder,
+    since a partition can't be read while it is overwritten; there are few of
+    them.  They and the source then replace exactly the partitions they belong
+    to.  Partitions before the cutoff are not touched.  One writer at a time is
+    assumed; a rerun converges.
     """
+    source = source.select(*schemas.FACT_COLUMNS)
     target = read_fact(spark, root).filter(F.col("snapshot_date") >= F.lit(cutoff))
-    merged = marts.merge_upsert(target, source.select(*schemas.FACT_COLUMNS))
-    scratch = f"{session.new_work_dir(spark, 'merge')}/fact-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").partitionBy("snapshot_date").parquet(scratch)
-    staged = spark.read.schema(schemas.FACT_TABLE).parquet(scratch).select(*schemas.FACT_COLUMNS)
+    aside = f"{session.new_work_dir(spark, 'merge')}/kept"
+    marts.unmatched(target, source).write.parquet(aside)
+    kept = spark.read.schema(schemas.FACT_TABLE).parquet(aside)
     (
-        clustered_by_date(staged).write.mode("overwrite")
+        clustered_by_date(kept.unionByName(source)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
         .parquet(fact_path(root))

@@ -17,7 +17,7 @@ from clipstats.operators import (
     analytics, approx, extract, history, identities, launches, listings, marts, metrics, modeling, monitoring, quality, returning,
     staging, trends,
 )
-from clipstats.plans.layers import DEFAULT_UPDATED_AT, layers
+from clipstats.plans.layers import DEFAULT_UPDATED_AT, layers, shared_layers
 from clipstats.sources import tables
 
 LOG = logging.getLogger("clipstats")
@@ -91,13 +91,13 @@ def fact_daily_performance(spark: SparkSession, folder: str, updated_at=DEFAULT_
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows on the globally latest snapshot date."""
-    fact = layers(spark, folder).fact()
+    fact = shared_layers(spark, folder).fact()
     return analytics.latest_snapshot(fact).select("video_id", "snapshot_date", "daily_views")
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
     """Fact joined to both dimensions; renamed channels fan out."""
-    lay = layers(spark, folder)
+    lay = shared_layers(spark, folder)
     return analytics.star_join(lay.fact(), lay.dim_videos, lay.dim_channels).select(
         "video_id", "snapshot_date", "video_title", "channel_title", "daily_views"
     )
@@ -105,7 +105,7 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_join_current_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Fact joined to both dimensions with one current title per channel."""
-    lay = layers(spark, folder)
+    lay = shared_layers(spark, folder)
     return analytics.star_join_current_titles(lay.fact(), lay.dim_videos, lay.dim_channels).select(
         "video_id", "snapshot_date", "video_title", "channel_title", "daily_views"
     )
@@ -113,13 +113,13 @@ def star_join_current_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_videos_by_velocity(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The fastest-growing videos on the latest date, with titles and reach."""
-    lay = layers(spark, folder)
+    lay = shared_layers(spark, folder)
     return analytics.top_videos_by_velocity(lay.fact(), lay.dim_videos, lay.dim_channels, k)
 
 
 def channel_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel title on the latest date: videos, views, mean rate, reach."""
-    lay = layers(spark, folder)
+    lay = shared_layers(spark, folder)
     return analytics.channel_engagement(lay.fact(), lay.dim_channels)
 
 
@@ -136,7 +136,7 @@ def calendar_daily_views(spark: SparkSession, folder: str, until: str = DEFAULT_
 
 def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the raw table, both dimensions and the fact."""
-    lay = layers(spark, folder)
+    lay = shared_layers(spark, folder)
     return analytics.layer_counts(lay.raw, lay.dim_channels, lay.dim_videos, lay.fact())
 
 

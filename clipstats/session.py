@@ -53,15 +53,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     On a cluster this is shared storage every executor can reach.  The setting
-    is fixed when the session starts; when it is missing (local runs and
-    tests), the checkpoint folder registered on the context is used, and only
-    when there is none either is a fresh local folder made and registered.
+    is fixed when the session starts; when it is missing, the checkpoint folder
+    registered on the context is used.  With neither, a local session gets a
+    fresh local folder, and any other fails.
     """
     current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not current:
         registered = spark.sparkContext.getCheckpointDir()
         if registered:
             current = registered
+        elif not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         else:
             current = tempfile.mkdtemp(prefix="clipstats-checkpoint-")
             spark.sparkContext.setCheckpointDir(current)

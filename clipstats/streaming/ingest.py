@@ -91,6 +91,8 @@ FIRST_LOADS_TABLE = (
     "source_file string, raw_payload string, execution_date date, first_ingested_at timestamp_ntz, batch bigint"
 )
 
+SEEN_FILES_TABLE = "source_file string, first_ingested_at timestamp_ntz, batch bigint"
+
 
 def _first_loads(rows: DataFrame, times: DataFrame) -> DataFrame:
     # ``times`` says when files were seen; rows of a file's earliest time stay, each payload once.
@@ -106,19 +108,25 @@ def load_first_loads_once(spark: SparkSession, source: DataFrame, raw_out: str,
 
     Name and load time of a file are data of the stream, so storage and its
     clocks play no part.  Every micro-batch writes a folder of its own, which
-    a retry replaces, and leaves out loads later than one already stored.
-    Should an earlier load arrive after a later one, reading settles it, so
-    the order of arrival and restarts don't change the result.
+    a retry replaces, and leaves out loads later than one already seen.  What
+    was seen is kept beside ``raw_out`` in a table of one row per file and
+    batch, so that no batch reads earlier records.  Should an earlier load
+    arrive after a later one, reading settles it, so the order of arrival and
+    restarts don't change the result.
     """
-    times = ["source_file", "first_ingested_at"]
+    files = f"{raw_out.rstrip('/')}-files"
+
+    def read_files() -> DataFrame:
+        return spark.read.schema(SEEN_FILES_TABLE).parquet(files)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumnRenamed("ingested_at", "first_ingested_at")
-        seen = rows.select(*times)
-        if landing.path_exists(spark, raw_out):
-            stored = spark.read.schema(FIRST_LOADS_TABLE).parquet(raw_out).where(F.col("batch") < batch_id)
-            seen = seen.union(stored.select(*times))
-        _first_loads(rows, seen).write.mode("overwrite").parquet(f"{raw_out}/batch={batch_id}")
+        rows.groupBy("source_file").agg(F.min("first_ingested_at").alias("first_ingested_at")).write.mode(
+            "overwrite"
+        ).parquet(f"{files}/batch={batch_id}")
+        _first_loads(rows, read_files().where(F.col("batch") <= batch_id)).write.mode("overwrite").parquet(
+            f"{raw_out}/batch={batch_id}"
+        )
 
     query = (
         source.writeStream.option("checkpointLocation", checkpoint)
@@ -126,7 +134,7 @@ def load_first_loads_once(spark: SparkSession, source: DataFrame, raw_out: str,
     )
     query.awaitTermination()
     loaded = spark.read.schema(FIRST_LOADS_TABLE).parquet(raw_out)
-    return _first_loads(loaded, loaded.select(*times)).select(
+    return _first_loads(loaded, read_files()).select(
         "source_file", "raw_payload", "execution_date", "first_ingested_at"
     )
 
@@ -145,23 +153,21 @@ def merge_into_partitioned(spark: SparkSession, path: str, updates: DataFrame, k
                            schema: str, scratch: str) -> None:
     """Upsert ``updates`` into the Parquet table at ``path`` partitioned by ``partition``.
 
-    Only the partitions the updates touch are read, merged and rewritten
-    (dynamic partition overwrite, staged through ``scratch``).
+    Only the partitions the updates touch are read and rewritten (dynamic
+    partition overwrite).  Their rows that no update replaces are set aside in
+    ``scratch`` before, since a partition can't be read while it is overwritten.
     """
-    touched = [r[0] for r in updates.select(partition).distinct().collect()]  # bounded by the date span
     merged = updates
     if landing.path_exists(spark, path):
+        touched = [r[0] for r in updates.select(partition).distinct().collect()]  # bounded by the date span
         current = spark.read.schema(schema).parquet(path)
         wanted = [v for v in touched if v is not None]
         cond = F.col(partition).isin(wanted) if wanted else F.lit(False)
         if any(v is None for v in touched):
             cond = cond | F.col(partition).isNull()
-        merged = marts.merge_upsert(current.filter(cond).select(*updates.columns), updates, keys)
-    clustered_for_write(merged, [partition]).write.mode("overwrite").partitionBy(
-        partition
-    ).parquet(scratch)
-    staged = spark.read.schema(schema).parquet(scratch).select(*updates.columns)
-    clustered_for_write(staged, [partition]).write.mode("overwrite").option(
+        marts.unmatched(current.filter(cond), updates, keys).write.mode("overwrite").parquet(scratch)
+        merged = updates.unionByName(spark.read.schema(schema).parquet(scratch))
+    clustered_for_write(merged, [partition]).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy(partition).parquet(path)
 

@@ -66,6 +66,21 @@ def test_empty_run_lands_nothing(spark, scratch):
     assert not os.path.exists(f"{scratch}/landing/raw")
 
 
+def test_a_day_without_captured_pages_lands_and_fails_nothing(spark, scratch):
+    folder = f"{scratch}/tables"
+    write_tables(spark, folder, [("UCaaa", True)])
+    none = f"{scratch}/none"
+    for name in ("channel_registry", "channel_responses", "playlist_pages", "video_responses"):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        (table.limit(0) if name == "playlist_pages" else table).write.parquet(f"{none}/{name}.parquet")
+    landed, summary, key = pipeline.extract_and_land_run(spark, none, f"{scratch}/landing")
+    assert key is None and landed.isEmpty() and summary.isEmpty()
+    assert pipeline.extract_and_land_run(spark, folder, f"{scratch}/landing", run_id=99)[2] is None
+    report = pipeline.run_daily(spark, none, f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/marts").collect()
+    assert [(r["stage"], r["status"], r["rows"]) for r in report] == [(name, "SUCCESS", 0) for name in ("extract_and_land", "refresh", "test")]
+    assert not os.path.exists(f"{scratch}/landing/raw") and not os.path.exists(f"{scratch}/raw")
+
+
 def test_run_daily_end_to_end_and_stop_at_first_failure(spark, scratch):
     folder = f"{scratch}/tables"
     write_tables(spark, folder, [("UCaaa", True), ("UCbbb", True)])

@@ -9,7 +9,7 @@ from clipstats.plans import reports
 from helpers import data_dir
 
 JOBS = [name for name in dir(reports) if not name.startswith("_") and callable(getattr(reports, name))
-        and name not in {"layers", "F", "DataFrame", "SparkSession", "LOG", "logging"}
+        and name not in {"layers", "shared_layers", "F", "DataFrame", "SparkSession", "LOG", "logging"}
         and getattr(getattr(reports, name), "__module__", "") == reports.__name__]
 
 # Windows over a whole (unpartitioned) result are allowed only where the input is bounded:
@@ -73,3 +73,21 @@ def test_top_k_per_channel_limits_before_the_shuffle(spark):
 
     plan = _plan(analytics.top_videos_per_channel(layers(spark, data_dir("sf0.001")).metrics))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+def scans_run(df) -> int:
+    """How many file scans the finished plan ran, reused shuffles aside."""
+    df.collect()
+    scans, skipped = 0, None
+    for line in _plan(df).splitlines():
+        depth = len(line) - len(line.lstrip(" :|+-*"))
+        if skipped is not None and depth >= skipped:
+            continue
+        skipped = depth if "== Initial Plan ==" in line else None
+        scans += "FileScan" in line
+    return scans
+
+
+@pytest.mark.parametrize("name, most", [("latest_snapshot", 1), ("channel_engagement", 1), ("top_videos_by_velocity", 2), ("layer_counts", 2)])
+def test_joined_layers_share_the_raw_scan(spark, name, most):
+    assert scans_run(getattr(reports, name)(spark, data_dir("sf0.01"))) <= most
