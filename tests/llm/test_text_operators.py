@@ -2,6 +2,8 @@
 
 import os
 
+import time
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -113,6 +115,40 @@ def test_wrappers_do_not_hide_the_article(before, after):
     assert page_text.main_text(page, page_text.learn(PAGES)) == "Title\nAll of it.\nEnd."
 
 
+ARTICLE = "<{0}><h1>Rivers</h1><p>They run downhill.</p><p>Most reach the sea.</p>{1}<p>Some of them dry up in summer, when no rain falls.</p></{0}>"
+RIVERS = "Rivers\nThey run downhill.\nMost reach the sea.{}\nSome of them dry up in summer, when no rain falls."
+
+
+@pytest.mark.parametrize("holder", ["article", "main", "div"])
+@pytest.mark.parametrize("before, after", [
+    ('<div class="top-strip"><p>Free delivery on all orders</p></div>', ""), ('<a href="#text">Skip to content</a>', ""),
+    ('<div><label>Name</label><input><a href="/in">Log in</a></div>', ""), ('<ul><li><a href="/a">News</a></li><li><a href="/b">Sport</a></li></ul>', ""),
+    ("", "<div>News Sport Culture</div>"), ("", '<p><a href="/a">News</a> | <a href="/b">Sport</a></p><p>About us</p>'),
+])
+def test_furniture_without_a_telling_name_goes(holder, before, after):
+    page = f"<body>{before}{ARTICLE.format(holder, '')}{after}</body>"
+    assert page_text.main_text(page, page_text.learn(PAGES)) == RIVERS.format("")
+
+
+@pytest.mark.parametrize("name", ["share-prices", "popular-science", "notice"])
+def test_parts_of_the_article_stay_whatever_their_name(name):
+    part = f'<div class="{name}"><p>This part belongs here.</p><p>It really does.</p></div>'
+    page = f"<body>{ARTICLE.format('article', part)}</body>"
+    assert page_text.main_text(page, page_text.learn(PAGES)) == RIVERS.format("\nThis part belongs here.\nIt really does.")
+
+
+@pytest.mark.parametrize("part", ['<div class="ad">Buy a boat today. It floats on every river.</div>', '<div class="comments"><p>I have seen this river.</p></div>'])
+def test_furniture_within_the_article_goes_and_does_not_end_it(part):
+    assert page_text.main_text(f"<body>{ARTICLE.format('article', part)}", page_text.learn(PAGES)) == RIVERS.format("")
+
+
+@pytest.mark.parametrize("page", ["<div>", "<b><p>a.", "<li>a", "<b>x</i>", "<p><b>"])
+def test_unclosed_tags_take_linear_time(page):
+    weights, start = page_text.learn(PAGES), time.process_time()
+    page_text.main_text(page * 100_000, weights)
+    assert time.process_time() - start < 30
+
+
 def test_best_stretch_equals_trying_all():
     for scores in ([], [-1.0], [2, -1, 3, -5, 4], [1, -1, 1], [-2, 3, 3, -1, -1, 2.5]):
         pairs = [(i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
@@ -123,8 +159,9 @@ def test_best_stretch_equals_trying_all():
 
 def test_labelled_pages_are_read_as_labelled():
     weights = page_text.learn(PAGES)
-    assert page_text.main_text(PAGES[0], weights).split("\n")[0] == "On tides"
-    assert "boots" not in page_text.main_text(PAGES[0], weights)
+    for page in PAGES:
+        main = [block.text for block in page_text.blocks(page) if page_text.labelled(block)[1]]
+        assert page_text.main_text(page, weights).split("\n") == main
 
 
 @pytest.mark.parametrize("apply", [
