@@ -22,6 +22,8 @@ SAMPLE_PER_LANGUAGE = 1000
 # Texts and letters whose runs are counted in one matrix.
 TEXTS_AT_ONCE = 64
 LETTERS_AT_ONCE = 1_000_000
+# Different runs whose vectors are bound at a time.
+RUNS_AT_ONCE = 8192
 
 
 def letter_vectors(seed: int = 11) -> np.ndarray:
@@ -49,12 +51,20 @@ def bundle(letters: list[np.ndarray], vectors: np.ndarray) -> np.ndarray:
     runs = np.concatenate([(x[:-2] * LETTERS + x[1:-1]) * LETTERS + x[2:] for x in letters if len(x) > 2] or [np.zeros(0, np.int64)])
     if not len(runs):
         return np.zeros((len(letters), DIMENSIONS), np.float32)
-    distinct, place = np.unique(runs, return_inverse=True)
-    a, b, c = distinct // LETTERS**2, distinct // LETTERS % LETTERS, distinct % LETTERS
-    bound = np.roll(vectors, 2, axis=1)[a] * np.roll(vectors, 1, axis=1)[b] * vectors[c]
     row = np.repeat(np.arange(len(letters)), sizes)
-    counts = np.bincount(row * len(distinct) + place, minlength=len(letters) * len(distinct))
-    return counts.reshape(len(letters), -1).astype(np.float32) @ bound.astype(np.float32)
+    pairs, counts = np.unique(runs * len(letters) + row, return_counts=True)
+    runs, row = pairs // len(letters), pairs % len(letters)
+    distinct, first = np.unique(runs, return_index=True)
+    ends = np.append(first[1:], len(runs))
+    shifted, out = (np.roll(vectors, 2, axis=1), np.roll(vectors, 1, axis=1)), np.zeros((len(letters), DIMENSIONS), np.float32)
+    for at in range(0, len(distinct), RUNS_AT_ONCE):
+        own = distinct[at:at + RUNS_AT_ONCE]
+        bound = shifted[0][own // LETTERS**2] * shifted[1][own // LETTERS % LETTERS] * vectors[own % LETTERS]
+        inside = slice(first[at], ends[min(at + RUNS_AT_ONCE, len(distinct)) - 1])
+        held = np.zeros((len(letters), len(own)), np.float32)
+        held[row[inside], np.searchsorted(own, runs[inside])] = counts[inside]
+        out += held @ bound.astype(np.float32)
+    return out
 
 
 def profiles(texts: list[str | None], vectors: np.ndarray) -> np.ndarray:

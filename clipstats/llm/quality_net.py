@@ -21,9 +21,8 @@ from clipstats.llm.samples import held_out, labelled_sample
 FILTERS = 16
 WIDTH = 5
 CHUNK = 256
-# Documents of each label to learn from, and chunks read of each.
-SAMPLE_PER_LABEL = 1500
-SAMPLE_CHUNKS = 6
+# Documents of each label to learn from.
+SAMPLE_PER_LABEL = 800
 EPOCHS = 12
 BATCH = 64
 RATE = 0.02
@@ -134,23 +133,24 @@ def fit(pieces: np.ndarray, owner: np.ndarray, labels: np.ndarray, seed: int = 7
 def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", per_label: int = SAMPLE_PER_LABEL) -> Network:
     """Fit the network to up to ``per_label`` documents of each label that aren't held out.
 
-    Of each document up to SAMPLE_CHUNKS chunks, spread over its length, are
-    read, so what reaches Spark's driver is bounded.
+    All chunks of these documents reach Spark's driver.  Without any labelled
+    text the network gives every text the score 0.5.
     """
     def prepare():
         def apply(rows: dict) -> dict:
             made = {"doc_id": [], "label": [], "chunk": []}
             for doc_id, text, mark in zip(rows["doc_id"], rows["text"], rows["label"]):
-                pieces = chunks(utf8(text))
-                for i in np.unique(np.linspace(0, len(pieces) - 1, SAMPLE_CHUNKS).astype(int)) if len(pieces) else ():
+                for piece in chunks(utf8(text)):
                     made["doc_id"].append(doc_id)
                     made["label"].append(mark)
-                    made["chunk"].append(pieces[i].tobytes())
+                    made["chunk"].append(piece.tobytes())
             return made
         return apply
 
     sample = map_texts(labelled_sample(docs, labels, label, per_label), prepare, "doc_id long, label int, chunk binary")
     rows = sample.orderBy("doc_id", "chunk").toArrow().to_pydict()
+    if not rows["doc_id"]:
+        return Network(np.zeros((WIDTH, 256, FILTERS), np.float32), np.zeros(FILTERS, np.float32), np.zeros(FILTERS, np.float32), 0.0)
     ids, owner = np.unique(np.array(rows["doc_id"], np.int64), return_inverse=True)
     marks = np.zeros(len(ids), np.int64)
     marks[owner] = rows["label"]

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Parts of a label's rows that are narrowed down on their own.
+PARTS = 64
+
 
 def row_key(docs: DataFrame) -> Column:
     """A 64-bit hash of all columns of a row, never null; only equal rows share it."""
@@ -20,12 +23,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: i
     """``doc_id, text, label`` of up to ``per_label`` documents of each label, none of them held out.
 
     The choice depends on ids alone.  The chosen ids, at most ``per_label`` for
-    each of a few labels, are broadcast, so that no text is shuffled.
+    each of a few labels, are broadcast, so that no text is shuffled.  Each
+    label is first narrowed down in parts, so that no task reads all its rows.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labels.select("doc_id", label).where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
-        .select("doc_id", F.col(label).alias("label"))
+    chosen = labels.select("doc_id", label).where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out()).select(
+        "doc_id", F.col(label).alias("label"), F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(PARTS)).alias("part")
     )
+    for keys in (["label", "part"], ["label"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place")
+    chosen = chosen.select("doc_id", "label")
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -1,9 +1,10 @@
 """Operators that judge each text on its own, against plain restatements and exact round trips."""
 
 import os
-
 import time
+import zlib
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -79,6 +80,43 @@ def test_quality_of_held_out_texts(spark):
     assert len(odd) == len(odd_documents()) and all(0 <= r["score"] <= 1 for r in odd)
 
 
+def test_quality_without_labels_is_undecided(spark):
+    docs = documents(spark)
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    held = spark.createDataFrame([(i, 1) for i in range(40) if zlib.crc32(str(i).encode()) % 4 == 2], "doc_id long, quality int")
+    for labels in (none, held):
+        got = quality_net.score(docs, quality_net.learn(docs, labels)).collect()
+        assert len(got) == len(odd_documents()) and {(r["score"], r["predicted"]) for r in got} == {(0.5, 0)}
+
+
+def test_quality_score_equals_plain_loops():
+    rng = np.random.default_rng(3)
+    network = quality_net.Network(rng.normal(size=(quality_net.WIDTH, 256, quality_net.FILTERS)).astype(np.float32), rng.normal(size=quality_net.FILTERS) - 8,
+                                  rng.normal(size=quality_net.FILTERS), 0.3)
+    for text in (prose(1, 90), "ab", "né", prose(2, 30)):
+        raw, reach = text.encode(), quality_net.CHUNK - quality_net.WIDTH + 1
+        starts = range(0, max(len(raw) - quality_net.WIDTH + 1, 1), reach)
+        total = np.zeros(quality_net.FILTERS)
+        for start in starts:
+            chunk = raw[start:start + quality_net.CHUNK].ljust(quality_net.CHUNK, b"\0")
+            responses = [sum(network.filters[i][chunk[at + i]] for i in range(quality_net.WIDTH)) for at in range(reach)]
+            total += np.maximum(np.max(responses, axis=0) + network.bias, 0)
+        wanted = 1 / (1 + np.exp(-(total / len(starts) @ network.weights + 0.3)))
+        assert quality_net.probabilities(network, [text]) == pytest.approx([wanted], rel=1e-4)
+
+
+def test_language_profile_equals_plain_loops(monkeypatch):
+    monkeypatch.setattr(language, "RUNS_AT_ONCE", 7)
+    vectors, texts = language.letter_vectors(), [prose(1, 30), "漢字 かな Ünï", None, "a1b"]
+    wanted = np.zeros((len(texts), language.DIMENSIONS))
+    for row, text in enumerate(texts):
+        words = "".join(c if c.isalpha() else " " for c in (text or "").lower()).split()
+        numbers = [0, *(n for word in words for n in [*(ord(c) % (language.LETTERS - 1) + 1 for c in word), 0])]
+        for a, b, c in zip(numbers, numbers[1:], numbers[2:]):
+            wanted[row] += np.roll(vectors[a], 2) * np.roll(vectors[b], 1) * vectors[c]
+    assert np.array_equal(language.profiles(texts, vectors), wanted)
+
+
 def test_chunks_cover_the_whole_text():
     for size in (0, 1, 4, 5, 256, 257, 508, 509, 1000):
         raw = bytes(range(1, 251)) * 5
