@@ -1,63 +1,47 @@
 """Quality rules: text statistics and language-specific perplexity bands.
 
-Spark counts the letter n-grams of the whole corpus; from the counts a
-modified Kneser-Ney model is built and kept in sorted arrays of n-gram
-numbers.  Ordinary prose of a language has much the same perplexity per
-letter; boilerplate and repetition fall below that band, garbled text rises
-above it.
+Spark counts the n-grams of bytes of the whole corpus and builds a modified
+Kneser-Ney model from them, table by table.  The model grows with the corpus
+and is never in one place: texts lie in blocks, and each block gets the sorted
+array of those n-grams that occur in it.  Ordinary prose of a language has much
+the same perplexity; boilerplate and repetition fall below that band, garbled
+text rises above it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipstats import session
 from clipstats.llm.batches import map_texts, utf8
-from clipstats.operators.components import stored
 from clipstats.llm.windows import runs
+from clipstats.operators.components import released_shuffles, stored
 
-ORDER = 4
-# Symbols the model tells apart, so that it has at most SYMBOLS ** ORDER entries.
-SYMBOLS = 64
-SPACE, DIGIT, BREAK, STOP, OTHER = 0, 60, 61, 62, 63
+# Bytes of an n-gram; as many fit one number.
+ORDER = 5
+# Bytes of packed texts read at a time.
+PACKED_BYTES = 500_000
 SYMBOL_MARKS = b"#*$%&|<>"
 MIN_WORDS = 50
 # Accepted distance from the quartiles, in interquartile ranges, and at least this share of the median.
-BAND_RANGES = 1.75
+BAND_RANGES = 2.0
 BAND_SHARE = 0.02
 
 
-def symbol_table() -> np.ndarray:
-    """Each byte's symbol: cased letters, digits, space, line ends, stops, others; non-ASCII bytes share seven."""
-    table = np.full(256, OTHER, np.int32)
-    table[0x61:0x7B] = np.arange(1, 27)
-    table[0x41:0x5B] = np.arange(27, 53)
-    table[0x80:] = 53 + np.arange(0x80) % 7
-    table[0x30:0x3A] = DIGIT
-    table[0x09:0x0E] = BREAK
-    table[0x20] = SPACE
-    table[list(b".,;:'-()")] = STOP
-    return table
-
-
-TABLE = symbol_table()
-
-
-def ngrams(texts: list[str | None], order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram number that ends at each letter of all texts, and how many each text has.
+def ngrams(lines: list[bytes], order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends at each byte of all texts, as a number, and how many each text has.
 
-    A text's first letters follow on spaces.
+    A text's first bytes follow on spaces.
     """
-    pad = b" " * (order - 1)
-    lines = [pad + utf8(text) for text in texts]
+    lines = [b" " * (order - 1) + line for line in lines]
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    symbols = TABLE[np.frombuffer(b"".join(lines), np.uint8)]
-    numbers = np.zeros(max(len(symbols) - order + 1, 0), np.int32)
+    symbols = np.frombuffer(b"".join(lines), np.uint8)
+    numbers = np.zeros(max(len(symbols) - order + 1, 0), np.int64)
     for i in range(order):
-        numbers = numbers * SYMBOLS + symbols[i:i + len(numbers)]
+        numbers = numbers << 8 | symbols[i:i + len(numbers)]
     keep = np.ones(len(symbols), bool)
     ends = np.cumsum(sizes)
     for i in range(1, order):
@@ -65,78 +49,107 @@ def ngrams(texts: list[str | None], order: int = ORDER) -> tuple[np.ndarray, np.
     return numbers[keep[:len(numbers)]], sizes - order + 1
 
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``ngram`` and ``n``: how often each letter n-gram occurs in all distinct texts."""
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """``text_hash, packed, block``: each text that isn't empty once, compressed, and the block that it lies in.
+
+    They are stored, so that blocks stay as they are.
+    """
     def prepare():
         def apply(rows: dict) -> dict:
-            found, counts = np.unique(ngrams(rows["text"])[0], return_counts=True)
-            return {"ngram": found, "n": counts}
+            return {"packed": [pa.compress(utf8(text), "zstd", asbytes=True) for text in rows["text"]], "size": [len(utf8(t)) for t in rows["text"]]}
         return apply
 
-    texts = docs.select("text").distinct()
-    return map_texts(texts, prepare, "ngram int, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+    texts = docs.where("text <> ''").select("text", F.xxhash64("text").alias("text_hash"))
+    packed = map_texts(texts, prepare, "packed binary, size int", carried=("text_hash",)).dropDuplicates(["text_hash"])
+    path = f"{session.new_work_dir(docs.sparkSession, 'texts')}/packed"
+    with released_shuffles(docs.sparkSession):
+        packed.withColumn("block", F.spark_partition_id()).write.option("compression", "none").parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
-@dataclass
-class Level:
-    """One order of the model: sorted n-grams with their log probability, sorted contexts with their back-off."""
+def unpacked(packed: list[bytes], sizes: list[int]) -> list[bytes]:
+    return [pa.decompress(own, size, "zstd", asbytes=True) for own, size in zip(packed, sizes)]
 
-    grams: np.ndarray
-    log_p: np.ndarray
-    contexts: np.ndarray
-    log_backoff: np.ndarray
 
+def count_ngrams(texts: DataFrame) -> DataFrame:
+    """``block, ngram, n``: how often each n-gram occurs in the texts of each block."""
+    def prepare():
+        def apply(rows: dict) -> dict:
+            lines, blocks = unpacked(rows["packed"], rows["size"]), np.array(rows["block"])
+            made = {"block": [], "ngram": [], "n": []}
+            for block in np.unique(blocks):
+                found, counts = np.unique(ngrams([lines[i] for i in np.flatnonzero(blocks == block)])[0], return_counts=True)
+                for name, values in zip(made, (np.full(len(found), block), found, counts)):
+                    made[name].append(values)
+            return {name: np.concatenate(values) for name, values in made.items()}
+        return apply
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """What modified Kneser-Ney takes off counts of 1, 2 and 3 or more."""
-    n1, n2, n3, n4 = (max(int((counts == i).sum()), 1) for i in (1, 2, 3, 4))
-    share = n1 / (n1 + 2 * n2)
-    return np.clip([1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3], 0.1, [0.9, 1.9, 2.9])
+    found = map_texts(texts.select("packed", "size", "block"), prepare, "block int, ngram long, n long", text="packed", limit=PACKED_BYTES)
+    return found.groupBy("block", "ngram").agg(F.sum("n").alias("n"))
 
 
-def kneser_ney(grams: np.ndarray, counts: np.ndarray, order: int = ORDER) -> list[Level]:
-    """The levels of the model, from single symbols up to the n-grams counted.
+def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
+    """What modified Kneser-Ney takes off counts of 1, 2 and 3 or more, from how many n-grams have counts of 1 to 4."""
+    n1, n2, n3, n4 = (max(n, 1) for n in (n1, n2, n3, n4))
+    share = n1 / (n1 + 2 * n2)
+    raw = 1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3
+    return [min(max(value, 0.1), most) for value, most in zip(raw, (0.9, 1.9, 2.9))]
 
-    Below the top level an n-gram counts once for each symbol seen before it.
-    """
-    by_order = []
-    for length in range(order, 0, -1):
-        by_order.append((grams, counts))
-        grams, counts = np.unique(grams % SYMBOLS ** (length - 1), return_counts=True)
-    levels: list[Level] = []
-    for grams, counts in reversed(by_order):
-        taken = discounts(counts)[np.minimum(counts, 3) - 1]
-        contexts, first = np.unique(grams // SYMBOLS, return_index=True)
-        total = np.add.reduceat(counts, first)
-        backoff = np.add.reduceat(taken, first) / total
-        at = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(grams))))
-        lower = 1 / SYMBOLS if not levels else np.exp(lookup(levels, grams % SYMBOLS ** len(levels)))
-        p = (counts - taken) / total[at] + backoff[at] * lower
-        levels.append(Level(grams, np.log(p), contexts, np.log(backoff)))
-    return levels
-
-
-def lookup(levels: list[Level], grams: np.ndarray) -> np.ndarray:
-    """Log probability of each n-gram's last symbol after the others; unseen n-grams back off."""
-    top = levels[-1]
-    at = np.minimum(np.searchsorted(top.grams, grams), len(top.grams) - 1)
-    out = top.log_p[at]
-    unseen = np.flatnonzero(top.grams[at] != grams)
-    if len(unseen):
-        rest = grams[unseen]
-        context = np.minimum(np.searchsorted(top.contexts, rest // SYMBOLS), len(top.contexts) - 1)
-        backoff = np.where(top.contexts[context] == rest // SYMBOLS, top.log_backoff[context], 0.0)
-        shorter = lookup(levels[:-1], rest % SYMBOLS ** (len(levels) - 1)) if levels[:-1] else -np.log(SYMBOLS)
-        out[unseen] = backoff + shorter
-    return out
 
+def kneser_ney(counted: DataFrame, order: int = ORDER) -> DataFrame:
+    """``ngram, n, p, p_without, p_unseen`` from ``ngram, n``: the probability of each n-gram's last byte after the others.
 
-def fit(docs: DataFrame) -> list[Level]:
-    """The model of all distinct texts of ``docs``; at most SYMBOLS ** ORDER counts reach Spark's driver."""
-    counted = count_ngrams(docs).toArrow()
-    grams = counted.column("ngram").to_numpy()
-    order = np.argsort(grams)
-    return kneser_ney(grams[order], counted.column("n").to_numpy()[order]) if len(grams) else []
+    ``p_without`` leaves one occurrence of the n-gram out and ``p_unseen`` all
+    of them, also in the shorter ones that it alone accounts for.  So a text
+    isn't judged by what only itself has taught the model.  Below the top level
+    an n-gram counts once for each byte seen before it.
+    """
+    if order > 1:
+        shorter = F.col("ngram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1).cast("long"))
+        below = kneser_ney(stored(counted.groupBy(shorter.alias("ngram")).agg(F.count("*").alias("n"))), order - 1)
+    taken = discounts(*counted.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first())
+
+    def off(n):
+        return F.when(n <= 0, 0.0).when(n == 1, taken[0]).when(n == 2, taken[1]).otherwise(taken[2])
+
+    n = F.col("n")
+    context = F.shiftright("ngram", 8)
+    after = counted.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(off(n)).alias("left"))
+    rows = counted.withColumn("context", context).join(after, "context")
+    if order > 1:
+        lower = below.select(F.col("ngram").alias("shorter"), F.col("p").alias("lower"), F.col("p_without").alias("lower_without"))
+        rows = rows.withColumn("shorter", shorter).join(lower, "shorter")
+    else:
+        rows = rows.withColumns({"lower": F.lit(1 / 256), "lower_without": F.lit(1 / 256)})
+    p = (n - off(n) + F.col("left") * F.col("lower")) / F.col("total")
+    rest = F.when(n == 1, F.col("lower_without")).otherwise(F.col("lower"))
+    without = (n - 1 - off(n - 1) + (F.col("left") - off(n) + off(n - 1)) * rest) / (F.col("total") - 1)
+    return stored(rows.select(
+        "ngram", "n", p.alias("p"), F.when(F.col("total") > 1, without).otherwise(rest).alias("p_without"),
+        F.col("lower_without").alias("p_unseen"),
+    ))
+
+
+def _surprise(texts: pa.Table, known: pa.Table) -> pa.Table:
+    """How surprising each text is by what other texts have taught, from the n-grams known in its block."""
+    known = known.sort_by("ngram")
+    grams, n, without, unseen = (known.column(name).to_numpy() for name in ("ngram", "n", "p_without", "p_unseen"))
+    sums = []
+    for packed, size in zip(texts.column("packed"), texts.column("size")):
+        own, counts = np.unique(ngrams(unpacked([packed.as_py()], [size.as_py()]))[0], return_counts=True)
+        at = np.searchsorted(grams, own)
+        sums.append(-np.log(np.where(counts < n[at], without[at], unseen[at])) @ counts)
+    return pa.table({"text_hash": texts.column("text_hash"), "surprise": pa.array(sums, pa.float64())})
+
+
+def surprises(docs: DataFrame) -> DataFrame:
+    """``text_hash, surprise`` of each different text: the negative logarithm of its probability by a model of them all."""
+    texts = distinct_texts(docs)
+    in_block = stored(count_ngrams(texts))
+    model = kneser_ney(stored(in_block.groupBy("ngram").agg(F.sum("n").alias("n"))))
+    values = model.select("ngram", "n", F.col("p_without").cast("float"), F.col("p_unseen").cast("float"))
+    known = in_block.select("block", "ngram").join(values, "ngram")
+    return stored(texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_surprise, "text_hash long, surprise double"))
 
 
 def repeated_words(texts: list[str | None], width: int = 3) -> np.ndarray:
@@ -166,13 +179,9 @@ def repeated_words(texts: list[str | None], width: int = 3) -> np.ndarray:
     return out
 
 
-def statistics(docs: DataFrame, levels: list[Level]) -> DataFrame:
-    """Text statistics, ``log_perplexity`` per letter and ``text_hash`` of each row of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
-
+def statistics(docs: DataFrame) -> DataFrame:
+    """Text statistics and ``text_hash`` of each row of ``docs``."""
     def prepare():
-        model = shared.value
-
         def apply(rows: dict) -> dict:
             texts = rows["text"]
             made = {name: [] for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines")}
@@ -186,20 +195,11 @@ def statistics(docs: DataFrame, levels: list[Level]) -> DataFrame:
                 made["word_chars"].append(len(letters.decode("utf-8", "surrogatepass")))
                 made["n_symbols"].append(len(raw) - len(raw.translate(None, SYMBOL_MARKS)))
                 made["n_dup_lines"].append(len(lines) - len(set(lines)))
-            grams, sizes = ngrams(texts)
-            upto = np.concatenate(([0], np.cumsum(lookup(model, grams), dtype=np.float64)))
-            ends = np.cumsum(sizes)
-            sums = upto[ends] - upto[ends - sizes]
-            return made | {
-                "doc_id": rows["doc_id"], "lang": rows["lang"], "text_hash": rows["text_hash"],
-                "n_repeat_words": repeated_words(texts),
-                "log_perplexity": [-s / n if n else None for s, n in zip(sums.tolist(), sizes.tolist())],
-            }
+            return made | {"n_repeat_words": repeated_words(texts)}
         return apply
 
-    schema = ("doc_id long, lang string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-              "n_repeat_words long, log_perplexity double")
-    return map_texts(docs.withColumn("text_hash", F.xxhash64("text")), prepare, schema)
+    schema = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+    return map_texts(docs.withColumn("text_hash", F.xxhash64("text")), prepare, schema, carried=("doc_id", "lang", "text_hash"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -208,16 +208,18 @@ def judge(docs: DataFrame) -> DataFrame:
     Takes ``doc_id``, ``text`` and ``lang``; other columns are ignored.  A
     document fails the basic rules (``base_failed``) with fewer than 50 words
     or when over half of its words lie in repeated three-word windows.  It is
-    ``kept`` if it passes them and its perplexity lies in its language's band:
-    the quartiles of all texts of 50 words or more, widened by 1.75
-    interquartile ranges and by 2 % of the median at least.  Copies of a text
-    count once in the model and the quartiles, so that a text found often
-    doesn't set the band; each of them is judged.  Documents without
-    a language form a group of their own.  Null, empty and blank texts have no
-    words and fail; every input row gives one row.
+    ``kept`` if it passes them and its perplexity per word lies in its
+    language's band: the quartiles of all texts of 50 words or more, widened by
+    two interquartile ranges and by 2 % of the median at least.  Copies of a
+    text count once in the model and the quartiles, so that a text found often
+    doesn't set the band; each of them is judged.  Documents without a language
+    form a group of their own.  Null, empty and blank texts have no words, fail
+    and have no perplexity; every input row gives one row.
     """
     docs = docs.select("doc_id", "text", "lang")
-    judged = stored(statistics(docs, fit(docs)))
+    judged = stored(statistics(docs).join(surprises(docs), "text_hash", "left").withColumn(
+        "log_perplexity", F.when(F.col("n_words") > 0, F.col("surprise") / F.col("n_words"))
+    ))
     value = F.percentile_approx("log_perplexity", F.array(*map(F.lit, (0.25, 0.5, 0.75))), 10_000).alias("q")
     margin = F.greatest(BAND_RANGES * (F.col("q")[2] - F.col("q")[0]), BAND_SHARE * F.col("q")[1])
     texts = judged.where(F.col("n_words") >= MIN_WORDS).groupBy("lang", "text_hash").agg(

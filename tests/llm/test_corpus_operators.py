@@ -1,7 +1,9 @@
 """Operators that compare documents, against brute force on small tables with odd rows."""
 
+import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -116,13 +118,62 @@ def test_copies_do_not_set_the_quality_band(spark):
     assert all((r["kept"], round(r["perplexity"], 9)) == wanted[min(r["doc_id"], 100)] for r in copied)
 
 
-def test_model_probabilities_add_up():
-    import numpy as np
-    grams, _ = perplexity.ngrams([prose(i, 200) for i in range(5)])
-    levels = perplexity.kneser_ney(*np.unique(grams, return_counts=True))
-    for context in (grams[7] // perplexity.SYMBOLS, 12345):
-        nexts = context * perplexity.SYMBOLS + np.arange(perplexity.SYMBOLS)
-        assert np.exp(perplexity.lookup(levels, nexts)).sum() == pytest.approx(1, abs=1e-6)
+def plain_model(counts, order):
+    """Probability of each n-gram's last byte, with, without one and without any occurrence of it, by the definition."""
+    if order > 1:
+        shorter = plain_model(Counter(gram[1:] for gram in counts), order - 1)
+    taken = [0, *perplexity.discounts(*(sum(n == i for n in counts.values()) for i in range(1, 5)))]
+    off = lambda n: taken[min(n, 3)]
+    found = {}
+    for gram, n in counts.items():
+        nexts = [m for other, m in counts.items() if other[:-1] == gram[:-1]]
+        total, left = sum(nexts), sum(map(off, nexts))
+        lower, rest = (1 / 256, 1 / 256) if order == 1 else (shorter[gram[1:]][0], shorter[gram[1:]][n == 1])
+        without = (n - 1 - off(n - 1) + (left - off(n) + off(n - 1)) * rest) / (total - 1) if total > 1 else rest
+        found[gram] = ((n - off(n) + left * lower) / total, without, 1 / 256 if order == 1 else shorter[gram[1:]][1])
+    return found
+
+
+def test_perplexity_equals_the_definition(spark):
+    rows = [(0, prose(1, 30)), (1, "Привет, мир"), (2, "aaaa a"), (3, None), (4, ""), (5, prose(1, 30)), (6, prose(2, 25)), (7, "z")]
+    grams = {text: [(b"    " + text.encode())[i:i + 5] for i in range(len(text.encode()))] for _, text in rows if text}
+    counts = Counter(gram for own in grams.values() for gram in own)
+    model = plain_model(counts, 5)
+    wanted = {text: np.exp(-sum(np.log(model[gram][2 if own.count(gram) == counts[gram] else 1]) for gram in own) / len(split(text))) for text, own in grams.items()}
+    got = {r["doc_id"]: r["perplexity"] for r in perplexity.judge(documents(spark, rows)).collect()}
+    assert got == {i: pytest.approx(wanted[text]) if text else None for i, text in rows}
+
+
+def test_garbled_letters_of_any_script_are_rejected(spark):
+    def russian(text):
+        return "".join(chr(0x430 + ord(c) - 97) if c != " " else c for c in text)
+
+    rows = [(i, russian(prose(i, 150))) for i in range(60)]
+    rng = random.Random(5)
+    rows += [(100 + i, " ".join("".join(rng.sample(word, len(word))) for word in rows[i][1].split())) for i in range(3)]
+    got = {r["doc_id"]: r["kept"] for r in perplexity.judge(documents(spark, rows).withColumn("lang", F.lit("ru"))).collect()}
+    assert sum(got[i] for i in range(60)) >= 55 and not any(got[100 + i] for i in range(3))
+
+
+def test_quality_columns_equal_a_plain_restatement(spark):
+    rows = [*odd_documents()[:-1], (50, "a b c a b c a b"), (51, "# $x$ \n\n# $x$\n \n<é> é\n<é> é"), (52, "one\x0btwo\nthree\r\nthree\r\nthree\r")]
+    for row in perplexity.judge(documents(spark, rows)).collect():
+        text = dict(rows)[row["doc_id"]] or ""
+        own = split(text)
+        windows = [tuple(own[i:i + 3]) for i in range(len(own) - 2)]
+        repeated = {i + j for i, window in enumerate(windows) if windows.count(window) > 1 for j in range(3)} if len(own) < 1000 else None
+        lines = [line for line in text.split("\n") if split(line)]
+        assert (row["n_words"], row["word_chars"]) == (len(own), sum(map(len, own)))
+        assert (row["n_symbols"], row["n_dup_lines"]) == (sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)))
+        if repeated is not None:
+            assert row["n_repeat_words"] == len(repeated)
+            assert row["base_failed"] == (len(own) < 50 or 100 * len(repeated) > 50 * len(own))
+
+
+def test_quality_rules_without_any_text(spark):
+    for text in (None, ""):
+        got = perplexity.judge(documents(spark, [(1, text), (2, text), (2, text)])).collect()
+        assert len(got) == 3 and all(r["base_failed"] and not r["kept"] and r["perplexity"] is None for r in got)
 
 
 def test_targets_reshare_what_small_sources_leave(spark):
