@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstats import session
@@ -12,20 +14,26 @@ from clipstats import session
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def released_shuffles(spark: SparkSession):
+    """Give up the shuffle files of each query in this block as soon as it ends, instead of letting them pile up."""
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP, before)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and cut off from what made it.
 
     Later steps read the copy, also after executors are lost, so the shuffle
-    files behind it are given up at once instead of piling up.
+    files behind it are given up at once.
     """
-    spark = df.sparkSession
-    session.shared_dir(spark)
-    before = spark.conf.get(CLEANUP, "false")
-    spark.conf.set(CLEANUP, "true")
-    try:
+    session.shared_dir(df.sparkSession)
+    with released_shuffles(df.sparkSession):
         return df.select("*").checkpoint()
-    finally:
-        spark.conf.set(CLEANUP, before)
 
 
 def _to_least(links: DataFrame) -> DataFrame:
