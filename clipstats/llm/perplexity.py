@@ -145,7 +145,11 @@ def _surprise(texts: pa.Table, known: pa.Table) -> pa.Table:
 def surprises(docs: DataFrame) -> DataFrame:
     """``text_hash, surprise`` of each different text: the negative logarithm of its probability by a model of them all."""
     texts = distinct_texts(docs)
-    in_block = stored(count_ngrams(texts))
+    # As Parquet, sorted n-grams take a fraction of the room that a checkpoint's rows do.
+    path = f"{session.new_work_dir(docs.sparkSession, 'ngrams')}/counts"
+    with released_shuffles(docs.sparkSession):
+        count_ngrams(texts).sortWithinPartitions("block", "ngram").write.parquet(path)
+    in_block = docs.sparkSession.read.parquet(path)
     model = kneser_ney(stored(in_block.groupBy("ngram").agg(F.sum("n").alias("n"))))
     values = model.select("ngram", "n", F.col("p_without").cast("float"), F.col("p_unseen").cast("float"))
     known = in_block.select("block", "ngram").join(values, "ngram")
