@@ -50,11 +50,12 @@ def layers(spark: SparkSession, folder: str) -> Layers:
 
 
 def shared_layers(spark: SparkSession, folder: str) -> Layers:
-    """Lazy layers for reports that join several of them: the raw table is read and shuffled once.
+    """Lazy layers for reports that join several of them: most share one read and shuffle of the raw table.
 
     Spark reuses a shuffle only for equal plans, and each layer would take
     other columns out of it.  A condition that always holds, on a hash of all
-    columns, makes every layer ask for the same ones.
+    columns, makes every layer ask for the same ones.  A layer that a join
+    filters by key before the shuffle still reads for itself.
     """
     lay = layers(spark, folder)
     least = F.lit(-(2**63)).cast("long")
