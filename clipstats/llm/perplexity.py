@@ -10,6 +10,8 @@ text rises above it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +26,10 @@ from clipstats.operators.components import released_shuffles, stored
 ORDER = 5
 # Bytes of packed texts read at a time.
 PACKED_BYTES = 500_000
+# Parts of the corpus that are counted and scored one after the other, and about how many bytes of text share a block.
+PARTS = 4
+BLOCK_BYTES = 64_000_000
+AS_DIFFERENCES = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "false"}
 SYMBOL_MARKS = b"#*$%&|<>"
 MIN_WORDS = 50
 # Accepted distance from the quartiles, in interquartile ranges, and at least this share of the median.
@@ -49,22 +55,21 @@ def ngrams(lines: list[bytes], order: int = ORDER) -> tuple[np.ndarray, np.ndarr
     return numbers[keep[:len(numbers)]], sizes - order + 1
 
 
-def distinct_texts(docs: DataFrame) -> DataFrame:
-    """``text_hash, packed, block``: each text that isn't empty once, compressed, and the block that it lies in.
+def distinct_texts(docs: DataFrame, part: int, blocks: int) -> DataFrame:
+    """``text_hash, packed, size, block``: each text of one part that isn't empty once, compressed, and the block it lies in.
 
-    They are stored, so that blocks stay as they are.
+    Part and block depend on the text and the number of blocks alone, so they
+    are the same whenever the texts are read again.
     """
     def prepare():
         def apply(rows: dict) -> dict:
-            return {"packed": [pa.compress(utf8(text), "zstd", asbytes=True) for text in rows["text"]], "size": [len(utf8(t)) for t in rows["text"]]}
+            lines = [utf8(text) for text in rows["text"]]
+            return {"packed": [pa.compress(line, "zstd", asbytes=True) for line in lines], "size": [len(line) for line in lines]}
         return apply
 
-    texts = docs.where("text <> ''").select("text", F.xxhash64("text").alias("text_hash"))
+    texts = docs.where("text <> ''").select("text", F.xxhash64("text").alias("text_hash")).where(F.pmod("text_hash", F.lit(PARTS)) == part)
     packed = map_texts(texts, prepare, "packed binary, size int", carried=("text_hash",)).dropDuplicates(["text_hash"])
-    path = f"{session.new_work_dir(docs.sparkSession, 'texts')}/packed"
-    with released_shuffles(docs.sparkSession):
-        packed.withColumn("block", F.spark_partition_id()).write.option("compression", "none").parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return packed.withColumn("block", F.pmod("text_hash", F.lit(blocks)).cast("int"))
 
 
 def unpacked(packed: list[bytes], sizes: list[int]) -> list[bytes]:
@@ -84,10 +89,21 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
             return {name: np.concatenate(values) for name, values in made.items()}
         return apply
 
-    found = map_texts(texts.select("packed", "size", "block"), prepare, "block int, ngram long, n long", text="packed", limit=PACKED_BYTES)
+    found = map_texts(texts.select("packed", "size", "block").repartition("block"), prepare, "block int, ngram long, n long", text="packed", limit=PACKED_BYTES)
     return found.groupBy("block", "ngram").agg(F.sum("n").alias("n"))
 
 
+def kept_sorted(ngrams: DataFrame, path: str) -> DataFrame:
+    """``ngrams`` written to the shared folder and read again.
+
+    Sorted numbers are stored as differences, in a fraction of the room that
+    a checkpoint's rows take.
+    """
+    with released_shuffles(ngrams.sparkSession):
+        ngrams.sortWithinPartitions("ngram").write.options(**AS_DIFFERENCES).parquet(path)
+    return ngrams.sparkSession.read.parquet(path)
+
+
 def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     """What modified Kneser-Ney takes off counts of 1, 2 and 3 or more, from how many n-grams have counts of 1 to 4."""
     n1, n2, n3, n4 = (max(n, 1) for n in (n1, n2, n3, n4))
@@ -96,9 +112,11 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     return [min(max(value, 0.1), most) for value, most in zip(raw, (0.9, 1.9, 2.9))]
 
 
-def kneser_ney(counted: DataFrame, order: int = ORDER) -> DataFrame:
+def kneser_ney(counted: DataFrame, folder: str, order: int = ORDER) -> DataFrame:
     """``ngram, n, p, p_without, p_unseen`` from ``ngram, n``: the probability of each n-gram's last byte after the others.
 
+    The tables of all orders are kept in ``folder``.
+
     ``p_without`` leaves one occurrence of the n-gram out and ``p_unseen`` all
     of them, also in the shorter ones that it alone accounts for.  So a text
     isn't judged by what only itself has taught the model.  Below the top level
@@ -106,7 +124,8 @@ def kneser_ney(counted: DataFrame, order: int = ORDER) -> DataFrame:
     """
     if order > 1:
         shorter = F.col("ngram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1).cast("long"))
-        below = kneser_ney(stored(counted.groupBy(shorter.alias("ngram")).agg(F.count("*").alias("n"))), order - 1)
+        fewer = counted.groupBy(shorter.alias("ngram")).agg(F.count("*").alias("n"))
+        below = kneser_ney(kept_sorted(fewer, f"{folder}/counts{order - 1}"), folder, order - 1)
     taken = discounts(*counted.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first())
 
     def off(n):
@@ -124,10 +143,9 @@ def kneser_ney(counted: DataFrame, order: int = ORDER) -> DataFrame:
     p = (n - off(n) + F.col("left") * F.col("lower")) / F.col("total")
     rest = F.when(n == 1, F.col("lower_without")).otherwise(F.col("lower"))
     without = (n - 1 - off(n - 1) + (F.col("left") - off(n) + off(n - 1)) * rest) / (F.col("total") - 1)
-    return stored(rows.select(
-        "ngram", "n", p.alias("p"), F.when(F.col("total") > 1, without).otherwise(rest).alias("p_without"),
-        F.col("lower_without").alias("p_unseen"),
-    ))
+    return kept_sorted(rows.select("ngram", "n", *[value.cast("float").alias(name) for name, value in {
+        "p": p, "p_without": F.when(F.col("total") > 1, without).otherwise(rest), "p_unseen": F.col("lower_without"),
+    }.items()]), f"{folder}/model{order}")
 
 
 def _surprise(texts: pa.Table, known: pa.Table) -> pa.Table:
@@ -143,17 +161,23 @@ def _surprise(texts: pa.Table, known: pa.Table) -> pa.Table:
 
 
 def surprises(docs: DataFrame) -> DataFrame:
-    """``text_hash, surprise`` of each different text: the negative logarithm of its probability by a model of them all."""
-    texts = distinct_texts(docs)
-    # As Parquet, sorted n-grams take a fraction of the room that a checkpoint's rows do.
-    path = f"{session.new_work_dir(docs.sparkSession, 'ngrams')}/counts"
-    with released_shuffles(docs.sparkSession):
-        count_ngrams(texts).sortWithinPartitions("block", "ngram").write.parquet(path)
-    in_block = docs.sparkSession.read.parquet(path)
-    model = kneser_ney(stored(in_block.groupBy("ngram").agg(F.sum("n").alias("n"))))
-    values = model.select("ngram", "n", F.col("p_without").cast("float"), F.col("p_unseen").cast("float"))
-    known = in_block.select("block", "ngram").join(values, "ngram")
-    return stored(texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_surprise, "text_hash long, surprise double"))
+    """``text_hash, surprise`` of each different text: the negative logarithm of its probability by a model of them all.
+
+    Texts are read anew for each part of them, to count and to score, so that
+    only a part is ever shuffled at a time and no copy of the corpus is kept.
+    """
+    folder = session.new_work_dir(docs.sparkSession, "ngrams")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = PARTS * (size // (PARTS * BLOCK_BYTES) + 1)
+    in_block = [kept_sorted(count_ngrams(distinct_texts(docs, part, blocks)), f"{folder}/part{part}") for part in range(PARTS)]
+    counted = reduce(DataFrame.union, in_block).groupBy("ngram").agg(F.sum("n").alias("n"))
+    model = kneser_ney(kept_sorted(counted, f"{folder}/counts{ORDER}"), folder).drop("p")
+    scored = []
+    for part, own in enumerate(in_block):
+        known = own.select("block", "ngram").join(model, "ngram")
+        texts = distinct_texts(docs, part, blocks)
+        scored.append(stored(texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_surprise, "text_hash long, surprise double")))
+    return reduce(DataFrame.union, scored)
 
 
 def repeated_words(texts: list[str | None], width: int = 3) -> np.ndarray:
