@@ -2,13 +2,16 @@
 
 The symbols of many words lie in one flat array.  A round looks up all
 neighbouring pairs by binary search in the sorted merge table and merges the
-lowest-ranked pair of every word at once.  Texts repeat most of their words,
-so each worker process keeps the ids of words it has seen.
+lowest-ranked pair of every word at once.  A very long word takes thousands of
+rounds, so there the places of each pair are kept from round to round.  Texts
+repeat most of their words, so each worker process keeps the ids of words it
+has seen.
 """
 
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import os
 from functools import lru_cache
@@ -24,8 +27,12 @@ from clipstats.llm.batches import map_texts
 # How byte-level vocabularies split a text into words.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 UNRANKED = np.iinfo(np.int64).max
+# Marks a place whose symbol was merged into the one before it.
+NO_SYMBOL = (1 << 31) - 1
 # Words whose ids a worker process keeps; beyond, it starts anew.
 KEPT_WORDS = 1_000_000
+# Bytes from which a word is merged on its own.
+LONG_WORD = 2_000
 
 
 def byte_letters() -> list[str]:
@@ -75,16 +82,62 @@ class ByteBpe:
         self.sizes = np.ones(len(self.added), np.int64)
         self.starts = np.arange(len(self.added))
 
+    def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each pair of symbols stands in the merge table, and whether it does."""
+        pairs = (left << 32) | right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return at, self.pairs[at] == pairs
+
+    def merge_long(self, word: bytes) -> np.ndarray:
+        """The ids of one word; a round touches only the pairs that it merges and their neighbours."""
+        size = len(word)
+        # Place ``size`` stands for what lies before and after the word; no pair holds its symbol.
+        symbols = np.append(self.byte_ids[np.frombuffer(word, np.uint8)], NO_SYMBOL)
+        after, before = np.append(np.arange(1, size + 1), size), np.append(np.arange(-1, size - 1), size)
+        before[0] = size
+        waiting, places = [], {}
+
+        def note(begins: np.ndarray) -> None:
+            at, known = self.find(symbols[begins], symbols[after[begins]])
+            order = np.argsort(self.ranks[at[known]], kind="stable")
+            begins, at = begins[known][order], at[known][order]
+            cuts = np.flatnonzero(np.diff(at)) + 1
+            for entry, own in zip(at[np.append(0, cuts)].tolist() if len(at) else (), np.split(begins, cuts)):
+                if entry not in places:
+                    heapq.heappush(waiting, (int(self.ranks[entry]), entry))
+                places.setdefault(entry, []).append(own)
+
+        note(np.arange(size))
+        while waiting:
+            _, entry = heapq.heappop(waiting)
+            begins = np.unique(np.concatenate(places.pop(entry)))
+            # Earlier rounds may have changed a noted pair.
+            begins = begins[(symbols[begins] << 32) | symbols[after[begins]] == self.pairs[entry]]
+            if not len(begins):
+                continue
+            # In a row of equal symbols pairs overlap; every other one is merged.
+            index = np.arange(len(begins))
+            fresh = np.append(True, after[begins[:-1]] != begins[1:])
+            begins = begins[(index - np.maximum.accumulate(np.where(fresh, index, 0))) % 2 == 0]
+            gone = after[begins]
+            symbols[begins], symbols[gone] = self.merged[entry], NO_SYMBOL
+            after[begins] = after[gone]
+            before[after[begins]] = begins
+            before[size] = size
+            note(np.unique(np.concatenate((begins, before[begins]))))
+        return symbols[symbols != NO_SYMBOL]
+
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in one array, and how many each word has."""
+        long = {i: self.merge_long(word) for i, word in enumerate(words) if len(word) >= LONG_WORD}
+        ended = [(np.full(len(ids), i), ids) for i, ids in long.items()]
+        words = [b"" if i in long else word for i, word in enumerate(words)]
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         word = np.repeat(np.arange(len(words)), sizes)
-        ended = []
         while len(symbols):
-            pairs = (symbols[:-1] << 32) | symbols[1:]
-            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-            known = (self.pairs[at] == pairs) & (word[1:] == word[:-1])
+            at, known = self.find(symbols[:-1], symbols[1:])
+            known &= word[1:] == word[:-1]
             rank = np.append(np.where(known, self.ranks[at], UNRANKED), UNRANKED)
             first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
             lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(word))))

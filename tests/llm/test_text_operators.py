@@ -46,6 +46,8 @@ def test_tokens_equal_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
     rows = [*odd_documents(), (20, "<|endoftext|>a <|endoftext|>"), (21, "aaaaaaa" * 40 + "  \n\n  don't I'LL 12345 ..!?")]
+    # Words far longer than any real one, made up of few and of many different pairs.
+    rows += [(22, "one " + "aab" * 3_000 + " two " + "=-" * 2_500 + "="), (23, "".join(chr(97 + i * i * 7 % 1009 % 26) for i in range(100_000)))]
     wanted = {i: library.encode(t or "", add_special_tokens=False).ids for i, t in rows}
     encoded = bpe.encode(documents(spark, rows), path)
     assert {r["doc_id"]: r["ids"] for r in encoded.collect()} == wanted
