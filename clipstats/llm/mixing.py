@@ -152,21 +152,21 @@ def mixed_documents(docs: DataFrame, weights: tuple = (3, 1, 2), share: float =
     told apart by their whole content, so that ids may be null or shared; equal
     rows are taken one by one.
     """
-    keyed = docs.withColumn("_row", row_key(docs))
-    sized = stored(word_counts(keyed.select(F.col("_row").alias("doc_id"), "source", "text")))
+    # Documents and runs are one column each, so that no names can clash.
+    rows = docs.select(row_key(docs).alias("row"), F.struct("*").alias("doc"))
+    sized = stored(word_counts(rows.select(F.col("row").alias("doc_id"), "doc.source", "doc.text")))
     planned = stored(targets(sized, weights, share, most))
     runs = mix(sized, planned, sized.count()).groupBy(F.col("doc_id").alias("of_row"), "epoch", "offset", "size").agg(
         F.min("first_word").alias("from_word"), F.sum("n_words").alias("n_taken")
     )
-    # One column, so that none of the documents' own can clash.
-    runs = runs.select(F.struct("*").alias("_run"))
-    run = F.col("_run")
+    runs = runs.select(F.struct("*").alias("run"))
+    run, doc = F.col("run"), F.col("doc")
     start, taken = (run["from_word"] + 1).cast("int"), run["n_taken"].cast("int")
-    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), start, taken)
-    text = F.when(taken == run["size"], F.col("text")).otherwise(F.array_join(words, " "))
+    words = F.slice(F.regexp_extract_all(doc["text"], F.lit(WORD), F.lit(0)), start, taken)
+    text = F.when(taken == run["size"], doc["text"]).otherwise(F.array_join(words, " "))
     made = {"text": text}
     if "n_chars" in docs.columns:
         made["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
-    return keyed.dropDuplicates(["_row"]).join(runs, F.col("_row") == run["of_row"]).select(
-        *[made.get(name, F.col(name)).alias(name) for name in docs.columns]
+    return rows.dropDuplicates(["row"]).join(runs, F.col("row") == run["of_row"]).select(
+        *[made.get(name, doc[name]).alias(name) for name in docs.columns]
     )

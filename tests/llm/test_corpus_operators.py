@@ -281,3 +281,15 @@ def test_pipeline_stages_tell_rows_with_null_or_shared_ids_apart(spark, scratch)
     assert Counter((r["doc_id"], r["text"]) for r in rest.collect()) == wanted
     taken = sum(r["taken"] for r in mixing.taken_words(docs.withColumn("doc_id", F.monotonically_increasing_id())).collect())
     assert sum(len(split(r["text"])) for r in corpus_pipeline.mixed_sources(spark, docs, scratch).collect()) == taken
+
+
+@pytest.mark.parametrize("rows", [[], [(i % 9, prose(i % 9, 150)) for i in range(12)] + [(20, None), (21, "")]], ids=["none", "some"])
+def test_pipeline_keeps_further_columns_of_any_name(spark, scratch, rows):
+    clashing = ["_row", "row", "doc", "group", "others", "taken", "size", "n_words", "keys"]
+    docs = documents(spark, rows).select("doc_id", "text", "lang", "source", "n_chars", *[F.lit(name).alias(name) for name in clashing])
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        before = docs.columns
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/{number}")
+        docs = spark.read.schema(docs.schema).parquet(f"{scratch}/{number}")
+        assert spark.read.parquet(f"{scratch}/{number}").columns == before
+        assert all(r[c] == c for r in docs.collect() for c in clashing)
