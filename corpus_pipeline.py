@@ -17,24 +17,33 @@ from clipstats.llm.samples import row_key
 from clipstats.sources.tables import read_table
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``row, doc``: each document whole, with its key; so its columns may have any names."""
+    return docs.select(row_key(docs).alias("row"), F.struct("*").alias("doc"))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the text rules and lie in their language's perplexity band."""
-    keyed = docs.withColumn("_row", row_key(docs))
-    judged = perplexity.judge(keyed.select(F.col("_row").alias("doc_id"), "text", "lang"))
-    kept = judged.where("kept").select(F.col("doc_id").alias("_row"))
-    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
+    """Documents that pass the text rules and lie in their language's perplexity band.
+
+    A null or empty text has no words and goes; an empty table stays empty.
+    """
+    rows = keyed(docs)
+    judged = perplexity.judge(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.lang"))
+    return rows.join(judged.where("kept").select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id, one without id only if none has any."""
-    keyed = docs.withColumn("_row", row_key(docs))
-    found = simhash.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), width=3, distance=3)
-    groups = found.groupBy(F.col("doc_id").alias("_row")).agg(F.min("component_id").alias("_group"))
-    order = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_row")
-    first = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("_group").agg(F.min(order).alias("_first"))
+    """One document of each group of near duplicates: that with the smallest id, one without id only if none has any.
+
+    Null and empty texts are one group; an empty table stays empty.
+    """
+    rows = keyed(docs)
+    found = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), width=3, distance=3)
+    groups = found.groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("group"))
+    order = F.struct(F.col("doc.doc_id").isNull().alias("without"), "doc.doc_id", "row")
+    first = rows.select("row", order.alias("order")).join(groups, "row").groupBy("group").agg(F.min("order").alias("first"))
     # Equal rows share a key, and one of them is enough.
-    chosen = keyed.join(first.select("_first._row"), "_row", "left_semi").dropDuplicates(["_row"])
-    return chosen.select(*docs.columns)
+    return rows.join(first.select("first.row"), "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
