@@ -2,25 +2,75 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import codecs
+from collections.abc import Iterator
+from itertools import chain, groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
-
-from clipstats.sources.landing import array_elements
-
-
-def _elements(content: str) -> list[str] | None:
-    try:
-        return array_elements(content)
-    except ValueError:
-        return None
 
-
-@F.pandas_udf(ArrayType(StringType()))
-def readable_records(contents: pd.Series) -> pd.Series:
-    """The records of each file's JSON array; null for content that is none."""
-    return contents.map(_elements, na_action="ignore")
+from clipstats.sources.landing import read_elements
+
+# Bytes of a landing file that are handed on at once; Spark puts up to 10,000 such pieces in a batch.
+PIECE_BYTES = 4096
+# Characters of records that are returned at once; a longer record comes alone.
+BATCH_CHARS = 2_000_000
+
+
+def _numbered_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, bytes | None]]:
+    """Each piece with its file's number; a file's first piece has the place 0, and content that is null none."""
+    number = 0
+    for batch in batches:
+        for file, place, piece in zip(*(column.to_pylist() for column in batch.columns)):
+            number += not place
+            yield number, file, piece
+
+
+def _file_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bool, str | None]]:
+    for _, pieces in groupby(_numbered_pieces(batches), key=lambda row: row[0]):
+        _, file, first = next(pieces)
+        records, unreadable = 0, first is None
+        if not unreadable:
+            try:
+                for record in read_elements(codecs.iterdecode(chain([first], (piece for _, _, piece in pieces)), "utf-8")):
+                    records += 1
+                    yield file, False, record
+            except ValueError:
+                unreadable = True
+        if unreadable or not records:
+            yield file, unreadable, None
+
+
+def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names, rows, size = ["source_file", "unreadable", "record"], [], 0
+    kinds = [pa.string(), pa.bool_(), pa.string()]
+    for row in _file_records(batches):
+        rows.append(row)
+        size += len(row[2] or "")
+        if size >= BATCH_CHARS:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+
+def landed_records(landing_files: DataFrame) -> DataFrame:
+    """``source_file, unreadable, record``: the records in each landing file's JSON array.
+
+    A file without records gives one row without a record.  So does content
+    that is no JSON array, after the records before its damage; only that row
+    is marked ``unreadable``.  Python gets files in small pieces and holds a
+    few records at a time, however large files are.
+    """
+    # As a lambda's argument, the bytes aren't copied again for each piece.
+    pieces = F.transform(F.array(F.col("content").cast("binary")), lambda content: F.transform(
+        F.sequence(F.lit(0), F.floor(F.length(content) / PIECE_BYTES).cast("int")),
+        lambda place: F.substring(content, place * PIECE_BYTES + 1, F.lit(PIECE_BYTES)),
+    ))[0]
+    return landing_files.select("source_file", F.posexplode_outer(pieces).alias("place", "piece")).mapInArrow(
+        _record_batches, "source_file string, unreadable boolean, record string"
+    )
 
 
 def record_key(record: Column) -> Column:
@@ -29,10 +79,7 @@ def record_key(record: Column) -> Column:
 
 
 def _both_sides(landing_files: DataFrame, raw: DataFrame) -> DataFrame:
-    # A file without records, or that can't be read, still gives a row.
-    landed = landing_files.select("source_file", readable_records("content").alias("_records")).select(
-        "source_file", F.col("_records").isNull().alias("unreadable"), F.lit(True).alias("landed"), F.explode_outer("_records").alias("record")
-    )
+    landed = landed_records(landing_files).select("source_file", "unreadable", F.lit(True).alias("landed"), "record")
     stored = raw.select("source_file", F.lit(False).alias("unreadable"), F.lit(False).alias("landed"), F.col("raw_payload").alias("record"))
     return landed.union(stored).withColumn("key", F.when(F.col("record").isNotNull(), record_key(F.col("record"))))
 
@@ -60,18 +107,24 @@ def raw_table_differences(landing_files: DataFrame, raw: DataFrame) -> DataFrame
         F.when(F.col("_unreadable"), "unreadable").when(~F.col("_landed"), "not_landed")
         .when(F.col("stored_records") == 0, "not_loaded").otherwise("different")
     )
+    # Unreadable content has no records, whatever stands before its damage.
+    none = F.lit(0).cast("long")
     return files.where("_unreadable or missing_records > 0 or unlanded_records > 0").select(
-        "source_file", "landed_records", "stored_records", "missing_records", "unlanded_records", status.alias("status")
+        "source_file", F.when(F.col("_unreadable"), none).otherwise(F.col("landed_records")).alias("landed_records"), "stored_records",
+        F.when(F.col("_unreadable"), none).otherwise(F.col("missing_records")).alias("missing_records"),
+        F.when(F.col("_unreadable"), F.col("stored_records")).otherwise(F.col("unlanded_records")).alias("unlanded_records"),
+        status.alias("status"),
     )
 
 
 def differing_records(landing_files: DataFrame, raw: DataFrame, differences: DataFrame) -> DataFrame:
     """``source_file, side, record``: each record that only one ``side`` (``landed`` or ``stored``) holds.
 
-    Only the files named in ``differences`` are compared record by record.
+    Only the files named in ``differences``, as :func:`raw_table_differences`
+    returns them, are compared record by record.
     """
-    files = differences.select("source_file")
-    rows = _both_sides(landing_files.join(files, "source_file", "left_semi"), raw.join(files, "source_file", "left_semi"))
+    readable = differences.where("status <> 'unreadable'")
+    rows = _both_sides(landing_files.join(readable, "source_file", "left_semi"), raw.join(differences, "source_file", "left_semi"))
     return rows.where("key is not null").groupBy("source_file", "key").agg(
         F.min("record").alias("record"), F.bool_or("landed").alias("_landed"), F.bool_and("landed").alias("_only_landed")
     ).where("_only_landed or not _landed").select(

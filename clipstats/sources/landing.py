@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -141,24 +142,73 @@ def date_paths(spark: SparkSession, root: str, dates=None, entity: str = "videos
 _SPACE = re.compile(r"[ \t\r\n]*")
 
 
-def array_elements(text: str) -> list[str]:
-    """The elements of a JSON array, each with the text it has there; anything else is an error."""
-    decoder, out = json.JSONDecoder(), []
-    skip = lambda at: _SPACE.match(text, at).end()
-    at, mark = skip(0), "["
-    if text[at:at + 1] != mark:
+# So close to the end of a text that goes on, a number, a word or an escape may be cut off.
+_CUT_OFF = 16
+
+
+def read_elements(parts: Iterable[str]) -> Iterator[str]:
+    """The elements of a JSON array, each with the text it has there; anything else is an error.
+
+    The array's text comes in parts.  Only the element being read and the part
+    it ends in are held, so arrays may be of any length.
+    """
+    decoder, parts, text, at = json.JSONDecoder(), iter(parts), "", 0
+
+    def read_on() -> bool:
+        """Add at least as much text as is left, so that the time for a long element grows with its length."""
+        nonlocal text, at
+        held, size = [text[at:]], 0
+        for part in parts:
+            held.append(part)
+            size += len(part)
+            if size > len(held[0]):
+                break
+        if size:
+            text, at = "".join(held), 0
+        return size > 0
+
+    def following() -> str:
+        """The next character that is no white space; empty at the end."""
+        nonlocal at
+        at = _SPACE.match(text, at).end()
+        while at == len(text) and read_on():
+            at = _SPACE.match(text, at).end()
+        return text[at:at + 1]
+
+    if following() != "[":
         raise ValueError(f"not a JSON array: {text[:80]}")
-    if text.startswith("]", skip(at + 1)):
-        mark = "]"
+    at += 1
+    mark = following()
     while mark != "]":
-        start = skip(at + 1)
-        _, stop = decoder.raw_decode(text, start)
-        out.append(text[start:stop])
-        at = skip(stop)
-        mark = text[at:at + 1]
-        if mark not in ("]", ",") or (mark == "]" and text[at + 1:].strip()):
-            raise ValueError(f"damaged JSON array near: {text[stop:stop + 80]}")
-    return out
+        damage = None
+        try:
+            _, stop = decoder.raw_decode(text, at)
+            known = stop
+        except json.JSONDecodeError as error:
+            damage, known = error, len(text) if error.msg.startswith("Unterminated string") else error.pos
+        if known + _CUT_OFF > len(text) and read_on():
+            continue
+        if damage:
+            raise damage
+        yield text[at:stop]
+        at = stop
+        mark = following()
+        if mark not in ("]", ","):
+            raise ValueError(f"damaged JSON array near: {text[at:at + 80]}")
+        if mark == ",":
+            at += 1
+            following()
+    at += 1
+    while not text[at:].strip():
+        at = len(text)
+        if not read_on():
+            return
+    raise ValueError(f"text after a JSON array: {text[at:at + 80]}")
+
+
+def array_elements(text: str) -> list[str]:
+    """The elements of a JSON array, each with the text it has there; anything else is an error."""
+    return list(read_elements([text]))
 
 
 @F.pandas_udf(ArrayType(StringType()))

@@ -5,6 +5,7 @@ import json
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,20 @@ def test_differences_between_landed_and_stored_records(spark):
     ])
 
 
+def test_long_arrays_are_read_in_parts():
+    records = [json.dumps({"id": n, "text": "é🎮 },{" * (n % 7)}, ensure_ascii=n % 2 == 0) for n in range(3000)]
+    content, taken = f" [ {' , '.join(records)} ] ".encode(), []
+
+    def batches():
+        for place, start in enumerate(range(0, len(content), 50)):
+            taken.append(place)
+            yield pa.RecordBatch.from_pydict({"source_file": ["f"], "place": [place], "piece": [content[start:start + 50]]})
+
+    got = reconcile._file_records(batches())
+    assert next(got) == ("f", False, records[0]) and len(taken) < 5
+    assert [record for _, _, record in got] == records[1:] and len(taken) > 1000
+
+
 def test_catch_up_appends_what_is_missing_once(spark, scratch):
     days = ["2026-08-01", "2026-08-02", "2026-08-03"]
     views = dict(zip(days, (100, 150, 190)))
