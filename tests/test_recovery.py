@@ -80,6 +80,23 @@ def test_long_arrays_are_read_in_parts():
     assert [record for _, _, record in got] == records[1:] and len(taken) > 1000
 
 
+def test_differences_of_files_longer_than_a_piece(spark):
+    day = "2026-08-01"
+    records = [record(f"v{n}", day, n, description="é🎮" * (n % 5)) for n in range(60)] + [record("long", day, 1, description="日本" * 9000)]
+    whole = array(*records)
+    assert len(whole) > 9 * reconcile.PIECE_BYTES
+    files = files_of(spark, [(day, 1, whole), (day, 2, whole[:-1]), (day, 3, whole + " x"), (day, 4, whole)])
+    raw = raw_of(spark, [(text, day, n) for n in (1, 2, 4) for text in records[n // 4:]])
+    found = reconcile.raw_table_differences(files, raw)
+    # What stands before the damage of an unreadable file is no record.
+    assert {tuple(r) for r in found.collect()} == {
+        (key(day, 2), 0, 61, 0, 61, "unreadable"), (key(day, 3), 0, 0, 0, 0, "unreadable"), (key(day, 4), 61, 60, 1, 0, "different"),
+    }
+    assert Counter(map(tuple, reconcile.differing_records(files, raw, found).collect())) == Counter(
+        [(key(day, 2), "stored", text) for text in records] + [(key(day, 4), "landed", records[0])]
+    )
+
+
 def test_catch_up_appends_what_is_missing_once(spark, scratch):
     days = ["2026-08-01", "2026-08-02", "2026-08-03"]
     views = dict(zip(days, (100, 150, 190)))
