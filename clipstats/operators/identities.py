@@ -40,30 +40,40 @@ def title_grams(title: Column) -> Column:
 
 
 def _similar_titles(titles: DataFrame, least: float) -> DataFrame:
-    """``channel_id, title, earlier_title, similarity`` of a channel's titles that are similar and in use earlier.
+    """``channel_id, title, first_at, earlier_title, similarity`` of a channel's titles that are similar and in use earlier.
 
     Two sets that share enough elements also share one among the rarest of
     each, so titles meet on those only, and no pair of at least this
-    similarity is missed.
+    similarity is missed.  Titles travel as text, without their sequences, which
+    take ten times the room, but with a 64-bit mark: each sequence sets one bit,
+    so two titles have at least as many sequences of their own as bits differ.
+    Few pairs pass that test, and only their sequences are compared.
     """
-    grams = titles.select("*", F.explode("grams").alias("gram"))
+    grams = titles.select("channel_id", "title", "first_at", F.explode(title_grams(F.col("title"))).alias("gram"))
     counts = grams.groupBy("channel_id", "gram").agg(F.count(F.lit(1)).alias("n"))
-    prefix = F.size("grams") - F.ceil(F.size("grams") * least - 1e-9) + 1
-    rarest = grams.join(counts, ["channel_id", "gram"]).groupBy("channel_id", "title").agg(
+    prefix = F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1
+    rarest = grams.join(counts, ["channel_id", "gram"]).groupBy("channel_id", "title", "first_at").agg(
         F.sort_array(F.collect_list(F.struct("n", "gram")))["gram"].alias("ordered"),
-        F.any_value("grams").alias("grams"), F.any_value("first_at").alias("first_at"),
-    ).select("*", F.explode(F.slice("ordered", F.lit(1), prefix.cast("int"))).alias("gram")).drop("ordered")
+        F.bit_or(F.expr("shiftleft(1L, cast(xxhash64(gram) & 63 as int))")).alias("mark"),
+    ).withColumn("size", F.size("ordered")).select(
+        "channel_id", "title", "first_at", "size", "mark", F.posexplode(F.slice("ordered", F.lit(1), prefix.cast("int"))).alias("place", "gram")
+    )
     earlier = rarest.select(
-        "channel_id", "gram", F.col("title").alias("earlier_title"), F.col("grams").alias("_grams"), F.col("first_at").alias("_first")
+        "channel_id", "gram", F.col("title").alias("earlier_title"), F.col("first_at").alias("_first"), F.col("size").alias("_size"),
+        F.col("place").alias("_place"), F.col("mark").alias("_mark"),
+    )
+    both = F.col("size") + F.col("_size")
+    needed = both * (least / (1 + least)) - 1e-6
+    differing = F.bit_count(F.col("mark").bitwiseXOR(F.col("_mark")))
+    near = (
+        (F.col("_first") < F.col("first_at")) & (F.col("title") != F.col("earlier_title")) & (differing <= both - 2 * needed)
+        & (F.least(F.col("size") - F.col("place"), F.col("_size") - F.col("_place")) >= needed)
     )
-    shared = F.size(F.array_intersect("grams", "_grams"))
-    either = F.size("grams") + F.size("_grams") - shared
-    return rarest.join(earlier, ["channel_id", "gram"]).where(
-        (F.col("_first") < F.col("first_at")) & (F.col("title") != F.col("earlier_title"))
-        & (F.least(F.size("grams"), F.size("_grams")) >= least * F.greatest(F.size("grams"), F.size("_grams")) - 1e-9)
-    ).select("channel_id", "title", "first_at", "earlier_title", (shared / either).alias("similarity")).where(
-        F.col("similarity") >= least
-    ).distinct()
+    # Spark may test the similarity first, so the comparison itself waits for the cheap test.
+    shared = F.when(near, F.size(F.array_intersect(title_grams(F.col("title")), title_grams(F.col("earlier_title")))))
+    return rarest.join(earlier, ["channel_id", "gram"]).where(near).select(
+        "channel_id", "title", "first_at", "earlier_title", (shared / (both - shared)).alias("similarity")
+    ).where(F.col("similarity") >= least).distinct()
 
 
 def reuploaded_videos(videos: DataFrame, least: float = 0.8) -> DataFrame:
@@ -90,7 +100,7 @@ def reuploaded_videos(videos: DataFrame, least: float = 0.8) -> DataFrame:
     again = rows.where("_same is not null").select("video_id", "_same", "channel_id", F.lit(1.0).alias("similarity"))
 
     first = rows.where("_same is null")
-    titles = first.groupBy("channel_id", "title").agg(F.min("at").alias("first_at")).withColumn("grams", title_grams(F.col("title")))
+    titles = first.groupBy("channel_id", "title").agg(F.min("at").alias("first_at"))
     similar = _similar_titles(titles, least)
     nearest = Window.partitionBy("channel_id", "title")
     similar = similar.withColumn("_most", F.max("similarity").over(nearest)).where("similarity = _most")

@@ -10,6 +10,8 @@ import pytest
 from clipstats.operators import identities, listings, returning
 from clipstats.operators.components import connected_components
 
+VIDEOS = "video_id string, channel_id string, video_title string, published_at timestamp_ntz, metadata_last_updated_date date"
+
 
 def test_identities_follow_chains_of_ids_and_titles(spark):
     rng = random.Random(7)
@@ -51,7 +53,7 @@ def test_reuploads_equal_comparing_all(spark):
         title = rng.choice([title, title.upper(), f"  {title}\t"])
         rows.append((f"v{rng.randrange(10**6)}", rng.choice(["c1", "c1", "c2"]), title, day + dt.timedelta(hours=rng.randrange(80)), day.date()))
     rows += [(None, "c1", "Live", day, None), ("x1", None, "Live", day, None), ("x2", "c1", None, day, None), ("x3", "c1", "Live", None, None)]
-    videos = spark.createDataFrame(rows, "video_id string, channel_id string, video_title string, published_at timestamp_ntz, metadata_last_updated_date date")
+    videos = spark.createDataFrame(rows, VIDEOS)
 
     def grams(title):
         text = re.sub(r"\s+", " ", title).strip().lower()
@@ -70,6 +72,19 @@ def test_reuploads_equal_comparing_all(spark):
     assert {s for _, _, s, _ in wanted.values()} > {1.0}
 
 
+def test_titles_are_shuffled_without_their_sequences(spark):
+    videos = spark.createDataFrame([("v", "c", "Live", dt.datetime(2026, 7, 1), dt.date(2026, 7, 1))], VIDEOS)
+    found, plans = [], [identities.reuploaded_videos(videos)._jdf.queryExecution().sparkPlan()]
+    joined = 0
+    while plans:
+        plan = plans.pop()
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+        if "Join" in plan.nodeName():
+            joined += 1
+            found += [plan.children().apply(i).schema().simpleString() for i in range(2)]
+    assert joined >= 4 and not [schema for schema in found if "array<" in schema]
+
+
 def fewest_moves(old, new):
     """The least number of shared ids to take out, by trying all choices."""
     shared = [v for v in new if v in old]
