@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from clipstats.sources.landing import read_elements
 
-# Bytes of a landing file that are handed on at once; Spark puts up to 10,000 such pieces in a batch.
-PIECE_BYTES = 4096
+# Bytes of a landing file that are handed on at once; Spark puts up to 10,000 such pieces, 5 MB, in a batch.
+PIECE_BYTES = 512
 # Characters of records that are returned at once; a longer record comes alone.
 BATCH_CHARS = 2_000_000
 
@@ -55,6 +55,16 @@ def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
 
+def file_pieces(landing_files: DataFrame) -> DataFrame:
+    """``source_file, place, piece``: each file's content as bytes, cut into short pieces that follow each other."""
+    # As a lambda's argument, the bytes aren't copied again for each piece.
+    pieces = F.transform(F.array(F.col("content").cast("binary")), lambda content: F.transform(
+        F.sequence(F.lit(0), F.floor(F.length(content) / PIECE_BYTES).cast("int")),
+        lambda place: F.substring(content, place * PIECE_BYTES + 1, F.lit(PIECE_BYTES)),
+    ))[0]
+    return landing_files.select("source_file", F.posexplode_outer(pieces).alias("place", "piece"))
+
+
 def landed_records(landing_files: DataFrame) -> DataFrame:
     """``source_file, unreadable, record``: the records in each landing file's JSON array.
 
@@ -63,14 +73,7 @@ def landed_records(landing_files: DataFrame) -> DataFrame:
     is marked ``unreadable``.  Python gets files in small pieces and holds a
     few records at a time, however large files are.
     """
-    # As a lambda's argument, the bytes aren't copied again for each piece.
-    pieces = F.transform(F.array(F.col("content").cast("binary")), lambda content: F.transform(
-        F.sequence(F.lit(0), F.floor(F.length(content) / PIECE_BYTES).cast("int")),
-        lambda place: F.substring(content, place * PIECE_BYTES + 1, F.lit(PIECE_BYTES)),
-    ))[0]
-    return landing_files.select("source_file", F.posexplode_outer(pieces).alias("place", "piece")).mapInArrow(
-        _record_batches, "source_file string, unreadable boolean, record string"
-    )
+    return file_pieces(landing_files).mapInArrow(_record_batches, "source_file string, unreadable boolean, record string")
 
 
 def record_key(record: Column) -> Column:

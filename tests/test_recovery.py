@@ -80,6 +80,16 @@ def test_long_arrays_are_read_in_parts():
     assert [record for _, _, record in got] == records[1:] and len(taken) > 1000
 
 
+def test_python_gets_long_files_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes], "text": [sum(map(len, batch["piece"].to_pylist()))]})
+
+    files = spark.range(1).select(F.lit("f").alias("source_file"), F.repeat(F.lit("é"), F.lit(10_000_000)).alias("content"))
+    got = reconcile.file_pieces(files).mapInArrow(sizes, "bytes long, text long").collect()
+    assert sum(r["text"] for r in got) == 20_000_000 and max(r["bytes"] for r in got) < 6_000_000
+
+
 def test_differences_of_files_longer_than_a_piece(spark):
     day = "2026-08-01"
     records = [record(f"v{n}", day, n, description="é🎮" * (n % 5)) for n in range(60)] + [record("long", day, 1, description="日本" * 9000)]
