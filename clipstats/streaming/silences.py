@@ -36,8 +36,9 @@ def watch_silences(spark: SparkSession, source: DataFrame, root: str, checkpoint
     row corrects or withdraws an alert, and neither order, repeats nor restarts
     change the outcome.  A micro-batch writes the videos that it changed under
     ``root/seen`` and all alerts, also of videos without new rows, to
-    ``root/alerts/batch=N``.  Rows without a video or extraction time are
-    ignored.
+    ``root/alerts/batch=N``; one that changed no video, as from an empty file,
+    doesn't publish the same alerts again.  Rows without a video or extraction
+    time are ignored.
     """
     use_rocksdb_state(spark)
     seen = f"{root}/seen"
@@ -46,6 +47,8 @@ def watch_silences(spark: SparkSession, source: DataFrame, root: str, checkpoint
 
     def publish(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{seen}/batch={batch}")
+        if spark.read.schema(SEEN_TABLE).parquet(f"{seen}/batch={batch}").isEmpty():
+            return
         read_alerts(spark, seen).write.mode("overwrite").parquet(f"{root}/alerts/batch={batch}")
 
     query = (
